@@ -199,3 +199,26 @@ def forecast_audit(strategies: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> Da
         F.count_if(F.col(v).isNull()).alias("n_missing_actual"),
         F.count_if(F.col("mse_raw").isNull()).alias("_n_null_mse"))
     return out.withColumn("ok", (F.col("n_slots") > 0) & (F.col("_n_null_mse") == 0)).drop("_n_null_mse")
+
+
+def residual_quantile_forecast(clean: DataFrame, latest: DataFrame, windows: DataFrame, taus=(2.0 / 3.0, 0.75),
+                               spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """A mean forecast plus the tau-quantile of its bias-window residuals per series and band.
+
+    The residual quantiles are exact grouped percentiles per (series, band);
+    they hold one group's window residuals, which is bounded by the window length.
+    """
+    k, t, v = spec.key, spec.time, spec.value
+    mse = latest.filter(F.col("model") == "mse").select(k, t, F.col("forecast_kw").alias("f"))
+    rows = (windows.join(mse, [k, t], "inner")
+            .withColumn("is_peak_hour", is_peak_hour(F.col(t), spec)))
+    dev = rows.filter("in_window").join(clean.select(k, t, F.col(v).alias("y")), [k, t], "inner")
+    q = F.percentile(F.col("y") - F.col("f"), F.array(*[F.lit(x) for x in taus]))
+    offsets = dev.groupBy(k, "is_peak_hour").agg(q.alias("_r"))
+    test = rows.filter(~F.col("in_window")).join(offsets, [k, "is_peak_hour"], "left")
+    per_tau = F.explode(F.arrays_zip(F.array(*[F.lit(x) for x in taus]).alias("tau"),
+                                     F.coalesce(F.col("_r"), F.array(*[F.lit(None).cast("double") for _ in taus]))
+                                     .alias("r")))
+    return (test.select(k, t, "f", per_tau.alias("z"))
+            .select(k, t, F.col("z.tau").alias("tau"),
+                    F.greatest(F.col("f") + F.col("z.r"), F.lit(0.0)).alias("forecast_kw")))

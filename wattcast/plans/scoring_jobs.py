@@ -148,6 +148,12 @@ def bias_corrected_strategies(spark: SparkSession, root: str) -> DataFrame:
     return Backtest(spark, root).strategies()
 
 
+def residual_quantile_forecast(spark: SparkSession, root: str) -> DataFrame:
+    b = Backtest(spark, root)
+    latest = b.latest
+    return strategy.residual_quantile_forecast(b.clean, latest, strategy.bias_window(latest))
+
+
 def tariff_what_if(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Score the seven strategies under both tariffs; write the scorecard and per-slot forecasts as CSV."""
     b = Backtest(spark, root)
@@ -413,3 +419,15 @@ SELECT g.series_id, g.model, g.point, g.x0 + g.point * g.step AS x,
 FROM g JOIN e USING (series_id, model)
 GROUP BY g.series_id, g.model, g.point, g.x0, g.step, g.n, g.bw
 """
+
+RESIDUAL_QUANTILE_FORECAST_SQL = f"""WITH {_WINDOWS},
+rows AS (SELECT w.series_id, w.ts, w.in_window, l.forecast_kw AS f, CAST(hour(w.ts) BETWEEN 18 AND 21 AS INT) AS band
+         FROM win w JOIN latest l ON l.series_id = w.series_id AND l.ts = w.ts AND l.model = 'mse'),
+r AS (SELECT r.series_id, r.band, quantile_cont(c.load_kw - r.f, 2.0 / 3.0) AS r1, quantile_cont(c.load_kw - r.f, 0.75) AS r2
+      FROM rows r JOIN clean c USING (series_id, ts) WHERE r.in_window GROUP BY 1, 2)
+SELECT t.series_id, t.ts, 2.0 / 3.0 AS tau, greatest(t.f + r.r1, 0) AS forecast_kw
+FROM rows t LEFT JOIN r USING (series_id, band) WHERE NOT t.in_window
+UNION ALL
+SELECT t.series_id, t.ts, 0.75 AS tau, greatest(t.f + r.r2, 0) AS forecast_kw
+FROM rows t LEFT JOIN r USING (series_id, band) WHERE NOT t.in_window
+"""

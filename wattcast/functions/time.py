@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.config import DEFAULT_SPEC, MONTH_ABBREVIATIONS, SeriesSpec
@@ -26,19 +26,24 @@ def _month_number(abbrev: Column) -> Column:
 
 
 def stamp_parts(stamp: Column) -> dict[str, Column]:
-    """Split a trimmed ddMMMyyyy:HH:mm:ss stamp into integer parts (null if the shape is wrong)."""
+    """Split a trimmed ddMMMyyyy:HH:mm:ss stamp into integer parts (null if the shape is wrong).
+
+    One pattern test guards the stamp; the fields are then fixed-width
+    substrings, which cost far less per row than a regex per field.
+    """
     s = F.trim(stamp)
+    shaped = F.when(s.rlike(STAMP_PATTERN), s)
 
-    def part(i: int) -> Column:
-        return F.when(s.rlike(STAMP_PATTERN), F.regexp_extract(s, STAMP_PATTERN, i))
+    def part(pos: int, length: int) -> Column:
+        return F.substring(shaped, pos, length)
 
     return {
-        "day": part(1).cast("int"),
-        "month": _month_number(part(2)),
-        "year": part(3).cast("int"),
-        "hour": part(4).cast("int"),
-        "minute": part(5).cast("int"),
-        "second": part(6).cast("int"),
+        "day": part(1, 2).cast("int"),
+        "month": _month_number(part(3, 3)),
+        "year": part(6, 4).cast("int"),
+        "hour": part(11, 2).cast("int"),
+        "minute": part(14, 2).cast("int"),
+        "second": part(17, 2).cast("int"),
     }
 
 
@@ -53,6 +58,17 @@ def parse_stamp(stamp: Column) -> Column:
                                                 p["hour"], p["minute"], p["second"]))
 
 
+def with_parsed_stamp(df: DataFrame, stamp: str = "stamp", out: str = "ts") -> DataFrame:
+    """Add the parsed stamp as a column that later filters cannot re-derive.
+
+    The parse is produced by a one-row generator. A filter on `out` (or on
+    anything computed from it) is then evaluated on the generated column
+    instead of being pushed below and rewritten to parse the stamp again for
+    each reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_stamp(F.col(stamp)).alias(out)))))
+
+
 def on_grid(ts: Column, spec: SeriesSpec = DEFAULT_SPEC) -> Column:
     """True when ts is a slot start: minutes a multiple of the cadence, seconds 0."""
     return (F.minute(ts) % spec.slot_minutes == 0) & (F.second(ts) == 0)

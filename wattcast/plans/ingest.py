@@ -31,12 +31,8 @@ def ingest_load_readings(spark: SparkSession, root: str, out_dir: str | None = N
     raw = Tables(spark, root).load_readings
     out = out_dir or run_folder(spark, "clean-readings")
     # Two pruned scans of the raw table are cheaper at scale than caching it.
-    validated = readings.with_validation(raw, spec)
-    clean = readings.latest_receipt(validated.filter(F.col("reason").isNull()).drop("reason"))
-    readings.write_clean_readings(clean, os.path.join(out, "clean"))
-    readings.write_quarantine(
-        validated.filter(F.col("reason").isNotNull()).select("reading_id", "series_id", "stamp", "reason"),
-        os.path.join(out, "quarantine"))
+    readings.write_clean_readings(readings.clean_readings(raw, spec), os.path.join(out, "clean"))
+    readings.write_quarantine(readings.rejected_readings(raw, spec), os.path.join(out, "quarantine"))
     stored = spark.read.parquet(os.path.join(out, "clean"))
     return stored.select(*readings.CLEAN_COLUMNS)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.config import DEFAULT_SPEC, SeriesSpec
-from wattcast.functions.time import on_grid, parse_stamp
+from wattcast.functions.time import on_grid, parse_stamp, with_parsed_stamp
 
 CLEAN_COLUMNS = ("series_id", "ts", "load_kw", "quality", "zone_code", "received_at", "reading_id")
 
@@ -24,13 +24,16 @@ def clean_zone(zone: Column) -> Column:
     return F.upper(F.trim(zone))
 
 
-def with_validation(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+def with_validation(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, fenced: bool = True) -> DataFrame:
     """Add ts (parsed stamp) and reason (null when the row is valid).
 
-    reason is the first failing rule: bad_stamp, off_grid, null_load.
+    reason is the first failing rule: bad_stamp, off_grid, null_load. With
+    `fenced`, the parse is produced by a one-row generator, so a later filter
+    on the reason stops there instead of being rewritten to parse the stamp
+    again for each reference; callers that never filter on it can skip that.
     """
-    ts = parse_stamp(F.col("stamp"))
-    return (raw.withColumn("ts", ts)
+    parsed = with_parsed_stamp(raw) if fenced else raw.withColumn("ts", parse_stamp(F.col("stamp")))
+    return (parsed
             .withColumn("reason",
                         F.when(F.col("ts").isNull(), F.lit("bad_stamp"))
                         .when(~on_grid(F.col("ts"), spec), F.lit("off_grid"))
@@ -58,8 +61,22 @@ def latest_receipt(valid: DataFrame) -> DataFrame:
 
 
 def clean_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Parse, validate and deduplicate raw readings into the clean series."""
-    return latest_receipt(valid_readings(raw, spec))
+    """Parse, validate and deduplicate raw readings into the clean series.
+
+    Invalid rows are not filtered out before the aggregate: they offer a null
+    candidate, which max ignores, and slots left with no valid row are dropped
+    after it. A filter on the validation result would be pushed below the
+    projection and evaluate the stamp parse once more per row for each
+    reference to it.
+    """
+    validated = with_validation(raw, spec, fenced=False)
+    candidate = F.when(F.col("reason").isNull(),
+                       F.struct("received_at", "reading_id", "load_kw", "quality", "zone_code"))
+    return (validated.groupBy("series_id", "ts").agg(F.max(candidate).alias("w"))
+            .filter(F.col("w").isNotNull())
+            .select("series_id", "ts", F.col("w.load_kw").alias("load_kw"),
+                    F.col("w.quality").alias("quality"), clean_zone(F.col("w.zone_code")).alias("zone_code"),
+                    F.col("w.received_at").alias("received_at"), F.col("w.reading_id").alias("reading_id")))
 
 
 def clean_series(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattcast.config import DEFAULT_SPEC, WEATHER_MEASURES, SeriesSpec
-from wattcast.functions.time import on_grid, parse_stamp
+from wattcast.functions.time import on_grid, with_parsed_stamp
 
 
 def _nan_to_null(name: str):
@@ -22,7 +22,7 @@ def _nan_to_null(name: str):
 
 def clean_weather(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Parse stamps, drop off-grid or malformed rows, and average each measure per (station_id, ts)."""
-    parsed = (raw.withColumn("ts", parse_stamp(F.col("stamp")))
+    parsed = (with_parsed_stamp(raw)
               .filter(F.col("ts").isNotNull() & on_grid(F.col("ts"), spec))
               .repartition("station_id", "ts")
               .dropDuplicates())

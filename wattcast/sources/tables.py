@@ -89,6 +89,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: the folder itself, or a pattern matching just the file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table under `root` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.synthetic import write_export
 from wattcast.config import BoostSettings
+from wattcast.models.boosting import read_text, write_text
 from wattcast.models.per_series import forecast_per_series, holt_winters_fit, sarima_fit, seasonal_naive_path
+from wattcast.models.store import ModelStore, input_fingerprint
 from wattcast.operators import series
 from wattcast.plans import model_jobs
 from wattcast.plans.feature_jobs import Inputs
 
 # Small boosting settings: enough rounds to learn the made-up pattern, few enough for a test.
 FAST = BoostSettings(max_rounds=30, learning_rate=0.3, max_depth=4, min_rows_per_leaf=50, patience=5)
+# Fewer rounds still, where only the shape of the output is checked.
+TINY = BoostSettings(max_rounds=4, learning_rate=0.5, max_depth=3, min_rows_per_leaf=50, patience=2)
 
 
 @pytest.fixture(scope="module")
@@ -102,20 +106,44 @@ def test_feature_importance_ranks_by_splits(spark, export):
             assert group == expected[name], name
 
 
-def test_model_store_reuses_matching_models(spark, export, tmp_path):
-    spark.conf.set(model_jobs.MODEL_STORE_SETTING, str(tmp_path / "store"))
-    try:
-        first = {r["model"]: r["status"] for r in model_jobs.model_store_job(spark, export, settings=FAST).collect()}
-        second = {r["model"]: r["status"] for r in model_jobs.model_store_job(spark, export, settings=FAST).collect()}
-    finally:
-        spark.conf.unset(model_jobs.MODEL_STORE_SETTING)
-    assert set(first.values()) == {"fitted"}
-    assert set(second.values()) == {"reused"}
-    assert {"ridge", "random_forest", "boosted_mse", "boosted_q667", "boosted_q75", "boosted_p10", "boosted_p90"} <= set(first)
+def test_model_store_reuses_models_fitted_by_earlier_jobs(spark, export):
+    # Every model below was fitted with the same settings and rows by the tests above.
+    statuses = {r["model"]: r["status"] for r in model_jobs.model_store_job(spark, export, settings=FAST).collect()}
+    assert {"ridge", "random_forest", "boosted_mse", "boosted_q667", "boosted_q75", "boosted_p10", "boosted_p90"} <= set(statuses)
+    assert set(statuses.values()) == {"reused"}
+
+
+def test_model_store_fits_missing_and_stale_models(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "store"))
+    fits = []
+
+    def fit(value):
+        def run():
+            fits.append(value)
+            return value
+        return run
+
+    def save(model, path):
+        write_text(path, "value.txt", str(model))
+
+    def load(path):
+        return int(read_text(path, "value.txt"))
+
+    assert store.get_or_fit("m", "key-1", fit(1), save, load) == (1, "fitted")
+    assert store.get_or_fit("m", "key-1", fit(2), save, load) == (1, "reused")
+    assert store.get_or_fit("m", "key-2", fit(3), save, load) == (3, "fitted")
+    assert fits == [1, 3]
+
+
+def test_fingerprint_changes_with_training_rows(spark):
+    rows = spark.createDataFrame([(1, 2.0), (2, 3.0)], "k long, y double")
+    assert input_fingerprint(rows, ["k", "y"]) == input_fingerprint(rows.orderBy(F.desc("k")), ["k", "y"])
+    changed = spark.createDataFrame([(1, 2.0), (2, 3.5)], "k long, y double")
+    assert input_fingerprint(rows, ["k", "y"]) != input_fingerprint(changed, ["k", "y"])
 
 
 def test_dispatch_schedule_has_192_complete_slots(spark, export, tmp_path):
-    out = model_jobs.dispatch_schedule(spark, export, out_dir=str(tmp_path / "sched"), settings=FAST).toPandas()
+    out = model_jobs.dispatch_schedule(spark, export, out_dir=str(tmp_path / "sched"), settings=TINY).toPandas()
     assert out.groupby("series_id").size().eq(192).all()
     assert (out[["Forecast_kW", "P10_kW", "P90_kW"]] >= 0).all().all()
     peak = out["SlotNo"].between(73, 88)

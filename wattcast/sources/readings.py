@@ -67,9 +67,11 @@ def clean_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame
     candidate, which max ignores, and slots left with no valid row are dropped
     after it. A filter on the validation result would be pushed below the
     projection and evaluate the stamp parse once more per row for each
-    reference to it.
+    reference to it. The parse itself is fenced for the same reason: later
+    filters on ts (time windows, eras, splits) are pushed below the aggregate
+    and must find ts as a column, not as the parse expression.
     """
-    validated = with_validation(raw, spec, fenced=False)
+    validated = with_validation(raw, spec)
     candidate = F.when(F.col("reason").isNull(),
                        F.struct("received_at", "reading_id", "load_kw", "quality", "zone_code"))
     return (validated.groupBy("series_id", "ts").agg(F.max(candidate).alias("w"))

@@ -113,6 +113,20 @@ def test_model_store_reuses_models_fitted_by_earlier_jobs(spark, export):
     assert set(statuses.values()) == {"reused"}
 
 
+def test_model_comparison_scores_every_model_and_pads_short_forecasts(spark, export):
+    out = model_jobs.model_comparison_run(spark, export, settings=FAST).toPandas()
+    assert set(out["window"]) == {"validation", "first_14_days"}
+    assert {"naive", "ridge", "random_forest", "boosted_mse", "boosted_q667", "boosted_q75", "boosted_hybrid",
+            "holt_winters", "sarima"} == set(out["model"])
+    val = out[out["window"] == "validation"].set_index(["series_id", "model"])
+    # Validation runs 15 days (1,440 slots); the per-series fits forecast 1,344 steps and are padded.
+    for sid in (101, 202):
+        assert val.loc[(sid, "holt_winters"), "n_padded"] == 96
+        assert val.loc[(sid, "ridge"), "n_padded"] == 0
+    head = out[out["window"] == "first_14_days"]
+    assert (head["n_rows"] <= 1344).all() and (head["n_padded"] == 0).all()
+
+
 def test_model_store_fits_missing_and_stale_models(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path / "store"))
     fits = []

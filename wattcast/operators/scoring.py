@@ -24,6 +24,26 @@ def pairs(clean: DataFrame, forecasts: DataFrame, spec: SeriesSpec = DEFAULT_SPE
             .withColumn("is_peak_hour", is_peak_hour(F.col(t), spec)))
 
 
+def align_to_actuals(actuals: DataFrame, forecasts: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every model's forecast on every actual slot of its series: (series_id, model, ts, y, f, padded).
+
+    A forecast that stops early is padded with its last earlier value; slots
+    before a model's first forecast stay unpaired, and forecasts for slots
+    with no actual are cut. The padding is a running last-non-null per
+    (series, model) in time order, so it needs one sort per series and model.
+    """
+    k, t, v = spec.key, spec.time, spec.value
+    models = forecasts.select(k, "model").distinct()
+    grid = actuals.select(k, t, F.col(v).alias("y")).join(models, k)
+    joined = grid.join(forecasts.select(k, "model", t, F.col("forecast_kw").alias("_f")), [k, "model", t], "left")
+    running = Window.partitionBy(k, "model").orderBy(t).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (joined.withColumn("f", F.last("_f", ignorenulls=True).over(running))
+            .withColumn("padded", F.col("_f").isNull() & F.col("f").isNotNull())
+            .filter(F.col("f").isNotNull())
+            .withColumn("is_peak_hour", is_peak_hour(F.col(t), spec))
+            .select(k, "model", t, "y", "f", "padded", "is_peak_hour"))
+
+
 def score_columns(spec: SeriesSpec = DEFAULT_SPEC) -> list[Column]:
     """Money and error aggregates over (y, f) pairs, unrounded."""
     y, f = F.col("y"), F.col("f")

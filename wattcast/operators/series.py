@@ -183,3 +183,21 @@ def tail_rows(clean: DataFrame, n: int, spec: SeriesSpec = DEFAULT_SPEC) -> Data
     """The last n rows of each series, numbered back from the last (1 = last)."""
     w = Window.partitionBy(spec.key).orderBy(F.col(spec.time).desc())
     return clean.withColumn("back_no", F.row_number().over(w)).filter(F.col("back_no") <= n)
+
+
+def window_or_head(clean: DataFrame, start, end, n: int, min_rows: int | None = None,
+                   spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per series, the rows in [start, end], or its first n rows when that range holds fewer than `min_rows`.
+
+    One count per series decides between the range and the head; rows carry
+    `in_range` so the choice is visible.
+    """
+    k, t = spec.key, spec.time
+    need = n if min_rows is None else min_rows
+    in_range = F.col(t).between(ntz(start), ntz(end))
+    counted = clean.withColumn("_in", in_range).withColumn(
+        "_n_in", F.count_if(F.col("_in")).over(Window.partitionBy(k))).withColumn(
+        "_row", F.row_number().over(by_series(spec)))
+    use_range = F.col("_n_in") >= need
+    return (counted.filter(F.when(use_range, F.col("_in")).otherwise(F.col("_row") <= n))
+            .withColumn("in_range", use_range).drop("_in", "_n_in", "_row"))

@@ -391,7 +391,9 @@ def model_comparison_run(spark: SparkSession, root: str, spec: SeriesSpec = DEFA
 
     Models: seasonal naive, ridge, random forest, boosted mean, boosted 2/3 and
     0.75 quantiles, their peak hybrid, Holt-Winters and seasonal ARIMA. All
-    forecasts are stacked long and scored by one aggregate.
+    forecasts are stacked long, aligned to the actual slots (a forecast that
+    stops early is padded with its last value, counted in n_padded) and scored
+    by one aggregate.
     """
     k, t = spec.key, spec.time
     inp = Inputs(spark, root, spec)
@@ -399,9 +401,10 @@ def model_comparison_run(spark: SparkSession, root: str, spec: SeriesSpec = DEFA
     start = ntz(spec.validation_start)
     parts = [series.seasonal_naive(clean, spec).filter(F.col(t) >= start)
              .select(k, t, F.lit("naive").alias("model"), "forecast_kw")]
-    for name, job in (("ridge", ridge_forecast), ("random_forest", random_forest_forecast),
-                      ("boosted_mse", boosted_mean_forecast)):
+    for name, job in (("ridge", ridge_forecast), ("random_forest", random_forest_forecast)):
         parts.append(job(spark, root, spec).select(k, t, F.lit(name).alias("model"), "forecast_kw"))
+    parts.append(boosted_mean_forecast(spark, root, spec, settings)
+                 .select(k, t, F.lit("boosted_mse").alias("model"), "forecast_kw"))
     quant = boosted_quantile_forecast(spark, root, spec, settings)
     for tau in (MODEL_TAUS["q667"], MODEL_TAUS["q75"]):
         parts.append(quant.filter(F.abs(F.col("tau") - tau) < 1e-9)
@@ -417,10 +420,12 @@ def model_comparison_run(spark: SparkSession, root: str, spec: SeriesSpec = DEFA
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     head = series.head_rows(clean, spec.validation_start, spec.eval_head_rows, spec).select(k, t)
-    paired = scoring.pairs(clean.filter(F.col(t) >= start), stacked, spec)
+    # Forecasts that stop early (the per-series fits cover 14 days) are padded with their last value.
+    paired = scoring.align_to_actuals(clean.filter(F.col(t) >= start), stacked, spec)
     head_paired = paired.join(head, [k, t], "left_semi").withColumn("window", F.lit("first_14_days"))
     both = paired.withColumn("window", F.lit("validation")).unionByName(head_paired)
-    return scoring.scorecard(both, [k, "window", "model"], spec)
+    return both.groupBy(k, "window", "model").agg(*scoring.score_columns(spec),
+                                                  F.count_if("padded").alias("n_padded"))
 
 
 def dispatch_models(d: Design, store: ModelStore, settings: BoostSettings) -> dict[str, BoostedModel]:

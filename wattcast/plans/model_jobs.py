@@ -22,6 +22,7 @@ import json
 import operator
 import os
 from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -188,6 +189,35 @@ def stored_boosted(d: Design, store: ModelStore, tau: float | None, settings: Bo
     return model
 
 
+def stored_boosted_many(d: Design, store: ModelStore, taus, settings: BoostSettings = BoostSettings(),
+                        prefix: str = "boosted") -> dict:
+    """Several boosted models at once, {tau: model}, fitted concurrently.
+
+    Each boosting round is a handful of small Spark jobs that leave most cores
+    idle, so independent models are fitted from separate driver threads and
+    their jobs share the cluster. A model that cannot be fitted maps to its
+    NoTrainingRows error.
+    """
+    taus = list(taus)
+
+    def one(tau):
+        try:
+            return stored_boosted(d, store, tau, settings, prefix)
+        except NoTrainingRows as exc:
+            return exc
+
+    with ThreadPoolExecutor(max_workers=max(1, len(taus))) as pool:
+        return dict(zip(taus, pool.map(one, taus)))
+
+
+def _fitted(models: dict) -> dict:
+    """The models of `stored_boosted_many`, raising if any could not be fitted."""
+    for value in models.values():
+        if isinstance(value, NoTrainingRows):
+            raise value
+    return models
+
+
 def stored_ridge(d: Design, store: ModelStore, alpha: float = RIDGE_ALPHA):
     model, _ = store.get_or_fit(
         f"{d.split_by}-ridge", d.key("ridge", {"alpha": alpha}),
@@ -260,8 +290,9 @@ def boosted_mean_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEF
 def _quantile_rows(d: Design, store: ModelStore, taus, settings: BoostSettings) -> DataFrame:
     spec = d.spec
     parts = []
+    models = _fitted(stored_boosted_many(d, store, taus, settings))
     for tau in taus:
-        model = stored_boosted(d, store, tau, settings)
+        model = models[tau]
         parts.append(model.predict(d.validation()).select(
             spec.key, spec.time, F.lit(float(tau)).alias("tau"), F.col(LABEL).alias("load_kw"), "forecast_kw"))
     out = parts[0]
@@ -286,7 +317,8 @@ def interval_forecasts(spark: SparkSession, root: str, spec: SeriesSpec = DEFAUL
     d = Design(spark, root, spec)
     store = model_store(spark)
     try:
-        models = [stored_boosted(d, store, tau, settings) for tau in INTERVAL_TAUS]
+        fitted = _fitted(stored_boosted_many(d, store, INTERVAL_TAUS, settings))
+        models = [fitted[tau] for tau in INTERVAL_TAUS]
     except NoTrainingRows:
         return empty(spark, BAND_FORECAST)
     rows = d.validation()
@@ -370,13 +402,15 @@ def model_store_job(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_S
     for tau in sorted(set(cost_optimal_taus(spark, root)) | set(INTERVAL_TAUS)):
         plan.append((f"boosted_{quantile_name(tau)}", {"tau": tau, **asdict(settings)},
                      lambda tau=tau: stored_boosted(d, store, tau, settings)))
+    before = {name: store.stored_key(f"{d.split_by}-{name}") for name, _, _ in plan}
+    # Fit the boosted models together first; the loop below then finds them stored.
+    stored_boosted_many(d, store, [None] + sorted(set(cost_optimal_taus(spark, root)) | set(INTERVAL_TAUS)), settings)
     rows = []
     for name, conf, get in plan:
         key = d.key(name, conf)
-        before = store.stored_key(f"{d.split_by}-{name}")
         try:
             get()
-            status = "reused" if before == key else "fitted"
+            status = "reused" if before[name] == key else "fitted"
         except NoTrainingRows:
             status = "no_training_rows"
         rows.append((name, status, key, store.path(f"{d.split_by}-{name}"), len(d.features),
@@ -430,13 +464,12 @@ def model_comparison_run(spark: SparkSession, root: str, spec: SeriesSpec = DEFA
 
 def dispatch_models(d: Design, store: ModelStore, settings: BoostSettings) -> dict[str, BoostedModel]:
     """The schedule's quantile models; a band model that cannot be fitted is left out (and filled later)."""
-    models = {"q667": stored_boosted(d, store, MODEL_TAUS["q667"], settings, prefix="dispatch")}
-    for name in ("q75", "p10", "p90"):
-        try:
-            models[name] = stored_boosted(d, store, MODEL_TAUS[name], settings, prefix="dispatch")
-        except NoTrainingRows:
-            pass
-    return models
+    names = ("q667", "q75", "p10", "p90")
+    fitted = stored_boosted_many(d, store, [MODEL_TAUS[n] for n in names], settings, prefix="dispatch")
+    base = fitted[MODEL_TAUS["q667"]]
+    if isinstance(base, NoTrainingRows):
+        raise base
+    return {n: fitted[MODEL_TAUS[n]] for n in names if not isinstance(fitted[MODEL_TAUS[n]], NoTrainingRows)}
 
 
 def dispatch_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,

@@ -232,6 +232,11 @@ def stored_forest(d: Design, store: ModelStore, settings: dict = FOREST_SETTINGS
         train = d.rows.filter(F.col("split") == "train")
         if train.limit(1).count() == 0:
             raise NoTrainingRows("no rows in the fitting split")
+        # Each tree level is one pass over the rows; with fewer input partitions than
+        # cores that pass leaves cores idle, so small inputs are spread out first.
+        cores = d.spark.sparkContext.defaultParallelism
+        if train.rdd.getNumPartitions() < cores:
+            train = train.repartition(2 * cores)
         learner = RandomForestRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol="_rf",
                                         cacheNodeIds=True, maxMemoryInMB=1024, **settings)
         return learner.fit(train)

@@ -142,11 +142,12 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return encoded.mapInArrow(partial(_decode, ranks=ranks), schema)
 
 
-def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Per document: number of tokens, a digest of the ids and one of the bytes they decode to."""
-    encoded = encode(docs, vocabulary).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
-    return decode(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"))
+def token_digests(docs: DataFrame, vocabulary: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Per document: number of tokens, a digest of the ids, one of the bytes they decode to, and on request the ids."""
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    kept = [F.col("ids").alias("token_ids")] if keep_ids else []
+    encoded = encode(docs, vocabulary).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), *kept, "ids")
+    return decode(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"), *(["token_ids"] if keep_ids else []))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

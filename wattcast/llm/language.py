@@ -186,6 +186,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     return predict_languages(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), model).drop("text")
 
 
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` whose text is not rejected, with all their columns. A missing lang is filled in."""
+    model = fit_languages(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")))
+    # Plain names, so that no column of the caller's meets those that the prediction adds.
+    plain = {name: "text" if name == "text" else f"column_{i}" for i, name in enumerate(docs.columns)}
+    judged = predict_languages(docs.toDF(*plain.values()), model).where("not rejected")
+    filled = judged.withColumn(plain["lang"], F.coalesce(plain["lang"], "lang_pred"))
+    return filled.select(*(F.col(short).alias(name) for name, short in plain.items()))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document of an export."""
     return identify_languages(spark.read.parquet(f"{folder}/documents.parquet"))

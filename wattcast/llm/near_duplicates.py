@@ -190,6 +190,18 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE,
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that stay when each group of near duplicates keeps one, with all their columns.
+
+    Of rows equal in doc_id and text one stays. Rows with a null doc_id are compared with
+    one another by that rule only.
+    """
+    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct()
+    order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
+    return (docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+            .withColumn("__copy", F.row_number().over(order)).where("__copy = 1").drop("__copy"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups over all documents of an export."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

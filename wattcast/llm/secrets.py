@@ -152,21 +152,24 @@ def _random_spans(text: Column, base: Column, limits: dict[int, int]) -> Column:
     return F.filter(_located(text, TOKEN, 3, passing), lambda span: ~F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])))
 
 
-def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
-    """`docs` with a column secrets: spans of start, kind and end, sorted by start and kind.
+def find_secrets(docs: DataFrame, column: str = "secrets", false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
+    """`docs` with a further column: spans of start, kind and end, sorted by start and kind.
 
     Positions count characters from 0; the end is exclusive. kind is an index into KINDS.
-    A null text has no spans. Repeated rows are scanned each. An existing column
-    `secrets` is replaced; all others are kept.
+    A null text has no spans. Repeated rows are scanned each. An existing column of that
+    name is replaced; all others are kept.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     limits = discovery_limits(docs.select(text.alias("text")), false_discoveries)
-    return (docs.withColumn("secrets", base_spans(text))
-            .withColumn("secrets", F.array_sort(F.concat("secrets", _random_spans(text, F.col("secrets"), limits)))))
+    return (docs.withColumn(column, base_spans(text))
+            .withColumn(column, F.array_sort(F.concat(column, _random_spans(text, F.col(column), limits)))))
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
-    """`docs` with every secret in text replaced by `mask`; spans that overlap get one mask."""
+    """`docs` with every secret in text replaced by `mask`; spans that overlap get one mask.
+
+    A column n_chars follows the length of a changed text. All other columns stay.
+    """
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def step(so_far: Column, span: Column) -> Column:
@@ -174,8 +177,12 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
         return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"),
                         F.when(span["start"] < so_far["at"], so_far["done"]).otherwise(F.concat(so_far["done"], before, F.lit(mask))).alias("done"))
 
-    masked = F.aggregate("secrets", start, step, lambda s: F.concat(s["done"], F.substring("text", s["at"] + 1, F.length("text"))))
-    return find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")
+    masked = F.aggregate("__spans", start, step, lambda s: F.concat(s["done"], F.substring("text", s["at"] + 1, F.length("text"))))
+    found = find_secrets(docs, "__spans").withColumn("__masked", F.when(F.size("__spans") > 0, masked))
+    changed = {"text": F.coalesce("__masked", "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.length("__masked"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return found.withColumns(changed).select(docs.columns)
 
 
 def _listed(spans: Column) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattcast.llm.components import components
-from wattcast.llm.tables import long_lists, store, utf8
+from wattcast.llm.tables import id_table, long_lists, store, utf8
 from wattcast.llm.word_hashes import hash_many, hash_windows
 
 WORDS_PER_SHINGLE = 5
@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE,
                     .agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch")), "classes")
     bounds = least_shared(sketch_size, similarity_percent / 100, MISS_PROBABILITY)
     spokes = store(_spokes(classes, bounds), "spokes")
-    members = spokes.select(F.col("doc").alias("doc_id")).distinct()
+    members = id_table(spokes.select(F.col("doc").alias("doc_id")).distinct())
     sets = store(docs.join(members, "doc_id", "left_semi").mapInArrow(
         partial(_full_sets, width=words_per_shingle), "doc long, shingles array<long>").dropDuplicates(["doc"]), "sets")
 
@@ -196,7 +196,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of rows equal in doc_id and text one stays. Rows with a null doc_id are compared with
     one another by that rule only.
     """
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct()
+    dropped = id_table(near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct())
     order = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     return (docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
             .withColumn("__copy", F.row_number().over(order)).where("__copy = 1").drop("__copy"))

@@ -31,6 +31,9 @@ KINDS = ["assign", "access", "hex", "random"]
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 LEAST_TOKEN = 20
 FALSE_DISCOVERIES = 0.01
+# No token with a p-value above 0.001 counts, in steps of minus ten times its logarithm: a name that
+# thousands of documents repeat is one chance event, not thousands.
+LEAST_STEP = 30
 # A random token exceeds this many standard deviations once in a thousand.
 MOST_DEVIATION = 3.3
 MASK = "[secret]"
@@ -38,9 +41,9 @@ MASK = "[secret]"
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The first alphabet that holds all characters of a token is taken. With it: how unevenly written
 # language uses that alphabet, as size times the sum of squared letter shares, less 1. Words have no
-# digits and few capitals, so the figure is high where an alphabet has them.
+# few digits and capitals, though joined names have some, so the figure is high where an alphabet has them.
 _ALPHABETS = [(_DIGITS, 0.1), (_DIGITS + "abcdef", 4.8), (_DIGITS + "ABCDEF", 4.8), (_LOWER, 0.7), (_UPPER + "234567", 1.1),
-              (_DIGITS + _LOWER, 1.3), (_UPPER + _LOWER, 2.4), (_DIGITS + _UPPER + _LOWER, 3.0), (_DIGITS + _UPPER + _LOWER + "+/-_=", 3.4)]
+              (_DIGITS + _LOWER, 1.0), (_UPPER + _LOWER, 1.4), (_DIGITS + _UPPER + _LOWER, 1.9), (_DIGITS + _UPPER + _LOWER + "+/-_=", 2.1)]
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -138,7 +141,7 @@ def discovery_limits(texts: DataFrame, false_discoveries: float = FALSE_DISCOVER
     own = Window.partitionBy("length")
     found = F.sum("count").over(own.orderBy(F.desc("step")))
     passing = F.pow(F.lit(10.0), -F.col("step") / 10) * F.sum("count").over(own) <= false_discoveries * found
-    rows = steps.withColumn("passes", passing).where("passes").groupBy("length").agg(F.min("step").alias("step")).collect()
+    rows = steps.withColumn("passes", passing).where(F.col("passes") & (F.col("step") >= LEAST_STEP)).groupBy("length").agg(F.min("step").alias("step")).collect()
     return {r["length"]: r["step"] for r in rows}
 
 

@@ -46,12 +46,12 @@ def _place() -> Column:
     return F.shiftleft(text, _ID_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS))
 
 
-def _range(bounds: np.ndarray) -> Column:
+def _range(bounds: np.ndarray, column: str = "place") -> Column:
     @F.pandas_udf("int")
     def number(place: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, place.to_numpy(), side="right").astype(np.int32))
 
-    return number("place")
+    return number(column)
 
 
 def _quantiles(sample: list, count: int) -> np.ndarray:
@@ -123,15 +123,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
     """Write all columns of `docs` to `path`, one folder shard=N per shard. One shuffle moves the texts."""
-    keyed = docs.withColumns({"size": _size(), "place": _place()})
-    plan = plan_shards(store(keyed.select("place", "size"), "places"), shards)
+    keyed = docs.withColumns({"__size": _size(), "__place": _place()})
+    plan = plan_shards(store(keyed.select(F.col("__size").alias("size"), F.col("__place").alias("place")), "places"), shards)
 
     @F.pandas_udf("int")
     def home(number: pd.Series) -> pd.Series:
         return pd.Series(plan.shards[number].astype(np.int32))
 
-    (keyed.withColumn("range", _range(plan.bounds)).repartition("range").withColumn("shard", home("range"))
-     .sortWithinPartitions("shard", "place").drop("size", "place", "range").write.partitionBy("shard").parquet(path))
+    (keyed.withColumn("__range", _range(plan.bounds, "__place")).repartition("__range").withColumn("shard", home("__range"))
+     .sortWithinPartitions("shard", "__place").drop("__size", "__place", "__range").write.partitionBy("shard").parquet(path))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

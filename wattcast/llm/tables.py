@@ -6,14 +6,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattcast.session import scratch_dir
 
 # Shuffle files of a finished write are of no further use; Spark then deletes them at once.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+MOST_BROADCAST_IDS = 1_000_000
+
 
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
@@ -40,6 +44,16 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def id_table(ids: DataFrame, most: int = MOST_BROADCAST_IDS) -> DataFrame:
+    """A one-column table of ids, stored, to join large rows with.
+
+    Up to `most` ids, some 30 MB, go to every executor, so the large rows stay where
+    they are. Beyond that the table is left to an ordinary join.
+    """
+    stored = store(ids, "ids")
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """UTF-8 bytes of a string column; a null counts as the empty text."""
     return [x or b"" for x in batch.column(column).cast(pa.large_binary()).to_pylist()]
@@ -47,8 +61,6 @@ def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
 
 def long_lists(lists: list, kind: pa.DataType) -> pa.Array:
     """One Arrow list per NumPy array."""
-    import numpy as np
-
     offsets = np.zeros(len(lists) + 1, dtype=np.int32)
     np.cumsum([len(x) for x in lists], out=offsets[1:])
     values = np.concatenate(lists) if lists else np.zeros(0, dtype=np.int64)

@@ -83,12 +83,16 @@ def _scored(pages: DataFrame, ratios: DataFrame) -> DataFrame:
 
 
 def _limit(scored: DataFrame) -> float:
-    """The score that best separates `scored` (score, accepted): the largest sum of both classes' shares on their side."""
+    """The score that leaves the largest shares of both classes of `scored` (score, accepted) on their side.
+
+    It lies midway between the scores that it parts.
+    """
     steps = (scored.groupBy(F.floor(F.col("score") * _STEPS).alias("step"))
              .agg(F.count_if(F.col("accepted")).alias("good"), F.count_if(~F.col("accepted")).alias("bad")))
     everything, below = Window.partitionBy(F.lit(0)), Window.partitionBy(F.lit(0)).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     share_below = lambda kind: F.try_divide(F.coalesce(F.sum(kind).over(below), F.lit(0)), F.sum(kind).over(everything))
-    best = steps.withColumn("gain", share_below("bad") - share_below("good")).where("gain is not null").orderBy(F.desc("gain"), F.abs("step"), "step").first()
+    middle = (F.col("step") + F.coalesce(F.lag("step").over(Window.partitionBy(F.lit(0)).orderBy("step")), F.col("step"))) / 2
+    best = steps.withColumns({"gain": share_below("bad") - share_below("good"), "step": middle}).where("gain is not null").orderBy(F.desc("gain"), F.abs("step"), "step").first()
     return best["step"] / _STEPS if best else 0.0
 
 

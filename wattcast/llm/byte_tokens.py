@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattcast.llm.tables import store, utf8
+from wattcast.llm.tables import bounded, store, utf8
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +51,7 @@ def shared_ranks(spark: SparkSession, path: str):
 def _encode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     """Replace the column text by ids."""
     tokenizer = encoding(ranks.value)
-    for batch in batches:
+    for batch in bounded(batches):
         ids = pa.array([tokenizer.encode_ordinary(text.decode()) for text in utf8(batch, "text")], pa.list_(pa.int32()))
         keep = [name for name in batch.schema.names if name != "text"]
         yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), ids], [*keep, "ids"])
@@ -60,7 +60,7 @@ def _encode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch
 def _decode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     """Replace the column ids by the tokens' bytes."""
     tokenizer = encoding(ranks.value)
-    for batch in batches:
+    for batch in bounded(batches, "ids"):
         data = pa.array([tokenizer.decode_bytes(ids or []) for ids in batch.column("ids").to_pylist()], pa.binary())
         keep = [name for name in batch.schema.names if name != "ids"]
         yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), data], [*keep, "data"])
@@ -68,7 +68,7 @@ def _decode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch
 
 def _chunks(batches: Iterable[pa.RecordBatch], chunk: int, overlap: int) -> Iterator[pa.RecordBatch]:
     """(row, part, text): chunks that reach into the next one by `overlap` characters."""
-    for batch in batches:
+    for batch in bounded(batches):
         for row, data in zip(batch.column("row").to_pylist(), utf8(batch, "text"), strict=True):
             text = data.decode()
             for part, start in enumerate(range(0, len(text), chunk)):
@@ -83,7 +83,7 @@ def _boundaries(batches: Iterable[pa.RecordBatch], chunk: int, overlap: int) ->
     as stitches, for a run of white space is split by what follows it.
     """
     pattern = regex.compile(SPLIT_PATTERN)
-    for batch in batches:
+    for batch in bounded(batches):
         heads, tails = [], []
         for data in utf8(batch, "text"):
             text = data.decode()

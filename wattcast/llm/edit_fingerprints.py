@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.llm.components import components
-from wattcast.llm.tables import utf8
+from wattcast.llm.tables import bounded, utf8
 
 SLOTS = 128
 BANDS, BYTES_PER_BAND = 24, 6
@@ -85,7 +85,7 @@ def walk_fingerprints(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def _fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         texts = [character_codes(t.decode()) for t in utf8(batch, "text")]
         for group in _groups([len(t) for t in texts]):
             marks = walk_fingerprints(texts[group])
@@ -137,7 +137,7 @@ def similar_texts(marks: DataFrame, likeness: float = LIKENESS) -> DataFrame:
 def _with_edits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each row of a bucket with its edited text and with the row after it."""
     held: tuple | None = None  # the last row, whose successor comes in the next batch
-    for batch in batches:
+    for batch in bounded(batches):
         rows = list(zip(batch.column("bucket").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("ghost").to_pylist(),
                         (t.decode() for t in utf8(batch, "text")), strict=True))
         for group in _groups([2 * len(r[3]) for r in rows]):

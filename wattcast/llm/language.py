@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.tables import store, utf8
+from wattcast.llm.tables import bounded, store, utf8
 
 DIMENSIONS = 4096
 CENTROIDS = 4
@@ -84,7 +84,7 @@ def _lower(batch: pa.RecordBatch) -> list[bytes]:
 
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, texts = np.zeros(DIMENSIONS, dtype=np.int64), 0
-    for batch in batches:
+    for batch in bounded(batches):
         lowered = _lower(batch)
         texts += len(lowered)
         for first in range(0, len(lowered), _TEXTS_AT_ONCE):
@@ -152,7 +152,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": F.lit(True)})
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             texts = [t.decode() for t in utf8(batch, "text")]
             names, scores, rejected = [], [], []
             for first in range(0, len(texts), _TEXTS_AT_ONCE):

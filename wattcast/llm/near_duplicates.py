@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattcast.llm.components import components
-from wattcast.llm.tables import id_table, long_lists, store, utf8
+from wattcast.llm.tables import bounded, id_table, long_lists, store, utf8
 from wattcast.llm.word_hashes import hash_many, hash_windows
 
 WORDS_PER_SHINGLE = 5
@@ -51,7 +51,7 @@ def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
 
 
 def _sketches(batches: Iterable[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         sets = list(shingle_sets(utf8(batch, "text"), width))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -60,7 +60,7 @@ def _sketches(batches: Iterable[pa.RecordBatch], width: int, k: int) -> Iterator
 
 
 def _full_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), long_lists(list(shingle_sets(utf8(batch, "text"), width)), pa.int64())],
                                          ["doc", "shingles"])
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.tables import store, utf8
+from wattcast.llm.tables import bounded, store, utf8
 from wattcast.llm.word_hashes import hash_many, hash_windows
 
 WINDOW_WORDS = 20
@@ -46,7 +46,7 @@ def _covered(anchors: np.ndarray) -> np.ndarray:
 
 def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Distinct anchors of each document."""
-    for batch in batches:
+    for batch in bounded(batches):
         ids = batch.column("doc_id").to_pylist()
         for first, words, _, bounds in hash_many(utf8(batch, "text")):
             found = []
@@ -59,7 +59,7 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 def _windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Distinct windows around the shared anchors of each document."""
-    for batch in batches:
+    for batch in bounded(batches):
         ids, shared = batch.column("doc_id").to_pylist(), batch.column("hashes")
         for first, words, _, bounds in hash_many(utf8(batch, "text")):
             found = []
@@ -110,7 +110,7 @@ def _per_document(rows: DataFrame, with_first: bool) -> DataFrame:
 
 
 def _kept(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         texts, earlier = utf8(batch, "text"), batch.column("hashes")
         counts, removed, kept = [], [], []
         for first, words, _, bounds in hash_many(texts):

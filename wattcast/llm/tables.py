@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from wattcast.session import scratch_dir
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 MOST_BROADCAST_IDS = 1_000_000
+# Texts that a task holds as Python objects at once.
+SLICE_BYTES = 4_000_000
 
 
 @contextmanager
@@ -54,6 +57,21 @@ def id_table(ids: DataFrame, most: int = MOST_BROADCAST_IDS) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= most else stored
 
 
+def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SLICE_BYTES in `column`, or one row if that is longer.
+
+    A list of numbers counts eight times its length, for Python's numbers are larger.
+    """
+    for batch in batches:
+        values = batch.column(column)
+        is_list = pa.types.is_list(values.type)
+        sizes = pc.fill_null(pc.list_value_length(values) if is_list else pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(sizes * (8 if is_list else 1)) // SLICE_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, stop in zip(starts, np.append(starts[1:], len(part)), strict=True):
+            yield batch.slice(start, stop - start)
+
+
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """UTF-8 bytes of a string column; a null counts as the empty text."""
     return [x or b"" for x in batch.column(column).cast(pa.large_binary()).to_pylist()]

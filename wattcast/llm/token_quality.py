@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.llm.byte_tokens import encoding, shared_ranks, vocabulary_path
-from wattcast.llm.tables import store, utf8
+from wattcast.llm.tables import bounded, store, utf8
 from wattcast.llm.word_hashes import hash_many, hash_windows
 
 LEAST_WORDS = 20
@@ -98,7 +98,7 @@ def quality_measures(docs: DataFrame, vocabulary: str | None = None) -> DataFram
         fragments = np.ones(tokenizer.n_vocab, dtype=bool)
         for token in tokenizer.token_byte_values():
             fragments[tokenizer.encode_single_token(token)] = not _is_whole(token)
-        for batch in batches:
+        for batch in bounded(batches):
             texts, rows = utf8(batch, "text"), []
             langs = batch.column("lang").to_pylist()
             for first, words, _, bounds in hash_many(texts):

@@ -70,6 +70,9 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, stop in zip(starts, np.append(starts[1:], len(part)), strict=True):
             yield batch.slice(start, stop - start)
+    # Idle Python workers stay; without this each would keep some 100 MB of freed buffers.
+    del batches
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:

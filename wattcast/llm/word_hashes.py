@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Bytes handled at once; a few 64-bit arrays of this length exist together.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 
 

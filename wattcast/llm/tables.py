@@ -19,7 +19,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 MOST_BROADCAST_IDS = 1_000_000
 # Texts that a task holds as Python objects at once.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 @contextmanager

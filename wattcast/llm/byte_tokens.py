@@ -10,6 +10,7 @@ parallel and their ids are put together again. Decoding concatenates the tokens'
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
@@ -66,6 +67,24 @@ def _decode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), data], [*keep, "data"])
 
 
+def _digests(batches: Iterable[pa.RecordBatch], ranks, keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    """Count and digest ids, and digest the bytes that they decode to."""
+    tokenizer = encoding(ranks.value)
+    for batch in bounded(batches, "ids"):
+        rows = []
+        for ids in batch.column("ids").to_pylist():
+            ids = ids or []
+            rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(tokenizer.decode_bytes(ids)).hexdigest()))
+        counts, of_ids, decoded = zip(*rows, strict=True) if rows else ([], [], [])
+        columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(of_ids, pa.string()),
+                   "decoded_sha256": pa.array(decoded, pa.string())} | ({"token_ids": batch.column("ids")} if keep_ids else {})
+        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def _encoded_digests(batches: Iterable[pa.RecordBatch], ranks, keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    return _digests(_encode(batches, ranks), ranks, keep_ids)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], chunk: int, overlap: int) -> Iterator[pa.RecordBatch]:
     """(row, part, text): chunks that reach into the next one by `overlap` characters."""
     for batch in bounded(batches):
@@ -117,6 +136,18 @@ def _long_texts(rows: DataFrame, ranks, chunk: int, overlap: int) -> DataFrame:
             .select("row", F.flatten("pieces.ids").alias("ids")))
 
 
+def _by_length(docs: DataFrame, chunk: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text) of the texts up to a chunk, and (row, doc_id, text) of the longer ones."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
+    # Stored, so that the row numbers stay the same when a task runs again.
+    return docs.where(~is_long), store(docs.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
+
+
+def _encoded_long(long: DataFrame, ranks, chunk: int, overlap: int) -> DataFrame:
+    return long.select("row", "doc_id").join(_long_texts(long, ranks, chunk, overlap), "row").select("doc_id", "ids")
+
+
 def encode(docs: DataFrame, vocabulary: str | None = None, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, ids array<int>.
 
@@ -125,12 +156,8 @@ def encode(docs: DataFrame, vocabulary: str | None = None, chunk: int = CHUNK_CH
     `vocabulary` is a rank file; the default one lies in the folder TOKENIZER_DIR.
     """
     ranks = shared_ranks(docs.sparkSession, vocabulary or vocabulary_path())
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
-    short = docs.where(~is_long).mapInArrow(partial(_encode, ranks=ranks), "doc_id long, ids array<int>")
-    # Stored first, so that the row numbers stay the same when a task runs again.
-    long = store(docs.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
-    return short.union(long.select("row", "doc_id").join(_long_texts(long, ranks, chunk, overlap), "row").select("doc_id", "ids"))
+    short, long = _by_length(docs, chunk)
+    return short.mapInArrow(partial(_encode, ranks=ranks), "doc_id long, ids array<int>").union(_encoded_long(long, ranks, chunk, overlap))
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -142,12 +169,18 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return encoded.mapInArrow(partial(_decode, ranks=ranks), schema)
 
 
-def token_digests(docs: DataFrame, vocabulary: str | None = None, keep_ids: bool = False) -> DataFrame:
-    """Per document: number of tokens, a digest of the ids, one of the bytes they decode to, and on request the ids."""
-    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
-    kept = [F.col("ids").alias("token_ids")] if keep_ids else []
-    encoded = encode(docs, vocabulary).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), *kept, "ids")
-    return decode(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"), *(["token_ids"] if keep_ids else []))
+def token_digests(docs: DataFrame, vocabulary: str | None = None, keep_ids: bool = False, chunk: int = CHUNK_CHARS,
+                  overlap: int = OVERLAP_CHARS) -> DataFrame:
+    """Per document: number of tokens, a digest of the ids, one of the bytes they decode to, and on request the ids.
+
+    Null and repeated rows are treated as in `encode`. Texts up to a chunk are encoded and
+    decoded in one pass, so a task needs one Python worker.
+    """
+    ranks = shared_ranks(docs.sparkSession, vocabulary or vocabulary_path())
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + (", token_ids array<int>" if keep_ids else "")
+    short, long = _by_length(docs, chunk)
+    return (short.mapInArrow(partial(_encoded_digests, ranks=ranks, keep_ids=keep_ids), schema)
+            .union(_encoded_long(long, ranks, chunk, overlap).mapInArrow(partial(_digests, ranks=ranks, keep_ids=keep_ids), schema)))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

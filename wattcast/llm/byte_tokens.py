@@ -15,13 +15,15 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattcast.llm.tables import bounded, store, utf8
+from wattcast.llm.tables import bounded, long_lists, store, utf8
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,6 +45,24 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+@cache
+def _spellings(ranks: bytes) -> tuple[pa.Array, pa.Array]:
+    """For every id its decimal digits with a comma, and its token's bytes."""
+    tokenizer = encoding(ranks)
+    ids = range(tokenizer.n_vocab)
+    return pa.array([b"%d," % i for i in ids], pa.binary()), pa.array([tokenizer.decode_single_token_bytes(i) for i in ids], pa.binary())
+
+
+def _joined_digests(lists: pa.Array, spellings: pa.Array, cut: int = 0) -> list[str]:
+    """SHA-256 of the joined spellings of each list's ids, without the last `cut` bytes."""
+    spelled = spellings.take(lists.flatten())
+    _, offsets, data = spelled.buffers()
+    ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
+    at = np.frombuffer(offsets, dtype=np.int32)[ends] if len(spelled) else ends
+    data = memoryview(data) if len(spelled) else b""
+    return [hashlib.sha256(data[start:max(start, end - cut)]).hexdigest() for start, end in zip(at[:-1], at[1:], strict=True)]
+
+
 def shared_ranks(spark: SparkSession, path: str):
     """The rank file at `path`, sent once to each executor. It is a fixed file of about 1 MB."""
     with open(path, "rb") as file:
@@ -53,7 +73,7 @@ def _encode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch
     """Replace the column text by ids."""
     tokenizer = encoding(ranks.value)
     for batch in bounded(batches):
-        ids = pa.array([tokenizer.encode_ordinary(text.decode()) for text in utf8(batch, "text")], pa.list_(pa.int32()))
+        ids = long_lists([np.array(tokenizer.encode_ordinary(text.decode()), dtype=np.int32) for text in utf8(batch, "text")], pa.int32())
         keep = [name for name in batch.schema.names if name != "text"]
         yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), ids], [*keep, "ids"])
 
@@ -69,15 +89,12 @@ def _decode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch
 
 def _digests(batches: Iterable[pa.RecordBatch], ranks, keep_ids: bool) -> Iterator[pa.RecordBatch]:
     """Count and digest ids, and digest the bytes that they decode to."""
-    tokenizer = encoding(ranks.value)
+    digits, tokens = _spellings(ranks.value)
     for batch in bounded(batches, "ids"):
-        rows = []
-        for ids in batch.column("ids").to_pylist():
-            ids = ids or []
-            rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(tokenizer.decode_bytes(ids)).hexdigest()))
-        counts, of_ids, decoded = zip(*rows, strict=True) if rows else ([], [], [])
-        columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(of_ids, pa.string()),
-                   "decoded_sha256": pa.array(decoded, pa.string())} | ({"token_ids": batch.column("ids")} if keep_ids else {})
+        ids = batch.column("ids")
+        columns = {"doc_id": batch.column("doc_id"), "n_tokens": pc.fill_null(pc.list_value_length(ids), 0).cast(pa.int64()),
+                   "ids_sha256": pa.array(_joined_digests(ids, digits, cut=1), pa.string()),
+                   "decoded_sha256": pa.array(_joined_digests(ids, tokens), pa.string())} | ({"token_ids": ids} if keep_ids else {})
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 

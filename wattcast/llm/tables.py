@@ -67,8 +67,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
         is_list = pa.types.is_list(values.type)
         sizes = pc.fill_null(pc.list_value_length(values) if is_list else pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         part = np.cumsum(sizes * (8 if is_list else 1)) // SLICE_BYTES
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        for start, stop in zip(starts, np.append(starts[1:], len(part)), strict=True):
+        edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
             yield batch.slice(start, stop - start)
     # Idle Python workers stay; without this each would keep some 100 MB of freed buffers.
     del batches

@@ -1,6 +1,7 @@
 """Arriving readings: batch merges, the streaming ingest, live settlement and the feature refresh."""
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from tests.oracle import assert_matches
 from wattcast.plans.feature_jobs import build_feature_table
 from wattcast.sources import readings
 from wattcast.sources.tables import Tables
-from wattcast.streaming import feature_refresh, readings_merge, settlement
+from wattcast.streaming import feature_refresh, readings_merge, settlement, upsert
 
 
 def _same_rows(a, b):
@@ -46,6 +47,29 @@ def test_merge_in_any_order_with_replays_equals_ingest(spark, odd, tmp_path):
     assert stored_rejects.count() == readings.rejected_readings(raw).count()
 
 
+def test_merge_resumes_after_a_stop_between_removing_and_replacing_a_partition(spark, odd, tmp_path, monkeypatch):
+    raw = Tables(spark, odd).load_readings
+    first, second = readings_merge.arrival_batches(raw, 2)
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    os.makedirs(clean)  # all that a stop during the very first write leaves
+    readings_merge.merge_raw_batch(spark, first, clean, quarantine)
+    write = upsert.write_partitioned
+
+    def stop(df, path, partition, dynamic=False):
+        if dynamic:
+            for row in df.select(partition).distinct().collect():
+                shutil.rmtree(os.path.join(path, f"{partition}={row[0]}"), ignore_errors=True)
+            raise InterruptedError
+        write(df, path, partition, dynamic)
+
+    monkeypatch.setattr(upsert, "write_partitioned", stop)
+    with pytest.raises(InterruptedError):
+        readings_merge.merge_raw_batch(spark, second, clean, quarantine)
+    monkeypatch.undo()
+    readings_merge.merge_raw_batch(spark, second, clean, quarantine)
+    _same_rows(readings_merge.stored_clean(spark, clean), readings.clean_readings(raw))
+
+
 def test_batch_merge_job_matches_ingest(spark, odd):
     _same_rows(readings_merge.clean_readings_merge(spark, odd), readings.clean_readings(Tables(spark, odd).load_readings))
 

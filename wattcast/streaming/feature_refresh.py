@@ -23,7 +23,7 @@ from wattcast.operators import features
 from wattcast.sources import calendar, readings, weather
 from wattcast.sources.tables import Tables
 from wattcast.streaming.readings_merge import arrival_cuts, merge_raw_batch, stored_clean
-from wattcast.streaming.upsert import replace_partitions
+from wattcast.streaming.upsert import finish_swap, replace_partitions
 
 
 def context_rows(spec: SeriesSpec = DEFAULT_SPEC) -> int:
@@ -59,6 +59,7 @@ def refresh_features(spark: SparkSession, feature_path: str, clean: DataFrame, s
     subset = context.unionByName(rows.filter(F.col(t) >= F.col("first_changed")).select(k, t, v))
     fresh = (features.feature_table(subset, meters, weather_rows, holidays, spec).join(starts, k)
              .filter(F.col(t) >= F.col("first_changed")).drop("first_changed"))
+    finish_swap(spark, feature_path, "year")
     old = spark.read.parquet(feature_path)
     stale_years = old.join(starts, k).filter(F.col(t) >= F.col("first_changed")).select("year")
     years = fresh.select("year").unionByName(stale_years).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattcast.config import SeriesSpec
 from wattcast.functions.money import flat_penalty
-from wattcast.operators import features, scoring, series, schedule
+from wattcast.operators import features, scoring, series, schedule, strategy
 from wattcast.sources import readings
 
 
@@ -95,3 +95,12 @@ def test_flat_penalty_equals_scaled_pinball(spark):
                     F.sum(tau * F.greatest(F.col("y") - F.col("f"), F.lit(0.0))
                           + (1 - tau) * F.greatest(F.col("f") - F.col("y"), F.lit(0.0))).alias("q")).collect()[0]
     assert math.isclose(row.p, 6 * 0.25 * row.q, rel_tol=1e-9)
+
+
+def test_residual_quantile_forecast_is_null_without_residuals(spark):
+    # Slots 0 and 1 are off-peak and in the window; of the test slots only 2 is off-peak (72 is 18:00).
+    clean = spark.createDataFrame([(1, _ts(0), 110.0), (1, _ts(1), 110.0)], "series_id long, ts timestamp_ntz, load_kw double")
+    latest = spark.createDataFrame([(1, _ts(i), "mse", 100.0) for i in (0, 1, 2, 72)], "series_id long, ts timestamp_ntz, model string, forecast_kw double")
+    windows = spark.createDataFrame([(1, _ts(i), i < 2) for i in (0, 1, 2, 72)], "series_id long, ts timestamp_ntz, in_window boolean")
+    got = {(r.ts, r.tau): r.forecast_kw for r in strategy.residual_quantile_forecast(clean, latest, windows).collect()}
+    assert got == {(_ts(2), 2 / 3): 110.0, (_ts(2), 0.75): 110.0, (_ts(72), 2 / 3): None, (_ts(72), 0.75): None}

@@ -72,7 +72,7 @@ def station_heat_index_present(weather: DataFrame) -> DataFrame:
 def weather_terms(joined: DataFrame, has_hi: DataFrame, meters: DataFrame,
                   spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Heat index used (temperature when the station never reports one), temp squared, heat x peak."""
-    stations = meters.select(spec.key, "station_id").join(F.broadcast(has_hi), "station_id", "left")
+    stations = meters.select(spec.key, "station_id").join(has_hi, "station_id", "left")
     hi = F.when(F.coalesce(F.col("has_hi"), F.lit(False)), F.col("act_heat_index")).otherwise(F.col("act_temp"))
     return (joined.join(stations.select(spec.key, "has_hi"), spec.key, "left")
             .withColumn("heat_index", hi)

@@ -207,6 +207,7 @@ def residual_quantile_forecast(clean: DataFrame, latest: DataFrame, windows: Dat
 
     The residual quantiles are exact grouped percentiles per (series, band);
     they hold one group's window residuals, which is bounded by the window length.
+    A band without residuals gets a null forecast.
     """
     k, t, v = spec.key, spec.time, spec.value
     mse = latest.filter(F.col("model") == "mse").select(k, t, F.col("forecast_kw").alias("f"))
@@ -221,4 +222,4 @@ def residual_quantile_forecast(clean: DataFrame, latest: DataFrame, windows: Dat
                                      .alias("r")))
     return (test.select(k, t, "f", per_tau.alias("z"))
             .select(k, t, F.col("z.tau").alias("tau"),
-                    F.greatest(F.col("f") + F.col("z.r"), F.lit(0.0)).alias("forecast_kw")))
+                    F.when(F.col("z.r").isNotNull(), F.greatest(F.col("f") + F.col("z.r"), F.lit(0.0))).alias("forecast_kw")))

@@ -160,7 +160,7 @@ def tariff_what_if(spark: SparkSession, root: str, out_dir: str | None = None) -
     strategies = b.strategies()
     card = strategy.tariff_what_if(strategies, b.tables.tariff_bands)
     out = out_dir or run_folder(spark, "tariff-what-if")
-    card.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(out, "strategy_scorecard"))
+    card.write.mode("overwrite").option("header", True).csv(os.path.join(out, "strategy_scorecard"))
     (strategies.repartition("series_id").sortWithinPartitions("series_id", "ts")
      .write.mode("overwrite").option("header", True).csv(os.path.join(out, "strategy_forecasts")))
     return card
@@ -425,9 +425,9 @@ rows AS (SELECT w.series_id, w.ts, w.in_window, l.forecast_kw AS f, CAST(hour(w.
          FROM win w JOIN latest l ON l.series_id = w.series_id AND l.ts = w.ts AND l.model = 'mse'),
 r AS (SELECT r.series_id, r.band, quantile_cont(c.load_kw - r.f, 2.0 / 3.0) AS r1, quantile_cont(c.load_kw - r.f, 0.75) AS r2
       FROM rows r JOIN clean c USING (series_id, ts) WHERE r.in_window GROUP BY 1, 2)
-SELECT t.series_id, t.ts, 2.0 / 3.0 AS tau, greatest(t.f + r.r1, 0) AS forecast_kw
+SELECT t.series_id, t.ts, 2.0 / 3.0 AS tau, CASE WHEN r.r1 IS NOT NULL THEN greatest(t.f + r.r1, 0) END AS forecast_kw
 FROM rows t LEFT JOIN r USING (series_id, band) WHERE NOT t.in_window
 UNION ALL
-SELECT t.series_id, t.ts, 0.75 AS tau, greatest(t.f + r.r2, 0) AS forecast_kw
+SELECT t.series_id, t.ts, 0.75 AS tau, CASE WHEN r.r2 IS NOT NULL THEN greatest(t.f + r.r2, 0) END AS forecast_kw
 FROM rows t LEFT JOIN r USING (series_id, band) WHERE NOT t.in_window
 """

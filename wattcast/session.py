@@ -15,7 +15,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -37,8 +36,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by spark.checkpoint.dir.
 
-    On a cluster this setting names shared storage and is used as is. Only when
-    it is unset (local runs and tests) a fresh folder is created for this run.
+    On a cluster this setting must name shared storage and is used as is. A run
+    in a single process gets a fresh folder of its own where it is unset.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="wattcast-ckpt-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path

@@ -2,7 +2,9 @@
 
 Everything here is invented for the tests: two feeders with a daily and
 weekly pattern, a weather effect and noise, from August 2019 to mid January
-2020, so the fixed train / dev / validation split has rows in each part.
+2020, so the fixed train / dev / validation split has rows in each part. A
+third feeder is like the first with five times the load, and starts after the
+training part.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import pyarrow.parquet as pq
 START = dt.datetime(2019, 8, 1)
 END = dt.datetime(2020, 1, 15, 23, 45)
 SERIES = (101, 202)
+NEWCOMER, NEWCOMER_START = 303, dt.datetime(2019, 12, 1)
 STATION = 7
 
 
@@ -44,23 +47,25 @@ def write_export(folder: str, seed: int = 7) -> str:
     temp = 24 + 6 * np.sin(2 * np.pi * (hours - 9) / 24) + rng.normal(0, 1.5, len(ts))
     loads = []
     rid = 1
-    for i, sid in enumerate(SERIES):
-        base = 800 + 300 * i
+    for i, sid in enumerate((*SERIES, NEWCOMER)):
+        base = 800 + 300 * (i % 2)
         daily = 250 * np.sin(2 * np.pi * (hours - 13) / 24) + 180 * ((ts.dt.hour >= 18) & (ts.dt.hour <= 21))
         weekly = -120 * (ts.dt.weekday >= 5)
         y = base + daily + weekly + 9 * (temp - 24) + rng.normal(0, 35, len(ts))
+        own = ts >= (NEWCOMER_START if sid == NEWCOMER else START)
+        y = y * 5 if sid == NEWCOMER else y
         loads.append(pd.DataFrame({
             "reading_id": np.arange(rid, rid + len(ts), dtype="int64"), "series_id": np.int64(sid),
             "zone_code": "CTR-01", "stamp": _stamp(ts), "load_kw": y.astype(float), "quality": "A",
-            "received_at": ts + pd.Timedelta(hours=1)}))
+            "received_at": ts + pd.Timedelta(hours=1)})[own])
         rid += len(ts)
     readings = pd.concat(loads, ignore_index=True)
     weather = pd.DataFrame({"station_id": np.int64(STATION), "stamp": _stamp(ts), "act_temp": temp,
                             "act_heat_index": temp + 2.0, "act_humidity": 60 + 10 * np.cos(2 * np.pi * hours / 24),
                             "act_rain": 0.0, "cool_factor": np.maximum(temp - 22, 0)})
-    meters = pd.DataFrame({"series_id": np.array(SERIES, dtype="int64"), "series_code": ["CTR-01/FD-00101", "CTR-01/FD-00202"],
+    meters = pd.DataFrame({"series_id": np.array((*SERIES, NEWCOMER), dtype="int64"), "series_code": ["CTR-01/FD-00101", "CTR-01/FD-00202", "CTR-01/FD-00303"],
                            "zone_code": "CTR-01", "station_id": np.int64(STATION), "kind": "feeder",
-                           "rated_kw": 2000.0, "in_service": dt.date(2019, 1, 1), "out_of_service": None,
+                           "rated_kw": 8000.0, "in_service": dt.date(2019, 1, 1), "out_of_service": None,
                            "cadence_minutes": np.int32(15), "notes": None})
     calendar = pd.DataFrame({"event_date": ["15-Aug-19", "02-Oct-19", "25-Dec-19", "01-Jan-20"],
                              "event_name": ["Holiday A", "Holiday B", "Holiday C", "Holiday D"],

@@ -1,13 +1,18 @@
 """Model jobs on a made-up export with training history: closed forms, calibration and cost."""
 
 import datetime as dt
+import os
+import shutil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.synthetic import write_export
+from tests.synthetic import END, NEWCOMER, write_export
 from wattcast.config import BoostSettings
 from wattcast.models.boosting import read_text, write_text
 from wattcast.models.per_series import forecast_per_series, holt_winters_fit, sarima_fit, seasonal_naive_path
@@ -66,6 +71,41 @@ def test_boosted_mean_beats_seasonal_naive(spark, export, naive):
     assert 1 - ((y - f) ** 2).mean() / y.var() > 0
 
 
+def test_tree_models_forecast_a_large_feeder_without_training_rows(spark, export, naive):
+    out = _with_naive(model_jobs.boosted_mean_forecast(spark, export, settings=FAST), naive)
+    own = out[out["series_id"] == NEWCOMER]
+    assert len(own) > 0
+    assert ((own["load_kw"] - own["forecast_kw"]) ** 2).mean() < ((own["load_kw"] - own["naive"]) ** 2).mean()
+
+
+def test_changed_weather_leads_to_another_model(spark, tmp_path):
+    folder = write_export(str(tmp_path))
+    before = model_jobs.Design(spark, folder).key("m", {})
+    assert model_jobs.Design(spark, folder).key("m", {}) == before
+    path = os.path.join(folder, "weather_obs.parquet")
+    weather = pq.read_table(path)
+    warmer = pc.add(weather["act_temp"], 1.0)
+    pq.write_table(weather.set_column(weather.schema.get_field_index("act_temp"), "act_temp", warmer), path)
+    assert model_jobs.Design(spark, folder).key("m", {}) != before
+
+
+def test_schedule_costs_no_more_than_seasonal_naive_on_two_held_out_days(spark, export, tmp_path):
+    folder, cut = str(tmp_path / "history"), END - dt.timedelta(days=2)
+    shutil.copytree(export, folder)
+    for name in ("load_readings", "weather_obs"):
+        path = os.path.join(folder, f"{name}.parquet")
+        table = pq.read_table(path)
+        stamps = pd.to_datetime(table["stamp"].to_pandas(), format="%d%b%Y:%H:%M:%S")
+        pq.write_table(table.filter(pa.array(stamps <= cut)), path)
+    actual = series.seasonal_naive(Inputs(spark, export).clean)
+    actual = actual.select("series_id", "load_kw", F.col("forecast_kw").alias("naive"), F.date_format("ts", "yyyy-MM-dd").alias("Date"),
+                           F.date_format("ts", "HH:mm").alias("TimeSlot"))
+    sched = model_jobs.dispatch_schedule(spark, folder, out_dir=str(tmp_path / "sched"))
+    out = sched.join(actual, ["series_id", "Date", "TimeSlot"]).toPandas()
+    assert len(out) == 3 * 192
+    assert _flat(out["load_kw"], out["Forecast_kW"]) <= _flat(out["load_kw"], out["naive"])
+
+
 def test_boosted_quantiles_are_calibrated_and_cheap(spark, export, naive):
     out = _with_naive(model_jobs.boosted_quantile_forecast(spark, export, settings=FAST), naive)
     assert sorted(out["tau"].unique().round(4)) == [0.6667, 0.75]

@@ -34,7 +34,7 @@ from wattcast.config import DEFAULT_SPEC, MODEL_TAUS, WEATHER_MEASURES, BoostSet
 from wattcast.functions.time import ntz
 from wattcast.models import design
 from wattcast.models.boosting import BoostedModel, fit_boosted, read_text, write_text
-from wattcast.models.design import LABEL, VECTOR, NoTrainingRows
+from wattcast.models.design import LABEL, LEVEL, VECTOR, NoTrainingRows
 from wattcast.models.linear import fit_ridge, ridge_from_json, ridge_to_json
 from wattcast.models.per_series import forecast_per_series
 from wattcast.models.store import ModelStore, input_fingerprint, settings_key
@@ -57,6 +57,13 @@ INTERVAL_TAUS = (0.1, 0.5, 0.9)
 FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 15, "minInstancesPerNode": 50, "featureSubsetStrategy": "all",
                    "bootstrap": True, "seed": 42, "subsamplingRate": 1.0, "maxBins": 32}
 
+# Rows are drawn for each tree by partition, so the fitted forest depends on how they are
+# dealt out: by series and time into this many partitions, on any input and cluster.
+FOREST_PARTITIONS = 64
+
+# A schedule covers two days from models relative to each series' level, so a few quick rounds suffice.
+SCHEDULE_SETTINGS = BoostSettings(max_rounds=16, learning_rate=0.3, max_depth=5, patience=4)
+
 RIDGE_ALPHA = 1.0
 
 # Per-series statistical models: rows of history fitted and the furthest step forecast.
@@ -116,8 +123,10 @@ _FEATURE_TABLES: dict[tuple, str] = {}
 
 
 def stored_feature_table(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """The feature table of `root`, built and stored once per session and reused by later model jobs."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root, spec)
+    """The feature table of `root`, stored and reused by later model jobs until an input file changes."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.parquet").load(root)
+    state = input_fingerprint(files, ["path", "length", "modificationTime"])
+    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root, spec, state)
     path = _FEATURE_TABLES.get(key)
     if path is None:
         path = run_folder(spark, "features")
@@ -131,13 +140,17 @@ class Design:
 
     `split_by` chooses the labelling: 'calendar' uses the fixed train / dev /
     validation dates; 'recent' keeps each series' last `stop_days` days of
-    history for early stopping and fits on everything before.
+    history for early stopping and fits on everything before. With `relative`,
+    label and load history are divided by each series' recent level; forecasts
+    are then multiplied by LEVEL.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC, split_by: str = "calendar",
-                 stop_days: int = 14):
+                 stop_days: int = 14, relative: bool = False):
         self.spark, self.root, self.spec = spark, root, spec
         table = stored_feature_table(spark, root, spec)
+        if relative:
+            table = design.relative_to_level(table, spec)
         self.table = table
         self.features = design.present_features(table)
         k, t = spec.key, spec.time
@@ -151,7 +164,7 @@ class Design:
                 "split", F.when(F.col(t) > last - F.expr(f"INTERVAL {int(stop_days)} DAYS"), F.lit("dev"))
                 .otherwise(F.lit("train")))
         self.fill = fill
-        self.rows = rows.select(k, t, LABEL, "split", VECTOR, *self.features)
+        self.rows = rows.select(k, t, spec.value, LABEL, LEVEL, "split", VECTOR, *self.features)
         self.split_by = split_by
         self._fingerprint = None
 
@@ -163,7 +176,7 @@ class Design:
     def fingerprint(self) -> str:
         if self._fingerprint is None:
             fit_rows = self.rows.filter(F.col("split").isin("train", "dev"))
-            self._fingerprint = input_fingerprint(fit_rows, [self.spec.key, self.spec.time, LABEL, "split"])
+            self._fingerprint = input_fingerprint(fit_rows, [self.spec.key, self.spec.time, LABEL, "split", *self.features])
         return self._fingerprint
 
     def key(self, name: str, settings: dict) -> str:
@@ -177,12 +190,18 @@ class Design:
 # Fitting through the store
 
 
+def boosted_entry(d: Design, tau: float | None, settings: BoostSettings, prefix: str = "boosted") -> tuple[str, str]:
+    """Name and key of a boosted model in the store."""
+    name = f"{prefix}_{'mse' if tau is None else quantile_name(tau)}"
+    return f"{d.split_by}-{name}", d.key(name, {"tau": tau, **asdict(settings)})
+
+
 def stored_boosted(d: Design, store: ModelStore, tau: float | None, settings: BoostSettings = BoostSettings(),
                    prefix: str = "boosted") -> BoostedModel:
-    name = f"{prefix}_{'mse' if tau is None else quantile_name(tau)}"
+    name, key = boosted_entry(d, tau, settings, prefix)
     conf = {"tau": tau, **asdict(settings)}
     model, _ = store.get_or_fit(
-        f"{d.split_by}-{name}", d.key(name, conf),
+        name, key,
         fit=lambda: fit_boosted(d.rows, d.features, tau, settings),
         save=lambda m, path: m.save(path, {"name": name, "settings": conf}),
         load=BoostedModel.load)
@@ -232,11 +251,8 @@ def stored_forest(d: Design, store: ModelStore, settings: dict = FOREST_SETTINGS
         train = d.rows.filter(F.col("split") == "train")
         if train.limit(1).count() == 0:
             raise NoTrainingRows("no rows in the fitting split")
-        # Each tree level is one pass over the rows; with fewer input partitions than
-        # cores that pass leaves cores idle, so small inputs are spread out first.
-        cores = d.spark.sparkContext.defaultParallelism
-        if train.rdd.getNumPartitions() < cores:
-            train = train.repartition(2 * cores)
+        order = [d.spec.key, d.spec.time]
+        train = train.repartition(FOREST_PARTITIONS, *order).sortWithinPartitions(*order)
         learner = RandomForestRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol="_rf",
                                         cacheNodeIds=True, maxMemoryInMB=1024, **settings)
         return learner.fit(train)
@@ -250,7 +266,7 @@ def stored_forest(d: Design, store: ModelStore, settings: dict = FOREST_SETTINGS
 
 def cost_optimal_taus(spark: SparkSession, root: str) -> list[float]:
     """Distinct cost-optimal quantile levels of the tariff table (a handful of rows)."""
-    taus = scoring.optimal_quantile(Tables(spark, root).tariff_bands).select("tau").distinct().collect()
+    taus = scoring.optimal_quantile(Tables(spark, root).tariff_bands).select("tau").where("tau is not null").distinct().collect()
     return sorted(float(r[0]) for r in taus)
 
 
@@ -265,31 +281,32 @@ def ridge_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SP
         model = stored_ridge(d, model_store(spark))
     except NoTrainingRows:
         return empty(spark, POINT_FORECAST)
-    return d.validation().select(spec.key, spec.time, F.col(LABEL).alias("load_kw"),
+    return d.validation().select(spec.key, spec.time, F.col(spec.value).alias("load_kw"),
                                  F.greatest(model.expression(), F.lit(0.0)).alias("forecast_kw"))
 
 
 def random_forest_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Random forest of load on the features; validation forecasts clipped at zero."""
-    d = Design(spark, root, spec)
+    d = Design(spark, root, spec, relative=True)
     try:
         model = stored_forest(d, model_store(spark))
     except NoTrainingRows:
         return empty(spark, POINT_FORECAST)
     scored = model.transform(d.validation())
-    return scored.select(spec.key, spec.time, F.col(LABEL).alias("load_kw"),
-                         F.greatest(F.col("_rf"), F.lit(0.0)).alias("forecast_kw"))
+    return scored.select(spec.key, spec.time, F.col(spec.value).alias("load_kw"),
+                         F.greatest(F.col("_rf") * F.col(LEVEL), F.lit(0.0)).alias("forecast_kw"))
 
 
 def boosted_mean_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
                           settings: BoostSettings = BoostSettings()) -> DataFrame:
     """Boosted trees on squared loss, stopped early on dev; unclipped validation forecasts."""
-    d = Design(spark, root, spec)
+    d = Design(spark, root, spec, relative=True)
     try:
         model = stored_boosted(d, model_store(spark), None, settings)
     except NoTrainingRows:
         return empty(spark, POINT_FORECAST)
-    return model.predict(d.validation()).select(spec.key, spec.time, F.col(LABEL).alias("load_kw"), "forecast_kw")
+    return model.predict(d.validation(), out="_f").select(
+        spec.key, spec.time, F.col(spec.value).alias("load_kw"), (F.col("_f") * F.col(LEVEL)).alias("forecast_kw"))
 
 
 def _quantile_rows(d: Design, store: ModelStore, taus, settings: BoostSettings) -> DataFrame:
@@ -298,8 +315,9 @@ def _quantile_rows(d: Design, store: ModelStore, taus, settings: BoostSettings)
     models = _fitted(stored_boosted_many(d, store, taus, settings))
     for tau in taus:
         model = models[tau]
-        parts.append(model.predict(d.validation()).select(
-            spec.key, spec.time, F.lit(float(tau)).alias("tau"), F.col(LABEL).alias("load_kw"), "forecast_kw"))
+        parts.append(model.predict(d.validation(), out="_f").select(
+            spec.key, spec.time, F.lit(float(tau)).alias("tau"), F.col(spec.value).alias("load_kw"),
+            (F.col("_f") * F.col(LEVEL)).alias("forecast_kw")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -309,7 +327,7 @@ def _quantile_rows(d: Design, store: ModelStore, taus, settings: BoostSettings)
 def boosted_quantile_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
                               settings: BoostSettings = BoostSettings()) -> DataFrame:
     """Boosted trees on pinball loss at each cost-optimal level of the tariff table (2/3 and 0.75)."""
-    d = Design(spark, root, spec)
+    d = Design(spark, root, spec, relative=True)
     try:
         return _quantile_rows(d, model_store(spark), cost_optimal_taus(spark, root), settings)
     except NoTrainingRows:
@@ -319,7 +337,7 @@ def boosted_quantile_forecast(spark: SparkSession, root: str, spec: SeriesSpec =
 def interval_forecasts(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
                        settings: BoostSettings = BoostSettings()) -> DataFrame:
     """Independent quantile models at 0.1, 0.5 and 0.9: a P10 to P90 band (crossings kept)."""
-    d = Design(spark, root, spec)
+    d = Design(spark, root, spec, relative=True)
     store = model_store(spark)
     try:
         fitted = _fitted(stored_boosted_many(d, store, INTERVAL_TAUS, settings))
@@ -329,7 +347,8 @@ def interval_forecasts(spark: SparkSession, root: str, spec: SeriesSpec = DEFAUL
     rows = d.validation()
     for name, model in zip(("p10", "p50", "p90"), models):
         rows = model.predict(rows, out=name)
-    return rows.select(spec.key, spec.time, F.col(LABEL).alias("load_kw"), "p10", "p50", "p90")
+    return rows.select(spec.key, spec.time, F.col(spec.value).alias("load_kw"),
+                       *((F.col(p) * F.col(LEVEL)).alias(p) for p in ("p10", "p50", "p90")))
 
 
 def feature_group(name):
@@ -361,7 +380,7 @@ def split_counts(spark: SparkSession, model_path: str, features: list[str]) -> D
 def feature_importance_top20(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
                              settings: BoostSettings = BoostSettings(), top: int = 20) -> DataFrame:
     """The features most often split on by the boosted 2/3-quantile model, with gain and group."""
-    d = Design(spark, root, spec)
+    d = Design(spark, root, spec, relative=True)
     store = model_store(spark)
     tau = MODEL_TAUS["q667"]
     try:
@@ -370,7 +389,7 @@ def feature_importance_top20(spark: SparkSession, root: str, spec: SeriesSpec =
         return empty(spark, IMPORTANCE)
     if model.best_round == 0:
         return empty(spark, IMPORTANCE)
-    counts = split_counts(spark, store.path(f"{d.split_by}-boosted_{quantile_name(tau)}"), model.features)
+    counts = split_counts(spark, store.path(*boosted_entry(d, tau, settings)), model.features)
     rank = F.row_number().over(Window.orderBy(F.col("n_splits").desc(), F.col("feature")))
     return (counts.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= top)
             .select("rank", "feature", F.col("n_splits").cast("long"), F.col("total_gain").cast("double"),
@@ -399,26 +418,27 @@ def model_store_job(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_S
     fingerprint) matches, 'fitted' when it was trained and saved now, and
     'no_training_rows' when the train split is empty.
     """
-    d = Design(spark, root, spec)
+    d, plain = Design(spark, root, spec, relative=True), Design(spark, root, spec)
     store = model_store(spark)
-    plan = [("ridge", {"alpha": RIDGE_ALPHA}, lambda: stored_ridge(d, store)),
+    plan = [("ridge", {"alpha": RIDGE_ALPHA}, lambda: stored_ridge(plain, store)),
             ("random_forest", FOREST_SETTINGS, lambda: stored_forest(d, store)),
             ("boosted_mse", {"tau": None, **asdict(settings)}, lambda: stored_boosted(d, store, None, settings))]
     for tau in sorted(set(cost_optimal_taus(spark, root)) | set(INTERVAL_TAUS)):
         plan.append((f"boosted_{quantile_name(tau)}", {"tau": tau, **asdict(settings)},
                      lambda tau=tau: stored_boosted(d, store, tau, settings)))
-    before = {name: store.stored_key(f"{d.split_by}-{name}") for name, _, _ in plan}
+    keys = {name: (plain if name == "ridge" else d).key(name, conf) for name, conf, _ in plan}
+    before = {name: store.holds(f"{d.split_by}-{name}", key) for name, key in keys.items()}
     # Fit the boosted models together first; the loop below then finds them stored.
     stored_boosted_many(d, store, [None] + sorted(set(cost_optimal_taus(spark, root)) | set(INTERVAL_TAUS)), settings)
     rows = []
     for name, conf, get in plan:
-        key = d.key(name, conf)
+        key = keys[name]
         try:
             get()
-            status = "reused" if before[name] == key else "fitted"
+            status = "reused" if before[name] else "fitted"
         except NoTrainingRows:
             status = "no_training_rows"
-        rows.append((name, status, key, store.path(f"{d.split_by}-{name}"), len(d.features),
+        rows.append((name, status, key, store.path(f"{d.split_by}-{name}", key), len(d.features),
                      json.dumps(conf, sort_keys=True, default=str)))
     schema = "model string, status string, settings_key string, path string, n_features int, settings string"
     return spark.createDataFrame(rows, schema)
@@ -478,23 +498,23 @@ def dispatch_models(d: Design, store: ModelStore, settings: BoostSettings) -> di
 
 
 def dispatch_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
-                      settings: BoostSettings = BoostSettings()) -> DataFrame:
+                      settings: BoostSettings = SCHEDULE_SETTINGS) -> DataFrame:
     """Per-slot q667, q75, p10 and p90 forecasts for the next two days of every series.
 
     Models are fitted on each series' history up to its last two weeks, and
     stopped on those two weeks; then they forecast the future feature rows.
     """
     k, t = spec.key, spec.time
-    d = Design(spark, root, spec, split_by="recent")
+    d = Design(spark, root, spec, split_by="recent", relative=True)
     inp = Inputs(spark, root, spec)
     clean, weather = inp.clean, inp.weather
     history = feature_ops.load_weather_join(clean, inp.meters, weather, spec)
     future = future_features(clean, history, feature_ops.station_heat_index_present(weather), inp.meters,
                              inp.holidays, spec)
-    rows = design.assemble(future, d.features, d.fill, spec, with_label=False)
+    rows = design.assemble(design.relative_to_level(future, spec), d.features, d.fill, spec, with_label=False)
     models = dispatch_models(d, model_store(spark), settings)
     for name, model in models.items():
-        rows = model.predict(rows, out=name)
+        rows = model.predict(rows, out=name).withColumn(name, F.col(name) * F.col(LEVEL))
     for name in ("q75", "p10", "p90"):
         if name not in models:
             rows = rows.withColumn(name, F.lit(None).cast("double"))
@@ -502,7 +522,7 @@ def dispatch_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT
 
 
 def dispatch_schedule(spark: SparkSession, root: str, out_dir: str | None = None, spec: SeriesSpec = DEFAULT_SPEC,
-                      settings: BoostSettings = BoostSettings()) -> DataFrame:
+                      settings: BoostSettings = SCHEDULE_SETTINGS) -> DataFrame:
     """The two-day dispatch schedule of every series from trained quantile models, exported as CSV."""
     try:
         bands = dispatch_forecast(spark, root, spec, settings)

@@ -47,14 +47,22 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def lookup_table(rows: DataFrame, name: str, most: int) -> DataFrame:
+    """`rows`, stored, to join large rows with: sent to every executor if they are at most `most`.
+
+    Then a key that most large rows share stays spread over all tasks.
+    """
+    stored = store(rows, name)
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
 def id_table(ids: DataFrame, most: int = MOST_BROADCAST_IDS) -> DataFrame:
     """A one-column table of ids, stored, to join large rows with.
 
     Up to `most` ids, some 30 MB, go to every executor, so the large rows stay where
     they are. Beyond that the table is left to an ordinary join.
     """
-    stored = store(ids, "ids")
-    return F.broadcast(stored) if stored.count() <= most else stored
+    return lookup_table(ids, "ids", most)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.llm.byte_tokens import encoding, shared_ranks, vocabulary_path
-from wattcast.llm.tables import bounded, store, utf8
+from wattcast.llm.tables import bounded, lookup_table, store, utf8
 from wattcast.llm.word_hashes import hash_many, hash_windows
 
 LEAST_WORDS = 20
@@ -32,6 +32,9 @@ LEAST_RANGE = {"chars_per_token": 0.05, "fragment_share": 0.01, "entropy_share":
 # The entropy of prose hardly grows beyond so many tokens.
 ENTROPY_TOKENS = 256
 
+# Bands, some 100 bytes each, that are sent to every executor.
+MOST_BROADCAST_BANDS = 100_000
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MEASURES = list(LEAST_RANGE)
 
@@ -141,7 +144,7 @@ def judge_quality(docs: DataFrame, vocabulary: str | None = None, ranges: float
         return F.col(measure).between(low - slack, high + slack)
 
     within = inside("chars_per_token") & inside("fragment_share") & inside("entropy_share")
-    return (measured.join(quartiles, "band", "left")
+    return (measured.join(lookup_table(quartiles, "bands", MOST_BROADCAST_BANDS), "band", "left")
             .select("doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"), *_MEASURES, "band"))
 
 

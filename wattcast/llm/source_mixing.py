@@ -21,7 +21,7 @@ from wattcast.llm.tables import store
 MOST_REPEATS = 2.0
 BLOCK_WORDS = 1_000_000
 # Words of one source and pass that are put in order together.
-_ORDER_WORDS = 5_000_000
+_ORDER_WORDS = 1_000_000
 _EXPONENTS_AT_ONCE = 16
 _ROUNDS = 5
 

@@ -4,20 +4,27 @@ Patterns find assigned passwords, access keys and long hexadecimal runs. Beyond
 token of 20 or more key characters is read in the alphabet its characters suggest, and
 
 - a chi-squared statistic measures how evenly it uses that alphabet,
+- a likelihood ratio tells how much better equal chances explain its pairs of neighbouring
+  characters than the pairs in the ordinary words of the same texts do,
 - the number of runs of low and high symbols, and the correlation of neighbours, tell
   whether their order looks random.
 
-Written language uses letters unevenly. The chance that an ordinary token of its length is
-as even as the one at hand is its p-value; per length class the Benjamini-Hochberg rule
-over the tokens of all documents sets the largest p-value that still counts, so that about
-one in a hundred of the spans found is a false discovery.
+Written language uses letters unevenly, which shows in long tokens, and only some pairs of
+them, which shows in short ones too. The chance that an ordinary token looks as random as
+the one at hand is its p-value; per length class the Benjamini-Hochberg rule over the
+distinct tokens of all documents sets the largest p-value that still counts, so that about
+one in a hundred of the tokens found is a false discovery.
 
-All work is in DataFrame expressions: one pass over the texts counts p-values, a second
-one marks the spans. Nothing but one limit per length class leaves the executors.
+All work is in DataFrame expressions: one pass over the texts counts character pairs, one
+counts p-values, and the last marks the spans. Only the counts of pairs and one limit per
+length class leave the executors.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +38,15 @@ KINDS = ["assign", "access", "hex", "random"]
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 LEAST_TOKEN = 20
 FALSE_DISCOVERIES = 0.01
-# No token with a p-value above 0.001 counts, in steps of minus ten times its logarithm: a name that
-# thousands of documents repeat is one chance event, not thousands.
-LEAST_STEP = 30
+# P-values are counted in steps of minus ten times their logarithm, up to this one.
+LAST_STEP = 300
 # A random token exceeds this many standard deviations once in a thousand.
 MOST_DEVIATION = 3.3
+# The same for its chi-squared statistic, which has a longer tail.
+MOST_UNEVEN = 5.0
+WORD = r"[A-Za-z0-9+/_=-]+"
+# So many of the characters in an ordinary token follow no pattern: names, numbers, other languages.
+STRANGE = 0.05
 MASK = "[secret]"
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -71,6 +82,14 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(_located(text, ASSIGN, 0, long_enough), _located(text, ACCESS, 1), _located(text, HEX, 2)))
 
 
+@dataclass(frozen=True)
+class RandomTest:
+    """Pair weights of all alphabets one after another, and per length class the least p-step that counts."""
+
+    weights: list[int]
+    limits: dict[int, int]
+
+
 def _by_alphabet(token: Column, values: list) -> Column:
     """The value that stands where the token's alphabet stands in _ALPHABETS."""
     choice = F
@@ -79,34 +98,56 @@ def _by_alphabet(token: Column, values: list) -> Column:
     return choice.otherwise(values[-1])
 
 
-def _alphabet(token: Column) -> Column:
-    return _by_alphabet(token, [alphabet for alphabet, _ in _ALPHABETS])
+def pair_weights(texts: DataFrame) -> list[int]:
+    """How much more likely each pair of characters is at random than in ordinary words, in thousandths of a natural logarithm.
+
+    Ordinary words are shorter than a token and occur more than once in `texts` (text), which
+    short random ids seldom do. Each counts once, or a few frequent ones would decide.
+    """
+    words = (texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+             .where(F.length("word").between(2, LEAST_TOKEN - 1)).groupBy("word").count().where("count > 1"))
+    pairs = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))).alias("pair"))
+    counts = {r["pair"]: r["count"] for r in pairs.groupBy("pair").count().collect()}
+    first, second = {}, {}
+    for (a, b), n in counts.items():
+        first[a], second[b] = first.get(a, 0) + n, second.get(b, 0) + n
+    total, weights = sum(counts.values()), []
+    for alphabet, _ in _ALPHABETS:
+        size = len(alphabet)
+        for a in alphabet:
+            for b in alphabet:
+                # Where few pairs begin with a, the share of b among all characters stands in.
+                share = (counts.get(a + b, 0) + size * (second.get(b, 0) + 1) / (total + size)) / (first.get(a, 0) + size)
+                weights.append(round(-1000 * math.log((1 - STRANGE) * share * size + STRANGE)))
+    return weights
 
 
 def _half(alphabet: Column) -> Column:
     return F.floor(F.length(alphabet) / 2).cast("int")
 
 
-def _evenness(token: Column, alphabet: Column) -> Column:
-    """Deviations by which the chi-squared statistic lies below that of written language (negative: more even)."""
+def _evenness(token: Column, alphabet: Column, uneven: Column) -> Column:
+    """Deviations of the chi-squared statistic from that of written language and from that of random tokens (negative: more even)."""
     n, size = F.length(token), F.length(alphabet)
     squares = F.aggregate(F.sequence(F.lit(1), size), F.lit(0.0), lambda total, i: total + F.pow(
         n - F.length(F.replace(token, F.substring(alphabet, i, F.lit(1)), F.lit(""))), F.lit(2.0)))
-    chi, freedom, excess = squares * size / n - n, size - 1, n * _by_alphabet(token, [uneven for _, uneven in _ALPHABETS])
-    return (chi - freedom - excess) / F.sqrt(2.0 * (freedom + 2.0 * excess))
+    freedom, excess = size - 1, n * uneven
+    return F.transform(F.array(squares * size / n - n), lambda chi: F.struct(
+        ((chi - freedom - excess) / F.sqrt(2.0 * (freedom + 2.0 * excess))).alias("language"), ((chi - freedom) / F.sqrt(2.0 * freedom)).alias("random")))[0]
 
 
-def _deviation(token: Column, alphabet: Column) -> Column:
-    """The larger deviation, from a random order, of the number of runs and of the neighbours' correlation."""
+def _order(token: Column, alphabet: Column, offset: Column, weights: Column) -> Column:
+    """The larger deviation, from a random order, of the number of runs and of the neighbours' correlation; and the sum of the pairs' weights."""
     n = F.length(token).cast("double")
     codes = F.transform(F.sequence(F.lit(1), F.length(token)), lambda i: F.instr(alphabet, F.substring(token, i, F.lit(1))).cast("double"))
     return F.aggregate(
-        codes, F.struct(*(F.lit(0.0).alias(k) for k in ("last", "sum", "squares", "products", "high", "changes"))),
+        codes, F.struct(*(F.lit(0.0).alias(k) for k in ("last", "sum", "squares", "products", "high", "changes", "pairs"))),
         lambda s, x: F.struct(
             x.alias("last"), (s["sum"] + x).alias("sum"), (s["squares"] + x * x).alias("squares"), (s["products"] + s["last"] * x).alias("products"),
             (s["high"] + F.when(x > _half(alphabet), 1.0).otherwise(0.0)).alias("high"),
-            (s["changes"] + F.when((s["last"] > 0) & ((x > _half(alphabet)) != (s["last"] > _half(alphabet))), 1.0).otherwise(0.0)).alias("changes")),
-        lambda s: F.greatest(_runs(s, n), _correlation(s, n)))
+            (s["changes"] + F.when((s["last"] > 0) & ((x > _half(alphabet)) != (s["last"] > _half(alphabet))), 1.0).otherwise(0.0)).alias("changes"),
+            (s["pairs"] + F.when(s["last"] > 0, F.element_at(weights, (offset + (s["last"] - 1) * F.length(alphabet) + x).cast("int")) / 1000.0).otherwise(0.0)).alias("pairs")),
+        lambda s: F.struct(F.greatest(_runs(s, n), _correlation(s, n)).alias("deviation"), s["pairs"].alias("pairs")))
 
 
 def _runs(s: Column, n: Column) -> Column:
@@ -121,37 +162,53 @@ def _correlation(s: Column, n: Column) -> Column:
     return F.when(variance > 0, F.abs(s["products"] / (n - 1) - mean * mean) / variance * F.sqrt(n)).otherwise(F.lit(99.0))
 
 
-def _p_step(token: Column) -> Column:
-    """Minus ten times the logarithm of the p-value, rounded down; null if the token's order does not look random."""
-    z = -_evenness(token, _alphabet(token))
-    # A close bound of the normal distribution's tail.
-    tail = z * z / 2 + F.log(F.lit(2.50663) * (z * 0.661 + F.sqrt(z * z + 5.51) * 0.339))
-    step = F.when(z > 0, F.floor(10 * tail / F.log(F.lit(10.0)))).otherwise(0).cast("int")
-    return F.when(_deviation(token, _alphabet(token)) <= MOST_DEVIATION, F.greatest(step, F.lit(0)))
+def _p_step(token: Column, weights: list[int]) -> Column:
+    """Minus ten times the logarithm of the p-value, rounded down; null if the token does not look random."""
+    table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<int>")
+    offsets = [sum(len(a) ** 2 for a, _ in _ALPHABETS[:i]) for i in range(len(_ALPHABETS))]
+    kinds = [F.struct(F.lit(a).alias("alphabet"), F.lit(uneven).alias("uneven"), F.lit(offset).alias("offset"))
+             for (a, uneven), offset in zip(_ALPHABETS, offsets, strict=True)]
+
+    def step(even: Column, order: Column) -> Column:
+        z = -even["language"]
+        # A close bound of the normal distribution's tail.
+        tail = F.when(z > 0, z * z / 2 + F.log(F.lit(2.50663) * (z * 0.661 + F.sqrt(z * z + 5.51) * 0.339))).otherwise(0.0)
+        # Ordinary tokens reach a likelihood ratio of x at most once in x; the choice of an alphabet costs its share.
+        ratio = order["pairs"] - math.log(len(_ALPHABETS))
+        # Of two p-values twice the smaller holds for both.
+        combined = F.floor(10 * (F.greatest(tail, ratio) - math.log(2)) / math.log(10)).cast("int")
+        return F.when((order["deviation"] <= MOST_DEVIATION) & (even["random"] <= MOST_UNEVEN), F.least(F.greatest(combined, F.lit(0)), F.lit(LAST_STEP)))
+
+    # Arrays of one element name a value, so that it is computed once.
+    measured = F.transform(F.array(_by_alphabet(token, kinds)), lambda kind: F.struct(
+        _evenness(token, kind["alphabet"], kind["uneven"]).alias("even"), _order(token, kind["alphabet"], kind["offset"], table).alias("order")))
+    return F.transform(measured, lambda m: step(m["even"], m["order"]))[0]
 
 
 def _length_class(token: Column) -> Column:
     return F.floor(F.log2(F.length(token).cast("double")) * 2).cast("int")
 
 
-def discovery_limits(texts: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> dict[int, int]:
-    """Per length class the least p-step that counts, by the Benjamini-Hochberg rule over the tokens of `texts` (text)."""
-    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token"))
-    steps = tokens.groupBy(_length_class(F.col("token")).alias("length"), F.coalesce(_p_step(F.col("token")), F.lit(0)).alias("step")).count()
+def fit_random_test(texts: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> RandomTest:
+    """Weights from the ordinary words of `texts` (text), limits by the Benjamini-Hochberg rule over their distinct tokens."""
+    weights = pair_weights(texts)
+    # A name that thousands of documents repeat is one chance event, not thousands.
+    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token")).distinct()
+    steps = tokens.groupBy(_length_class(F.col("token")).alias("length"), F.coalesce(_p_step(F.col("token"), weights), F.lit(0)).alias("step")).count()
     own = Window.partitionBy("length")
     found = F.sum("count").over(own.orderBy(F.desc("step")))
     passing = F.pow(F.lit(10.0), -F.col("step") / 10) * F.sum("count").over(own) <= false_discoveries * found
-    rows = steps.withColumn("passes", passing).where(F.col("passes") & (F.col("step") >= LEAST_STEP)).groupBy("length").agg(F.min("step").alias("step")).collect()
-    return {r["length"]: r["step"] for r in rows}
+    rows = steps.withColumn("passes", passing).where("passes").groupBy("length").agg(F.min("step").alias("step")).collect()
+    return RandomTest(weights, {r["length"]: r["step"] for r in rows})
 
 
-def _random_spans(text: Column, base: Column, limits: dict[int, int]) -> Column:
+def _random_spans(text: Column, base: Column, test: RandomTest) -> Column:
     """Spans of random tokens that touch no span of the patterns."""
-    if not limits:
+    if not test.limits:
         return F.array().cast(_SPANS)
-    table = F.create_map(*(F.lit(x) for pair in sorted(limits.items()) for x in pair))
+    table = F.create_map(*(F.lit(x) for pair in sorted(test.limits.items()) for x in pair))
     found = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
-    passing = F.transform(found, lambda token: F.coalesce(_p_step(token) >= F.element_at(table, _length_class(token)), F.lit(False)))
+    passing = F.transform(found, lambda token: F.coalesce(_p_step(token, test.weights) >= F.element_at(table, _length_class(token)), F.lit(False)))
     return F.filter(_located(text, TOKEN, 3, passing), lambda span: ~F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])))
 
 
@@ -163,9 +220,9 @@ def find_secrets(docs: DataFrame, column: str = "secrets", false_discoveries: fl
     name is replaced; all others are kept.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    limits = discovery_limits(docs.select(text.alias("text")), false_discoveries)
+    test = fit_random_test(docs.select(text.alias("text")), false_discoveries)
     return (docs.withColumn(column, base_spans(text))
-            .withColumn(column, F.array_sort(F.concat(column, _random_spans(text, F.col(column), limits)))))
+            .withColumn(column, F.array_sort(F.concat(column, _random_spans(text, F.col(column), test)))))
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:

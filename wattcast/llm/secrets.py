@@ -1,7 +1,7 @@
 """Secrets in texts: three plain patterns, and random-looking tokens by a battery of tests.
 
 Patterns find assigned passwords, access keys and long hexadecimal runs. Beyond them every
-token of 20 or more key characters is read in the alphabet its characters suggest, and
+token of 20 or more key characters, or what the patterns leave of it, is read in the alphabet its characters suggest, and
 
 - a chi-squared statistic measures how evenly it uses that alphabet,
 - a likelihood ratio tells how much better equal chances explain its pairs of neighbouring
@@ -90,6 +90,19 @@ class RandomTest:
     limits: dict[int, int]
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """`text` with blanks in place of `spans`, which are sorted by start; all other characters keep their positions."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+
+    def step(so_far: Column, span: Column) -> Column:
+        before = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
+        blanks = F.repeat(F.lit(" "), span["end"] - F.greatest(so_far["at"], span["start"]))
+        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.concat(so_far["done"], before, blanks).alias("done"))
+
+    rest = F.aggregate(spans, start, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def _by_alphabet(token: Column, values: list) -> Column:
     """The value that stands where the token's alphabet stands in _ALPHABETS."""
     choice = F
@@ -193,7 +206,8 @@ def fit_random_test(texts: DataFrame, false_discoveries: float = FALSE_DISCOVERI
     """Weights from the ordinary words of `texts` (text), limits by the Benjamini-Hochberg rule over their distinct tokens."""
     weights = pair_weights(texts)
     # A name that thousands of documents repeat is one chance event, not thousands.
-    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token")).distinct()
+    rest = texts.where(F.regexp_like("text", F.lit(TOKEN))).select("text", base_spans(F.col("text")).alias("base")).select(_without(F.col("text"), F.col("base")).alias("text"))
+    tokens = rest.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token")).distinct()
     steps = tokens.groupBy(_length_class(F.col("token")).alias("length"), F.coalesce(_p_step(F.col("token"), weights), F.lit(0)).alias("step")).count()
     own = Window.partitionBy("length")
     found = F.sum("count").over(own.orderBy(F.desc("step")))
@@ -202,14 +216,14 @@ def fit_random_test(texts: DataFrame, false_discoveries: float = FALSE_DISCOVERI
     return RandomTest(weights, {r["length"]: r["step"] for r in rows})
 
 
-def _random_spans(text: Column, base: Column, test: RandomTest) -> Column:
-    """Spans of random tokens that touch no span of the patterns."""
+def _random_spans(text: Column, test: RandomTest) -> Column:
+    """Spans of random tokens in a text without the spans of the patterns."""
     if not test.limits:
         return F.array().cast(_SPANS)
     table = F.create_map(*(F.lit(x) for pair in sorted(test.limits.items()) for x in pair))
     found = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
     passing = F.transform(found, lambda token: F.coalesce(_p_step(token, test.weights) >= F.element_at(table, _length_class(token)), F.lit(False)))
-    return F.filter(_located(text, TOKEN, 3, passing), lambda span: ~F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])))
+    return _located(text, TOKEN, 3, passing)
 
 
 def find_secrets(docs: DataFrame, column: str = "secrets", false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
@@ -222,7 +236,8 @@ def find_secrets(docs: DataFrame, column: str = "secrets", false_discoveries: fl
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     test = fit_random_test(docs.select(text.alias("text")), false_discoveries)
     return (docs.withColumn(column, base_spans(text))
-            .withColumn(column, F.array_sort(F.concat(column, _random_spans(text, F.col(column), test)))))
+            .withColumn("__rest", F.when(F.regexp_like(text, F.lit(TOKEN)), _without(text, F.col(column))).otherwise(""))
+            .withColumn(column, F.array_sort(F.concat(column, _random_spans(F.col("__rest"), test)))).drop("__rest"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:

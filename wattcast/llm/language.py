@@ -4,8 +4,10 @@ A text becomes a vector of hashed byte n-grams of its letters (one to three byte
 weighted by TF-IDF and scaled to length 1. Each language has a few centroids, found by
 spherical k-means over a bounded sample of its labelled documents, because prose, lists
 and junk in one language differ. A text gets the language of the centroid with the
-largest cosine. It is rejected if that cosine is under half the usual one of labelled
-documents of similar length, and under the lowest of theirs.
+largest cosine. It is rejected if that cosine is under half the median of labelled
+documents of similar length, and further below it than their spread explains. Labelled
+texts are judged like all others: neither figure moves much with a few garbled ones, and
+a small group of texts unlike the rest of its language gets no centroid.
 
 Document frequencies cover all labelled training documents. Only the k-means fit and the
 rejection limits use the sample.
@@ -27,8 +29,12 @@ DIMENSIONS = 4096
 CENTROIDS = 4
 # About so many labelled documents of each language fit its centroids.
 SAMPLE_PER_LANGUAGE = 1500
-# A length class needs so many sampled documents before it can reject any.
+# A length class with fewer sampled documents is judged together with its neighbours.
 LEAST_FOR_LIMIT = 30
+# Standard deviations, estimated from the median deviation, that ordinary texts stay within.
+MOST_DEVIATION = 4
+# Texts unlike most of their language count as a part of it, such as a second script, from this share on.
+LEAST_UNLIKE_SHARE = 0.2
 UNDETERMINED = "und"
 # Texts whose n-grams are counted together.
 _TEXTS_AT_ONCE = 64
@@ -102,8 +108,24 @@ def _fit_centroids(vectors: np.ndarray, count: int) -> np.ndarray:
         nearest = np.argmax(vectors @ (centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)).T, axis=1)
         centroids = np.array([vectors[nearest == k].mean(axis=0) if (nearest == k).any() else centroids[k] for k in range(len(centroids))])
     # A cluster of one or two stray texts would draw other strays of any language.
-    large = np.bincount(nearest, minlength=len(centroids)) >= max(1, len(vectors) // 100)
-    return centroids[large] / np.maximum(np.linalg.norm(centroids[large], axis=1, keepdims=True), 1e-9)
+    sizes = np.bincount(nearest, minlength=len(centroids))
+    centroids = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
+    alike = centroids @ centroids[sizes.argmax()] >= 0.5
+    return centroids[(sizes >= max(1, len(vectors) // 100)) & (alike | (sizes >= LEAST_UNLIKE_SHARE * len(vectors)))]
+
+
+def _limits(reached: dict[int, np.ndarray]) -> np.ndarray:
+    """The least cosine of each length class, from those that labelled texts reached."""
+    limits = np.zeros(64)
+    for length in range(len(limits)):
+        for distance in range(len(limits)):
+            near = np.concatenate([np.zeros(0), *(c for k, c in reached.items() if abs(k - length) <= distance)])
+            if len(near) >= LEAST_FOR_LIMIT or distance == len(limits) - 1:
+                break
+        median = np.median(near)
+        spread = 1.4826 * np.median(np.abs(near - median))
+        limits[length] = max(0, median - max(median / 2, MOST_DEVIATION * spread))
+    return limits
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel | None:
@@ -134,12 +156,8 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centro
 
     rows = sorted(sampled.groupBy("lang").applyInArrow(fit, "lang string, class long, numbers array<float>").collect(), key=lambda r: (r["lang"], r["class"]))
     own = [r for r in rows if r["class"] == -1]
-    limits = np.zeros(64)
-    for length in {r["class"] for r in rows} - {-1}:
-        reached = np.concatenate([r["numbers"] for r in rows if r["class"] == length])
-        if len(reached) >= LEAST_FOR_LIMIT:
-            limits[length] = min(np.median(reached) / 2, reached.min())
-    return LanguageModel([r["lang"] for r in own], np.array([r["numbers"] for r in own], dtype=np.float32), idf, limits)
+    reached = {length: np.concatenate([r["numbers"] for r in rows if r["class"] == length]) for length in {r["class"] for r in rows} - {-1}}
+    return LanguageModel([r["lang"] for r in own], np.array([r["numbers"] for r in own], dtype=np.float32), idf, _limits(reached))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -107,6 +107,15 @@ def test_edited_texts_follow_the_next_document(spark):
     assert np.mean([found[i].near_edited for i in long]) > 0.7
 
 
+@pytest.mark.parametrize("length", [12, 20, 50, 200])
+def test_short_unrelated_texts_are_not_alike(spark, length):
+    rng = random.Random(length)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=length)) for _ in range(100)]
+    found = edit_trial(documents(spark, texts)).collect()
+    assert np.mean([r.near_next for r in found]) < 0.05 and max(r.near_next for r in found) < 0.3
+    assert similar_texts(fingerprints(documents(spark, texts))).count() == 0
+
+
 def test_equal_texts_have_equal_fingerprints_and_similar_ones_meet(spark):
     texts = [prose(5, 300), prose(5, 300), prose(5, 300).replace("bread", "cake", 1), prose(6, 300), None, ""]
     marks = fingerprints(documents(spark, texts))

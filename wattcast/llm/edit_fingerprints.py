@@ -4,8 +4,8 @@ Every text is read by the same random walk: at step j the walk notes the charact
 its pointer and then moves on or stays, by a random bit that depends only on j and that
 character. After an edit two walks soon fall into step again, so edit distance becomes
 the number of steps at which the notes differ. A fingerprint keeps 128 of those steps,
-each reduced to a byte. The steps are drawn so that texts of similar length keep mostly
-the same ones. Bands of sampled bytes then find similar texts, which the share of equal
+each reduced to a byte. They are drawn from the steps before the walk reaches the end of
+the text, so that texts of similar length keep mostly the same ones. Bands of sampled bytes then find similar texts, which the share of equal
 bytes verifies.
 """
 
@@ -76,11 +76,12 @@ def walk_fingerprints(texts: list[np.ndarray]) -> np.ndarray:
             following = int(noted[at]) if at < len(noted) else -1
         live += _MOVES[step % _ROWS].take(seen)
     out = np.empty((len(texts), SLOTS), dtype=np.uint8)
-    for length in np.unique(lengths):
-        same = np.flatnonzero(lengths == length)
-        steps = _STEPS[np.arange(SLOTS), (_STEPS < length).sum(axis=1) - 1]
-        found = notes[np.searchsorted(noted, steps)][:, same].astype(np.uint64)
-        out[order[same]] = ((found + np.uint64(1)) * _SALTS[:, None] >> np.uint64(29) & np.uint64(255)).astype(np.uint8).T
+    # A note is 0 from the end of a text on; an empty text has no other.
+    ends = noted[np.maximum(np.count_nonzero(notes, axis=0), 1) - 1] + 1
+    for slot in range(SLOTS):
+        steps = _STEPS[slot, np.searchsorted(_STEPS[slot], ends) - 1]
+        found = notes[np.searchsorted(noted, steps), np.arange(len(texts))].astype(np.uint64)
+        out[order, slot] = ((found + np.uint64(1)) * _SALTS[slot] >> np.uint64(29) & np.uint64(255)).astype(np.uint8)
     return out
 
 

@@ -124,6 +124,25 @@ def test_equal_texts_have_equal_fingerprints_and_similar_ones_meet(spark):
     assert {r.doc_id: r.root for r in similar_texts(marks).collect()} == {1: 0, 2: 0, 5: 4}
 
 
+@pytest.mark.parametrize("block_members", [2000, 7])
+def test_similar_texts_of_one_template_meet_as_among_all_pairs(spark, block_members):
+    template, texts = prose(1, 260), []
+    for i in range(60):
+        own = prose(100 + i, 110)
+        texts += [f"{template} {own}", f"{template} {own[:200]} {prose(300 + i, 70)}"]
+    marks = fingerprints(documents(spark, texts)).cache()
+    rows = sorted(marks.collect())
+    data = [np.frombuffer(bytes.fromhex(r.fingerprint), dtype=np.uint8) for r in rows]
+    root = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if set(rows[i].bands) & set(rows[j].bands) and (data[i] == data[j]).mean() >= 0.75:
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    assert len(set(root)) > 20
+    assert {r.doc_id: r.root for r in similar_texts(marks, block_members=block_members).collect()} == {i: x for i, x in enumerate(root) if i != x}
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (101, 100), (7, 7), (None, 3)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -17,15 +17,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattcast.llm.components import components
-from wattcast.llm.tables import bounded, utf8
+from wattcast.llm.tables import bounded, store, utf8
 
 SLOTS = 128
 BANDS, BYTES_PER_BAND = 24, 6
 LIKENESS = 0.75
+# Fingerprints in one block that is compared with another block.
+BLOCK_MEMBERS = 2000
 # Characters whose walks run side by side.
 GROUP_CHARS = 16_000_000
 _ROWS = 4096
@@ -121,18 +123,57 @@ def _equal_share(one: str, other: str) -> F.Column:
     return F.size(same) / SLOTS
 
 
-def similar_texts(marks: DataFrame, likeness: float = LIKENESS) -> DataFrame:
+def _joined_roots(group: pa.Table, likeness: float) -> pa.Table:
+    """Pairs of components that a similar pair of fingerprints joins, between two blocks or within one."""
+    roots, left = group.column("root").to_numpy(), group.column("left").to_numpy(zero_copy_only=False)
+    marks = np.frombuffer(bytes.fromhex("".join(group.column("fingerprint").to_pylist())), dtype=np.uint8).reshape(-1, SLOTS)
+    one, other = np.flatnonzero(left), np.flatnonzero(~left) if not left.all() else np.flatnonzero(left)
+    equal = np.zeros((len(one), len(other)), dtype=np.uint8)
+    for slot in range(SLOTS):
+        equal += marks[one, slot][:, None] == marks[other, slot][None, :]
+    x, y = np.nonzero((equal >= likeness * SLOTS) & (roots[one][:, None] != roots[other][None, :]))
+    pairs = np.unique(np.stack([roots[one][x], roots[other][y]], axis=1), axis=0)
+    return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+
+
+def _links_between_components(placed: DataFrame, roots: DataFrame, likeness: float, block_members: int) -> DataFrame:
+    """Links (a, b) between roots, from every cross-component pair of fingerprints that have a band in common."""
+    def compare(group: pa.Table) -> pa.Table:
+        return _joined_roots(group, likeness)
+
+    placed = placed.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    # In order of their roots, most blocks of a large component hold nothing else and need no comparison.
+    row = F.row_number().over(Window.partitionBy("band").orderBy("root", "doc"))
+    placed = store(placed.join(mixed, "band", "left_semi").withColumn("block", F.floor(row / block_members)), "placed")
+    blocks = placed.groupBy("band", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    pairs = (blocks.alias("x").join(blocks.alias("y"), "band")
+             .where("x.block <= y.block and not (x.low = x.high and y.low = y.high and x.low = y.low)")
+             .select("band", F.col("x.block").alias("i"), F.col("y.block").alias("j")))
+    sides = pairs.select("band", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
+    return (sides.join(placed, ["band", "block"]).select("band", "i", "j", "root", (F.col("block") == F.col("i")).alias("left"), "fingerprint")
+            .groupBy("band", "i", "j").applyInArrow(compare, "a long, b long"))
+
+
+def similar_texts(marks: DataFrame, likeness: float = LIKENESS, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """(doc_id, root) for documents whose fingerprints are alike, through others or directly.
 
-    Each band's members are compared with the one of smallest id, over 24 bands, so the
-    work is linear however many texts share a band. Documents that resemble none are absent.
+    Equal fingerprints count as one. Each band's members are first compared with the one
+    of smallest id, which joins most groups at one comparison a member. Members that are
+    still in different components are then compared with one another, in blocks of
+    bounded size: where many texts share a template, the first may be like none of them.
+    Documents that resemble none are absent.
     """
-    placed = marks.where("doc_id is not null").select("doc_id", "fingerprint", F.explode("bands").alias("band"))
-    first = placed.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = (placed.join(first, "band").where("doc_id != first.doc_id")
-             .select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("first.fingerprint").alias("x"), F.col("fingerprint").alias("y"))
-             .dropDuplicates(["a", "b"]).where(_equal_share("x", "y") >= likeness))
-    return components(links.select("a", "b")).withColumnRenamed("node", "doc_id")
+    marks = marks.where("doc_id is not null")
+    classes = store(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")), "classes")
+    copies = marks.join(classes.select("fingerprint", "doc"), "fingerprint").where("doc_id != doc").select(F.col("doc").alias("a"), F.col("doc_id").alias("b"))
+    placed = store(classes.select("doc", "fingerprint", F.explode("bands").alias("band")), "bands")
+    first = placed.groupBy("band").agg(F.min(F.struct("doc", "fingerprint")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = store(placed.join(first, "band").where("doc != first.doc")
+                  .select(F.col("first.doc").alias("a"), F.col("doc").alias("b"), F.col("first.fingerprint").alias("x"), F.col("fingerprint").alias("y"))
+                  .dropDuplicates(["a", "b"]).where(_equal_share("x", "y") >= likeness).select("a", "b"), "links")
+    further = _links_between_components(placed, components(links), likeness, block_members)
+    return components(links.union(further).union(copies)).withColumnRenamed("node", "doc_id")
 
 
 def _with_edits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

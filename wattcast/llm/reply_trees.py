@@ -5,8 +5,8 @@ A message answers at most one other message, so the messages of a conversation f
 1. Self-joins double the distance from every message to an ancestor until all have met
    their root. On the way the scores of the messages in between add up.
 2. A message that nobody answered ends a branch. Branches are ranked by their score.
-3. The same tables of ancestors, read back, list the messages of the chosen branches only,
-   so a tree with many long branches never unfolds in full.
+3. The same tables of ancestors, read backwards, halve the chosen branches down to single
+   messages, so a tree with many long branches never unfolds in full.
 4. Each branch becomes one text. Marks that also occur inside a message are escaped.
 
 Rounds grow with the logarithm of a branch's length. All joins are on single messages, so
@@ -15,6 +15,8 @@ a conversation of any size is spread over all tasks; only its finished text is o
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,25 +58,43 @@ def replies_in_order(turns: DataFrame) -> DataFrame:
                     "role", "text", F.lit(0.0).alias("score")))
 
 
-def _ancestors(messages: DataFrame) -> list[DataFrame]:
-    """Tables of (row, up, steps, score): the ancestor 1, 2, 4, ... steps above each message, or its root if that is nearer.
+def _ancestors(replies: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables with the ancestors 1, 2, 4, ... steps above the messages that have them, and the way of every reply to its root.
 
-    score sums the messages from `row` to below `up`. Messages in a circle of replies never
-    meet a root; they are gone from the last table.
+    `replies` has row, up and score; a root has no row in it. All tables have row, up, steps and
+    score, the sum from `row` to below `up`. A reply leaves the rounds once it has met its root, so
+    many short conversations cost no more rounds because of a long one. Messages in a circle of replies never meet one.
+    """
+    levels, ended = [replies.withColumn("steps", F.lit(1))], []
+    # By then the longest possible way is done and its end noticed.
+    for _ in range(replies.count().bit_length() + 1):
+        known = reduce(DataFrame.unionByName, ended, levels[-1])
+        far = known.select(F.col("row").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("score").alias("added"))
+        moved = store(levels[-1].join(far, "up", "left"), "replies")
+        ended.append(moved.where("next is null").select("row", "up", "steps", "score"))
+        further = moved.where("next is not null")
+        if further.isEmpty():
+            break
+        levels.append(further.select("row", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), (F.col("score") + F.col("added")).alias("score")))
+    return levels, reduce(DataFrame.unionByName, ended, levels[0].limit(0))
+
+
+def _on_the_way(ends: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """All messages from the roots to `ends` (branch, rank, steps), as rows of branch, rank, row and place.
+
+    A way is halved again and again: its upper part starts at an ancestor that a table names.
     """
-    levels = [messages.select("row", "up", F.when(F.col("up").isNull(), 0).otherwise(1).alias("steps"), "score").withColumn("up", F.coalesce("up", "row"))]
-    levels[0] = store(levels[0].withColumn("score", F.when(F.col("steps") > 0, F.col("score")).otherwise(0.0)), "replies")
-    count = levels[0].count()
-    while True:
-        last = levels[-1]
-        far = last.select(F.col("row").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("score").alias("added"))
-        moved = store(last.join(far, "up").select("row", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"),
-                                                  (F.col("score") + F.col("added")).alias("score"), (F.col("more") > 0).alias("moved")), "replies")
-        if moved.where("moved").isEmpty():
-            return levels
-        if 2 ** (len(levels) - 1) > count:
-            return [*levels, moved.where("not moved")]
-        levels.append(moved.drop("moved"))
+    way = ends.select("branch", "rank", F.col("branch").alias("row"), F.col("steps").alias("place"), (F.col("steps") + 1).alias("length"))
+    parts = way.limit(0)
+    for i, level in reversed(list(enumerate(levels))):
+        half = 2**i
+        parts = parts.union(way.where((F.col("length") > half) & (F.col("length") <= 2 * half)))
+        lower = F.struct("row", "place", F.least("length", F.lit(half)).alias("length"))
+        upper = F.struct(F.col("up").alias("row"), (F.col("place") - half).alias("place"), (F.col("length") - half).alias("length"))
+        parts = (parts.join(level.where(F.col("steps") == half).select("row", "up"), "row", "left")
+                 .select("branch", "rank", F.explode(F.when(F.col("length") > half, F.array(lower, upper)).otherwise(F.array(lower))).alias("part"))
+                 .select("branch", "rank", "part.*"))
+    return parts.union(way.where("length = 1")).select("branch", "rank", "row", "place")
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -94,17 +114,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     linked = store(kept.select("row", "conv_id", "message_id", "parent_id", "score")
                    .join(parents, F.col("conv_id").eqNullSafe(F.col("its_conv")) & (F.col("parent_id") == F.col("its_id")), "left")
                    .select("row", "conv_id", "message_id", "score", "up"), "linked")
-    levels = _ancestors(linked)
-    roots = linked.select(F.col("row").alias("up"), F.col("score").alias("first"))
-    ends = (levels[-1].join(linked.select("row", "conv_id", "message_id"), "row")
-            .join(linked.select(F.col("up").alias("row")).where("row is not null").distinct(), "row", "left_anti").join(roots, "up"))
+    levels, ways = _ancestors(linked.where("up is not null").select("row", "up", "score"))
+    roots = linked.where("up is null").select("row", F.col("row").alias("up"), F.lit(0).alias("steps"), F.lit(0.0).alias("score"))
+    ends = (ways.unionByName(roots).join(linked.select(F.col("up").alias("row")).where("row is not null").distinct(), "row", "left_anti")
+            .join(linked.select("row", "conv_id", "message_id"), "row").join(linked.select(F.col("row").alias("up"), F.col("score").alias("first")), "up"))
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc((F.col("score") + F.col("first")) / (F.col("steps") + 1)), "message_id"))
     chosen = store(ends.withColumn("rank", rank).where(F.col("rank") <= branches).select(F.col("row").alias("branch"), "rank", "steps"), "branches")
-    path = chosen.select("branch", "rank", F.col("branch").alias("row"), F.col("steps").alias("place"))
-    for i, level in enumerate(levels):
-        jumps = level.where(F.col("steps") == 2**i).select("row", "up")
-        both = F.array(F.struct("row", "place"), F.struct(F.col("up").alias("row"), (F.col("place") - 2**i).alias("place")))
-        path = path.join(jumps, "row", "left").select("branch", "rank", F.explode(both).alias("at")).select("branch", "rank", "at.*").where("row is not null")
+    path = _on_the_way(chosen, levels)
     return path.join(kept, "row").select("branch", "rank", "place", "conv_id", "message_id", "role", "text")
 
 

@@ -2,9 +2,7 @@
 
 Everything here is invented for the tests: two feeders with a daily and
 weekly pattern, a weather effect and noise, from August 2019 to mid January
-2020, so the fixed train / dev / validation split has rows in each part. A
-third feeder is like the first with five times the load, and starts after the
-training part.
+2020. A third feeder is like the first with five times the load, and starts in December.
 """
 
 from __future__ import annotations

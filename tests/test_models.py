@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from tests.synthetic import END, NEWCOMER, write_export
 from wattcast.config import BoostSettings
-from wattcast.models.boosting import read_text, write_text
-from wattcast.models.per_series import forecast_per_series, holt_winters_fit, sarima_fit, seasonal_naive_path
+from wattcast.models.boosting import fit_boosted, read_text, score, write_text
+from wattcast.models.design import LABEL
+from wattcast.models.per_series import forecast_per_series, holt_winters_fit, sarima_fit
 from wattcast.models.store import ModelStore, input_fingerprint
 from wattcast.operators import series
-from wattcast.plans import model_jobs
+from wattcast.operators.schedule import write_schedules
+from wattcast.plans import backtest_jobs, model_jobs
 from wattcast.plans.feature_jobs import Inputs
 
 # Small boosting settings: enough rounds to learn the made-up pattern, few enough for a test.
-FAST = BoostSettings(max_rounds=30, learning_rate=0.3, max_depth=4, min_rows_per_leaf=50, patience=5)
+FAST = BoostSettings(max_rounds=40, learning_rate=0.2, max_depth=5, min_rows_per_leaf=50, patience=5)
 # Fewer rounds still, where only the shape of the output is checked.
 TINY = BoostSettings(max_rounds=4, learning_rate=0.5, max_depth=3, min_rows_per_leaf=50, patience=2)
 
@@ -48,8 +50,8 @@ def _with_naive(df, naive):
 
 def test_ridge_matches_closed_form(spark, export):
     d = model_jobs.Design(spark, export)
-    train = d.rows.filter("split = 'train'").select("label", *d.features).toPandas()
-    val = d.validation().select("series_id", "ts", *d.features).toPandas()
+    train = d.filled.filter("split = 'train'").select("label", *d.features).toPandas()
+    val = d.filled.filter("split = 'validation'").select("series_id", "ts", *d.features).toPandas()
     x = train[d.features].to_numpy(float)
     mean, std = x.mean(axis=0), x.std(axis=0)
     keep = std > 0
@@ -71,7 +73,7 @@ def test_boosted_mean_beats_seasonal_naive(spark, export, naive):
     assert 1 - ((y - f) ** 2).mean() / y.var() > 0
 
 
-def test_tree_models_forecast_a_large_feeder_without_training_rows(spark, export, naive):
+def test_tree_models_forecast_a_large_feeder_with_a_short_history(spark, export, naive):
     out = _with_naive(model_jobs.boosted_mean_forecast(spark, export, settings=FAST), naive)
     own = out[out["series_id"] == NEWCOMER]
     assert len(own) > 0
@@ -159,9 +161,9 @@ def test_model_comparison_scores_every_model_and_pads_short_forecasts(spark, exp
     assert {"naive", "ridge", "random_forest", "boosted_mse", "boosted_q667", "boosted_q75", "boosted_hybrid",
             "holt_winters", "sarima"} == set(out["model"])
     val = out[out["window"] == "validation"].set_index(["series_id", "model"])
-    # Validation runs 15 days (1,440 slots); the per-series fits forecast 1,344 steps and are padded.
+    # The per-series fits forecast 1,344 slots and are padded after them.
     for sid in (101, 202):
-        assert val.loc[(sid, "holt_winters"), "n_padded"] == 96
+        assert val.loc[(sid, "holt_winters"), "n_padded"] == val.loc[(sid, "holt_winters"), "n_rows"] - 1344
         assert val.loc[(sid, "ridge"), "n_padded"] == 0
     head = out[out["window"] == "first_14_days"]
     assert (head["n_rows"] <= 1344).all() and (head["n_padded"] == 0).all()
@@ -214,25 +216,129 @@ def test_holt_winters_one_step_errors_are_unbiased():
     assert np.abs(fit["forecast"][:96] - (500 + 120 * np.sin(2 * np.pi * (t[-1] + 1 + np.arange(96)) / 96))).mean() < 40
 
 
+def test_sarima_says_when_the_naive_forecast_was_cheaper():
+    rng = np.random.default_rng(4)
+    # Load that a daily season cannot explain: each weekday has a pattern of its own.
+    week = rng.uniform(100, 900, 672)
+    with pytest.raises(ValueError, match="naive"):
+        sarima_fit(np.tile(week, 5)[-2880:] + rng.normal(0, 1, 2880), 96, 96)
+
+
 def test_sarima_first_day_no_worse_than_twice_naive():
     rng = np.random.default_rng(2)
     t = np.arange(96 * 31 + 96)
     y = 400 + 80 * np.sin(2 * np.pi * t / 96) + np.cumsum(rng.normal(0, 2, len(t))) + rng.normal(0, 10, len(t))
     hist, fut = y[:-96], y[-96:]
     fit = sarima_fit(hist[-2880:], 96, 96)
-    naive = seasonal_naive_path(hist, 96, 672)
+    naive = hist[-672:-576]
     assert _flat(fut, fit["forecast"]) <= 2 * _flat(fut, naive)
 
 
-def test_per_series_fit_falls_back_on_short_history(spark, export):
+def test_per_series_fits_start_at_each_series_own_cut(spark, export):
     clean = Inputs(spark, export).clean
-    # A made-up extra series with a single day of history before the cut and one slot after it.
-    stamps = pd.date_range("2019-12-31", periods=96, freq="15min").to_pydatetime()
-    rows = [(999, ts, 100.0 + i) for i, ts in enumerate(stamps)] + [(999, dt.datetime(2020, 1, 1, 0, 15), 100.0)]
-    short = spark.createDataFrame(rows, "series_id bigint, ts timestamp_ntz, load_kw double")
-    out = forecast_per_series(clean.unionByName(short), "holt_winters", 8640, dt.datetime(2020, 1, 1), 1344,
-                              clip=True).toPandas()
-    status = out.groupby("series_id")["status"].first()
-    assert status[999] == "fallback" and status[101] == "fit" and status[202] == "fit"
-    assert out.loc[out["series_id"] == 999, "aic"].isna().all()
-    assert (out["forecast_kw"] >= 0).all()
+    # A made-up series with a day of history before its cut, a gap around it, and a load a week earlier for one slot only.
+    stamps = [dt.datetime(2019, 12, 25, 0, 15), *pd.date_range("2019-12-31", periods=90, freq="15min").to_pydatetime(),
+              dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1, 0, 15), dt.datetime(2020, 1, 15)]
+    short = spark.createDataFrame([(999, ts, 100.0 + i) for i, ts in enumerate(stamps)], "series_id bigint, ts timestamp_ntz, load_kw double")
+    cuts = spark.createDataFrame([(999, dt.datetime(2020, 1, 1)), (101, dt.datetime(2019, 12, 20, 6))], "series_id bigint, cut timestamp_ntz")
+    short = short.where("ts = timestamp_ntz'2019-12-25 00:15:00' or ts >= timestamp_ntz'2019-12-31 00:00:00'")
+    out = forecast_per_series(clean.unionByName(short), "holt_winters", 96, cuts, 1344, clip=True).toPandas()
+    own = out[out["series_id"] == 999].sort_values("ts")
+    assert (own["status"] == "fallback").all() and own["aic"].isna().all()
+    assert own["ts"].tolist() == [pd.Timestamp("2020-01-01"), pd.Timestamp("2020-01-01 00:15")]
+    assert np.isnan(own["forecast_kw"].iloc[0]) and own["forecast_kw"].iloc[1] == 100.0
+    full = forecast_per_series(clean, "holt_winters", 8640, cuts, 1344, clip=True).toPandas()
+    assert (full["status"] == "fit").all() and set(full["series_id"]) == {101} and len(full) == 1344
+    assert full["ts"].min() == pd.Timestamp("2019-12-20 06:00")
+
+
+def test_split_takes_shares_of_each_series_own_rows(spark):
+    rng = np.random.default_rng(5)
+    stamps = {sid: sorted(rng.choice(20_000, n, replace=False).tolist()) for sid, n in ((1, 672), (2, 673), (3, 675), (4, 700), (5, 1500), (6, 4321))}
+    at = lambda slot: dt.datetime(2019, 1, 1) + dt.timedelta(minutes=15 * slot)
+    clean = spark.createDataFrame([(sid, at(slot), 1.0) for sid, slots in stamps.items() for slot in slots], "series_id bigint, ts timestamp_ntz, load_kw double")
+    rows = series.tag_row_split(series.history_features(clean), series.row_split_bounds(clean)).collect()
+    found = {(r.series_id, r.ts): (r.split, r.ts < r.bias_end if r.bias_end else True, bool(r.holdout_start) and r.ts >= r.holdout_start) for r in rows}
+    expected = {}
+    for sid, slots in stamps.items():
+        own = slots[672:]
+        n, later = len(own), [i for i in range(1, len(own) + 1) if 30 * i > 13 * len(own)]
+        for i, slot in enumerate(own, 1):
+            split = "train" if 3 * i <= n else "dev" if 30 * i <= 13 * n else "validation"
+            j, v = i - n + len(later), len(later)
+            expected[sid, at(slot)] = (split, 8 * j <= v, 4 * j > 3 * v)
+    assert found == expected
+
+
+def test_scoring_in_one_pass_equals_a_walk_down_every_tree(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 3))
+    rows = [(*map(float, r), float(r[0] * 2 + abs(r[1]) + rng.normal(0, 0.1)), "dev" if i % 5 == 0 else "train") for i, r in enumerate(x)]
+    rows += [(None, 1.0, 0.5, 1.0, "train"), (0.1, None, None, 1.0, "train")]
+    table = spark.createDataFrame(rows, f"a double, b double, c double, {LABEL} double, split string")
+    mean, median = fit_boosted(table, ["a", "b", "c"], [None, 0.5], BoostSettings(max_rounds=15, learning_rate=0.3, max_depth=3, min_rows_per_leaf=20))
+    assert mean.dev_losses[-1] < 0.2 * mean.dev_losses[0] and median.dev_losses[-1] < 0.5 * median.dev_losses[0]
+
+    def walk(model, row):
+        total = model.init
+        for tree in model.trees:
+            node = 0
+            while node < len(tree.feature):
+                value, edges = row[tree.feature[node]], model.edges[tree.feature[node]]
+                place = len(edges) if value is None else int((edges < value).sum())
+                node = 2 * node + (2 if place > tree.cut[node] else 1)
+            total += model.rate * tree.value[node - len(tree.feature)]
+        return total
+
+    for r in score(table, {"mean": mean, "median": median}, ["a", "b", "c"]).collect():
+        assert (r["mean"], r["median"]) == pytest.approx((walk(mean, r[:3]), walk(median, r[:3])))
+
+
+def _with_loads(source: str, target: str, start: dt.datetime, factor: float) -> str:
+    """A copy of an export with the loads from `start` on multiplied."""
+    shutil.copytree(source, target)
+    path = os.path.join(target, "load_readings.parquet")
+    table = pq.read_table(path)
+    stamps = pd.to_datetime(table["stamp"].to_pandas(), format="%d%b%Y:%H:%M:%S")
+    loads = table["load_kw"].to_numpy() * np.where(stamps >= start, factor, 1.0)
+    pq.write_table(table.set_column(table.schema.get_field_index("load_kw"), "load_kw", pa.array(loads)), path)
+    return target
+
+
+def test_holdout_loads_change_no_model_and_no_bias(spark, export, tmp_path):
+    out = backtest_jobs.holdout_strategy_backtest(spark, export, str(tmp_path / "a"), settings=FAST).toPandas()
+    start = out["ts"].min()
+    other = _with_loads(export, str(tmp_path / "changed"), out.groupby("series_id")["ts"].min().max(), 3.0)
+    again = backtest_jobs.holdout_strategy_backtest(spark, other, str(tmp_path / "b"), settings=FAST).toPandas()
+    both = out.merge(again, on=["series_id", "ts"], suffixes=("", "_b"))
+    assert len(both) == len(out) == len(again) and (both["bias"] == both["bias_b"]).all()
+    # Forecasts use loads two days old at the earliest.
+    early = both[both["ts"] < start + pd.Timedelta(days=2)]
+    assert len(early) > 0 and np.allclose(early["mse_raw"], early["mse_raw_b"]) and np.allclose(early["p90"], early["p90_b"])
+    for name in ("strategy_forecasts", "strategy_scorecard"):
+        assert spark.read.option("header", True).csv(str(tmp_path / "a" / name)).count() > 0
+    known = out.dropna(subset=["naive"])
+    weight = np.where(known["is_peak_hour"] == 1, 6, 4)
+    cost = lambda f: (weight * np.maximum(known["load_kw"] - f, 0) + 2 * np.maximum(f - known["load_kw"], 0)).sum()
+    assert cost(known["hybrid_corr"]) < cost(known["naive"])
+    peak = out["is_peak_hour"] == 1
+    assert (out.loc[~peak, "hybrid_raw"] == out.loc[~peak, "q667_raw"]).all()
+
+
+def test_a_quarter_does_not_reach_its_own_model(spark, export, tmp_path):
+    out = backtest_jobs.quarterly_retrain_backtest(spark, export, settings=TINY).toPandas()
+    assert sorted({str(q) for q in out["quarter_start"]}) == ["2019-10-01", "2020-01-01"]
+    first = out[out["quarter_start"].astype(str) == "2019-10-01"]
+    assert len(first) and (first["forecast_kw"] == first["static_kw"]).all()
+    other = _with_loads(export, str(tmp_path / "changed"), dt.datetime(2020, 1, 1), 2.0)
+    again = backtest_jobs.quarterly_retrain_backtest(spark, other, settings=TINY).toPandas()
+    both = out.merge(again, on=["series_id", "ts"], suffixes=("", "_b"))
+    early = both[both["ts"] < pd.Timestamp("2020-01-03")]
+    assert len(both) == len(out) and np.allclose(early["forecast_kw"], early["forecast_kw_b"])
+
+
+def test_schedule_files_are_named_for_series_and_dates(spark, tmp_path):
+    rows = [(7, "2020-01-02", 1, 2.5), (7, "2020-01-01", 96, 1.5), (8, "2020-01-01", 1, 3.5)]
+    write_schedules(spark.createDataFrame(rows, "series_id long, Date string, SlotNo int, Forecast_kW double"), str(tmp_path / "out"))
+    assert sorted(os.listdir(tmp_path / "out")) == ["7_2020-01-01_to_2020-01-02.csv", "8_2020-01-01_to_2020-01-01.csv"]
+    assert (tmp_path / "out" / "7_2020-01-01_to_2020-01-02.csv").read_text().splitlines()[1:] == ["7,2020-01-01,96,1.5", "7,2020-01-02,1,2.5"]

@@ -7,7 +7,7 @@ cadence step (15 minutes by default); energy in a slot is kW x slot hours.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # English month abbreviations, in calendar order, used to parse stamps.
 MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN",
@@ -126,6 +126,6 @@ class BoostSettings:
     max_depth: int = 7
     min_rows_per_leaf: int = 50
     patience: int = 50
-    seed: int = 42
-    max_bins: int = 32
-    extra: dict = field(default_factory=dict)
+    # The share of the stopping loss that must go within `patience` rounds for training to go on.
+    least_gain: float = 0.001
+    max_bins: int = 64

@@ -68,6 +68,28 @@ def scorecard(paired: DataFrame, keys, spec: SeriesSpec = DEFAULT_SPEC) -> DataF
     return paired.groupBy(*keys).agg(*score_columns(spec))
 
 
+def zone_slots(clean_rows: DataFrame, forecasts: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Load and forecast summed per (zone_code, model, ts) over the same series, with the penalty of its pairs one by one.
+
+    zone_kw is the load of all the zone's series in that slot, with or without a forecast.
+    """
+    k, t, v = spec.key, spec.time, spec.value
+    y, f = F.col(v), F.col("forecast_kw")
+    paired = forecasts.select(k, "model", t, "forecast_kw").join(clean_rows.select(k, t, v, "zone_code"), [k, t])
+    summed = paired.groupBy("zone_code", "model", t).agg(F.count("*").alias("n_series"), F.sum(y).alias("y"), F.sum(f).alias("f"),
+                                                         F.sum(flat_penalty(y, f, spec)).alias("series_penalty"))
+    zones = clean_rows.groupBy("zone_code", t).agg(F.sum(v).alias("zone_kw"))
+    return summed.join(zones.withColumnsRenamed({"zone_code": "_zone", t: "_ts"}), F.col("zone_code").eqNullSafe(F.col("_zone")) & (F.col(t) == F.col("_ts"))).drop("_zone", "_ts")
+
+
+def zone_scorecard(slots: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Score `zone_slots`: errors of a zone's series cancel before they are priced."""
+    card = slots.withColumn("is_peak_hour", is_peak_hour(F.col(spec.time), spec)).groupBy("zone_code", "model").agg(
+        *score_columns(spec), F.sum("series_penalty").alias("series_penalty"), safe_ratio(F.sum("y"), F.sum("zone_kw")).alias("covered_share"))
+    return card.select("zone_code", "model", F.col("n_rows").alias("n_slots"), "total_penalty", "peak_penalty", "offpeak_penalty",
+                       "series_penalty", "bias_pct", "rmse", "covered_share")
+
+
 def tou_penalty(paired: DataFrame, tariffs: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Penalty of each (series, model) under every tariff, split by band.
 

@@ -116,6 +116,50 @@ def assert_splits_disjoint(audit: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) ->
         raise ValueError(f"overlapping splits in series {[r[0] for r in bad]}")
 
 
+def stale_series(clean: DataFrame, meters: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Series whose clean readings end before they should: at the end of the export, or when they go out of service.
+
+    The export ends one slot after the latest clean reading of any series. A meter that never reported
+    is listed too, with nulls, unless it enters service only then. gap_slots counts the missing slots.
+    """
+    k, t, v = spec.key, spec.time, spec.value
+    last = clean.groupBy(k).agg(F.max(t).alias("last_ts"), F.max_by(v, t).alias("last_load_kw"))
+    end = clean.agg((F.max(t) + slot_interval(1, spec)).alias("export_end")).where("export_end is not null")
+    service = meters.groupBy(k).agg(*(F.max(name).cast("timestamp_ntz").alias(name) for name in ("in_service", "out_of_service")))
+    # The table of the end has one row.
+    rows = last.join(service, k, "full_outer").join(F.broadcast(end), F.lit(True)).withColumn("expected_until", F.least("out_of_service", "export_end"))
+    silent = F.col("last_ts").isNull() & (F.col("in_service").isNull() | (F.col("in_service") < F.col("expected_until")))
+    ended = F.col("last_ts") + slot_interval(1, spec) < F.col("expected_until")
+    gap = slot_number(F.col("expected_until"), spec) - slot_number(F.col("last_ts"), spec) - 1
+    return rows.where(F.coalesce(ended, silent)).select(k, "last_ts", "last_load_kw", "expected_until", gap.alias("gap_slots"))
+
+
+def row_split_bounds(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Where the parts of each series begin when they are shares of its own rows, so that any series can train a model.
+
+    Only rows after the warm-up of the longest lag count. The first third is for training,
+    the next tenth for stopping (dev), the rest for validation. The first eighth of the
+    validation rows is the bias window, their last quarter the hold-out. A part's stamp is that of its first row, or of the first row after it if it
+    has none. Series without such rows are left out. Columns: series_id, dev_start, validation_start, bias_end, holdout_start.
+    """
+    k, t = spec.key, spec.time
+    warmup = max(spec.lags)
+    row = F.row_number().over(by_series(spec)) - warmup
+    rows = (clean.select(k, t).withColumn("i", row.cast("long")).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(k)) - warmup)
+            .where("i > 0").withColumn("before", F.floor(13 * F.col("n") / 30)))
+    later = F.expr("i - before"), F.expr("n - before")
+    starts = {"dev_start": 3 * F.col("i") > F.col("n"), "validation_start": 30 * F.col("i") > 13 * F.col("n"),
+              "bias_end": 8 * later[0] > later[1], "holdout_start": 4 * later[0] > 3 * later[1]}
+    return rows.groupBy(k).agg(*(F.min(F.when(begun, F.col(t))).alias(name) for name, begun in starts.items()))
+
+
+def tag_row_split(rows: DataFrame, bounds: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """`rows` with the split of their series' `row_split_bounds`; the label is not stored, as new readings move it."""
+    t = F.col(spec.time)
+    split = F.when(t < F.col("dev_start"), "train").when(t < F.col("validation_start"), "dev").otherwise("validation")
+    return rows.join(bounds, spec.key).withColumn("split", split)
+
+
 def row_lags(df: DataFrame, lags=None, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """lag_n = value n rows earlier in ts order (rows, not time)."""
     w = by_series(spec)

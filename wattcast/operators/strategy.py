@@ -7,13 +7,16 @@ a single aggregate of the long forecast table keyed by (series_id, ts).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattcast.config import DEFAULT_SPEC, FALLBACK_FACTORS, Q60_SCALE, STRATEGIES, SeriesSpec
 from wattcast.functions.money import over_kwh, under_kwh
 from wattcast.functions.time import is_peak_hour, slot_of_day
 from wattcast.operators.profiles import safe_ratio
+from wattcast.operators.series import slot_number
 
 PEAK_TAU = 0.75
 BASE_TAU = 0.667
@@ -85,6 +88,33 @@ def interval_coverage(rows: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataF
         F.count_if(y < F.col("p10")).alias("n_below"), F.count_if(y > F.col("p90")).alias("n_above"))
 
 
+def recalibrated_bands(rows: DataFrame, quantile: float = 0.8, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """`band_rows` with the band widened by what load lately missed it by.
+
+    The widening is the quantile of the misses (negative inside the band) of the series' slots
+    between two and nine days earlier, by time, and never negative. Series are cut into spans of
+    eight weeks that also hold the nine days before them, so a task sees a bounded number of rows.
+    """
+    k, t, v = spec.key, spec.time, spec.value
+    span, shift, width = 56 * spec.slots_per_day, spec.horizon_slots, spec.rolling_width
+    y = F.col(v)
+    numbered = rows.select(k, t, v, "p10", "p90", F.greatest(F.col("p10") - y, y - F.col("p90")).alias("miss"), slot_number(F.col(t), spec).alias("slot_no"))
+    own, later = F.floor(F.col("slot_no") / span), F.floor((F.col("slot_no") + shift + width - 1) / span)
+    spans = numbered.withColumn("span", F.explode(F.sequence(own, later))).withColumn("is_own", F.col("span") == own)
+
+    def widen(group: pd.DataFrame) -> pd.DataFrame:
+        misses = pd.Series(group["miss"].to_numpy(), index=group["slot_no"].to_numpy())
+        grid = misses.reindex(range(int(misses.index.min()), int(misses.index.max()) + 1))
+        recent = grid.rolling(width, min_periods=1).quantile(quantile).shift(shift)
+        found = group[group["is_own"]]
+        return found[[k, t, v, "p10", "p90"]].assign(widen_kw=recent.reindex(found["slot_no"]).fillna(0.0).clip(lower=0.0).to_numpy())
+
+    schema = T.StructType([*(numbered.schema[name] for name in (k, t, v, "p10", "p90")), T.StructField("widen_kw", T.DoubleType())])
+    wide = spans.groupBy(k, "span").applyInPandas(widen, schema).withColumns({"p10_adj": F.col("p10") - F.col("widen_kw"), "p90_adj": F.col("p90") + F.col("widen_kw")})
+    return wide.select(k, t, v, "widen_kw", "p10_adj", "p90_adj", y.between(F.col("p10"), F.col("p90")).alias("was_inside"),
+                       y.between(F.col("p10_adj"), F.col("p90_adj")).alias("is_inside"))
+
+
 def band_exceedances(rows: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     y = F.col(spec.value)
     side = F.when(y < F.col("p10"), F.lit("below")).when(y > F.col("p90"), F.lit("above"))

@@ -2,7 +2,7 @@
 
 One global model per method is fitted over the rows of every series: ridge,
 random forest, and boosted trees for the mean and for quantiles. Rows come
-from the stored feature table, labelled train / dev / validation by time.
+from the stored feature table, labelled train / dev / validation by shares of each series' own rows.
 Fitting runs on the train split, stopping on dev, and forecasts cover the
 validation period. Every fitted model goes to a model store under a key made
 from its settings, feature list and a fingerprint of its training rows, so
@@ -21,20 +21,20 @@ from __future__ import annotations
 import json
 import operator
 import os
-from functools import reduce
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import asdict
+from functools import reduce
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattcast.config import DEFAULT_SPEC, MODEL_TAUS, WEATHER_MEASURES, BoostSettings, SeriesSpec
-from wattcast.functions.time import ntz
 from wattcast.models import design
-from wattcast.models.boosting import BoostedModel, fit_boosted, read_text, write_text
-from wattcast.models.design import LABEL, LEVEL, VECTOR, NoTrainingRows
+from wattcast.models.boosting import BoostedModel, fit_boosted, read_text, score, write_text
+from wattcast.models.design import LABEL, LEVEL, NoTrainingRows
 from wattcast.models.linear import fit_ridge, ridge_from_json, ridge_to_json
 from wattcast.models.per_series import forecast_per_series
 from wattcast.models.store import ModelStore, input_fingerprint, settings_key
@@ -43,7 +43,7 @@ from wattcast.operators import scoring, series, strategy
 from wattcast.operators.schedule import future_features, schedule_format, write_schedules
 from wattcast.plans.feature_jobs import Inputs, feature_table
 from wattcast.plans.ingest import run_folder
-from wattcast.session import scratch_dir
+from wattcast.session import scratch_dir, store
 from wattcast.sources.tables import Tables
 
 # Spark setting naming a shared folder for stored models; a per-session folder
@@ -58,11 +58,13 @@ FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 15, "minInstancesPerNode": 50, "
                    "bootstrap": True, "seed": 42, "subsamplingRate": 1.0, "maxBins": 32}
 
 # Rows are drawn for each tree by partition, so the fitted forest depends on how they are
-# dealt out: by series and time into this many partitions, on any input and cluster.
-FOREST_PARTITIONS = 64
+# dealt out: by series and time, so many to a partition, on any cluster.
+FOREST_PARTITION_ROWS = 10_000
+VECTOR = "features"
 
+SCHEDULE_MODELS = ("q667", "q75", "p10", "p90")
 # A schedule covers two days from models relative to each series' level, so a few quick rounds suffice.
-SCHEDULE_SETTINGS = BoostSettings(max_rounds=16, learning_rate=0.3, max_depth=5, patience=4)
+SCHEDULE_SETTINGS = BoostSettings(max_rounds=60, learning_rate=0.2, max_depth=6, patience=10)
 
 RIDGE_ALPHA = 1.0
 
@@ -119,58 +121,63 @@ def quantile_name(tau: float) -> str:
     return f"p{round(tau * 100):02d}" if abs(tau * 100 - round(tau * 100)) < 1e-9 else f"q{round(tau * 1000)}"
 
 
-_FEATURE_TABLES: dict[tuple, str] = {}
+_STORED: dict[tuple, str] = {}
 
 
-def stored_feature_table(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """The feature table of `root`, stored and reused by later model jobs until an input file changes."""
+def _stored(spark: SparkSession, root: str, spec: SeriesSpec, name: str, build: Callable[[str], None]) -> DataFrame:
+    """A table derived from `root`, stored and reused by later model jobs until an input file changes."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.parquet").load(root)
     state = input_fingerprint(files, ["path", "length", "modificationTime"])
-    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root, spec, state)
-    path = _FEATURE_TABLES.get(key)
-    if path is None:
-        path = run_folder(spark, "features")
-        feature_table(spark, root, out_dir=path, spec=spec)
-        _FEATURE_TABLES[key] = path
-    return spark.read.parquet(path).select(spec.key, spec.time, spec.value, *feature_ops.FEATURES)
+    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root, spec, state, name)
+    if key not in _STORED:
+        path = run_folder(spark, name)
+        build(path)
+        _STORED[key] = path
+    return spark.read.parquet(_STORED[key])
+
+
+def stored_feature_table(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    table = _stored(spark, root, spec, "features", lambda path: feature_table(spark, root, out_dir=path, spec=spec))
+    return table.select(spec.key, spec.time, spec.value, *feature_ops.FEATURES)
+
+
+def stored_clean(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    return _stored(spark, root, spec, "clean", lambda path: Inputs(spark, root, spec).clean.write.parquet(path))
+
+
+def stored_bounds(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Where the train, dev, validation and hold-out rows of each series begin."""
+    return _stored(spark, root, spec, "bounds", lambda path: series.row_split_bounds(stored_clean(spark, root, spec), spec).write.parquet(path))
 
 
 class Design:
-    """The assembled model rows of one export folder and the keys of models fitted on them.
+    """The model rows of one export folder and the keys of models fitted on them.
 
-    `split_by` chooses the labelling: 'calendar' uses the fixed train / dev /
-    validation dates; 'recent' keeps each series' last `stop_days` days of
-    history for early stopping and fits on everything before. With `relative`,
+    `split_by` chooses the labelling: 'rows' takes fixed shares of each series' own rows for
+    train, dev and validation; 'recent' keeps each series' last `stop_days` days of
+    history for early stopping and fits on everything before; with 'given' the table has a column `split`. With `relative`,
     label and load history are divided by each series' recent level; forecasts
     are then multiplied by LEVEL.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC, split_by: str = "calendar",
-                 stop_days: int = 14, relative: bool = False):
+    def __init__(self, spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC, split_by: str = "rows",
+                 stop_days: int = 14, relative: bool = False, table: DataFrame | None = None):
         self.spark, self.root, self.spec = spark, root, spec
-        table = stored_feature_table(spark, root, spec)
-        if relative:
-            table = design.relative_to_level(table, spec)
-        self.table = table
+        table = stored_feature_table(spark, root, spec) if table is None else table
         self.features = design.present_features(table)
         k, t = spec.key, spec.time
-        if split_by == "calendar":
-            fill = design.train_means(table, self.features, spec)
-            rows = design.assemble(table, self.features, fill, spec)
-        else:
-            fill = self._means(table)
+        if split_by == "rows":
+            table = series.tag_row_split(table, stored_bounds(spark, root, spec), spec)
+        elif split_by == "recent":
             last = F.max(t).over(Window.partitionBy(k))
-            rows = design.assemble(table, self.features, fill, spec).withColumn(
-                "split", F.when(F.col(t) > last - F.expr(f"INTERVAL {int(stop_days)} DAYS"), F.lit("dev"))
-                .otherwise(F.lit("train")))
-        self.fill = fill
-        self.rows = rows.select(k, t, spec.value, LABEL, LEVEL, "split", VECTOR, *self.features)
+            table = table.withColumn("split", F.when(F.col(t) > last - F.expr(f"INTERVAL {int(stop_days)} DAYS"), "dev").otherwise("train"))
+        self.rows = design.with_label(design.relative_to_level(table, spec) if relative else table, spec)
         self.split_by = split_by
         self._fingerprint = None
 
-    def _means(self, rows: DataFrame) -> dict[str, float]:
-        row = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in self.features]).collect()[0]
-        return {c: (row[c] if row[c] is not None else 0.0) for c in self.features}
+    @property
+    def filled(self) -> DataFrame:
+        return design.filled(self.rows, self.features)
 
     @property
     def fingerprint(self) -> str:
@@ -185,6 +192,11 @@ class Design:
     def validation(self) -> DataFrame:
         return self.rows.filter(F.col("split") == "validation")
 
+    def forecasts(self, rows: DataFrame, models: dict[str, BoostedModel], keep: list[str]) -> DataFrame:
+        """The columns `keep` and the forecast load of each model, all scored in one pass."""
+        scored = score(rows, models, [*keep, LEVEL])
+        return scored.select(*keep, *((F.col(name) * F.col(LEVEL)).alias(name) for name in models))
+
 
 # ---------------------------------------------------------------------------
 # Fitting through the store
@@ -196,68 +208,43 @@ def boosted_entry(d: Design, tau: float | None, settings: BoostSettings, prefix:
     return f"{d.split_by}-{name}", d.key(name, {"tau": tau, **asdict(settings)})
 
 
-def stored_boosted(d: Design, store: ModelStore, tau: float | None, settings: BoostSettings = BoostSettings(),
-                   prefix: str = "boosted") -> BoostedModel:
-    name, key = boosted_entry(d, tau, settings, prefix)
-    conf = {"tau": tau, **asdict(settings)}
-    model, _ = store.get_or_fit(
-        name, key,
-        fit=lambda: fit_boosted(d.rows, d.features, tau, settings),
-        save=lambda m, path: m.save(path, {"name": name, "settings": conf}),
-        load=BoostedModel.load)
-    return model
-
-
-def stored_boosted_many(d: Design, store: ModelStore, taus, settings: BoostSettings = BoostSettings(),
-                        prefix: str = "boosted") -> dict:
-    """Several boosted models at once, {tau: model}, fitted concurrently.
-
-    Each boosting round is a handful of small Spark jobs that leave most cores
-    idle, so independent models are fitted from separate driver threads and
-    their jobs share the cluster. A model that cannot be fitted maps to its
-    NoTrainingRows error.
-    """
-    taus = list(taus)
-
-    def one(tau):
-        try:
-            return stored_boosted(d, store, tau, settings, prefix)
-        except NoTrainingRows as exc:
-            return exc
+def stored_boosted(d: Design, models: ModelStore, taus, settings: BoostSettings = BoostSettings(), prefix: str = "boosted",
+                   meta: dict | None = None) -> dict[float | None, BoostedModel]:
+    """{tau: model}, where None stands for the mean. Those not yet stored are fitted together."""
+    entries = {tau: boosted_entry(d, tau, settings, prefix) for tau in taus}
+    missing = [tau for tau, entry in entries.items() if not models.holds(*entry)]
+    fitted = dict(zip(missing, fit_boosted(d.rows, d.features, missing, settings), strict=True)) if missing else {}
+    return {tau: models.get_or_fit(name, key, fit=lambda tau=tau: fitted[tau],
+                                   save=lambda m, path, name=name: m.save(path, {"name": name, "settings": asdict(settings), **(meta or {})}),
+                                   load=BoostedModel.load)[0] for tau, (name, key) in entries.items()}
 
-    with ThreadPoolExecutor(max_workers=max(1, len(taus))) as pool:
-        return dict(zip(taus, pool.map(one, taus)))
 
-
-def _fitted(models: dict) -> dict:
-    """The models of `stored_boosted_many`, raising if any could not be fitted."""
-    for value in models.values():
-        if isinstance(value, NoTrainingRows):
-            raise value
-    return models
-
-
-def stored_ridge(d: Design, store: ModelStore, alpha: float = RIDGE_ALPHA):
-    model, _ = store.get_or_fit(
+def stored_ridge(d: Design, models: ModelStore, alpha: float = RIDGE_ALPHA):
+    model, _ = models.get_or_fit(
         f"{d.split_by}-ridge", d.key("ridge", {"alpha": alpha}),
-        fit=lambda: fit_ridge(d.rows, d.features, alpha),
+        fit=lambda: fit_ridge(d.filled, d.features, alpha),
         save=lambda m, path: write_text(path, "ridge.json", ridge_to_json(m)),
         load=lambda path: ridge_from_json(read_text(path, "ridge.json")))
     return model
 
 
-def stored_forest(d: Design, store: ModelStore, settings: dict = FOREST_SETTINGS) -> RandomForestRegressionModel:
+def vectors(d: Design) -> DataFrame:
+    return VectorAssembler(inputCols=d.features, outputCol=VECTOR).transform(d.filled)
+
+
+def stored_forest(d: Design, models: ModelStore, settings: dict = FOREST_SETTINGS) -> RandomForestRegressionModel:
     def fit():
-        train = d.rows.filter(F.col("split") == "train")
-        if train.limit(1).count() == 0:
+        train = vectors(d).filter(F.col("split") == "train")
+        count = train.count()
+        if not count:
             raise NoTrainingRows("no rows in the fitting split")
         order = [d.spec.key, d.spec.time]
-        train = train.repartition(FOREST_PARTITIONS, *order).sortWithinPartitions(*order)
+        train = train.repartition(-(-count // FOREST_PARTITION_ROWS), *order).sortWithinPartitions(*order)
         learner = RandomForestRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol="_rf",
                                         cacheNodeIds=True, maxMemoryInMB=1024, **settings)
         return learner.fit(train)
 
-    model, _ = store.get_or_fit(
+    model, _ = models.get_or_fit(
         f"{d.split_by}-random_forest", d.key("random_forest", settings), fit=fit,
         save=lambda m, path: m.write().overwrite().save(os.path.join(path, "forest")),
         load=lambda path: RandomForestRegressionModel.load(os.path.join(path, "forest")))
@@ -281,8 +268,8 @@ def ridge_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SP
         model = stored_ridge(d, model_store(spark))
     except NoTrainingRows:
         return empty(spark, POINT_FORECAST)
-    return d.validation().select(spec.key, spec.time, F.col(spec.value).alias("load_kw"),
-                                 F.greatest(model.expression(), F.lit(0.0)).alias("forecast_kw"))
+    return d.filled.where("split = 'validation'").select(spec.key, spec.time, F.col(spec.value).alias("load_kw"),
+                                                         F.greatest(model.expression(), F.lit(0.0)).alias("forecast_kw"))
 
 
 def random_forest_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
@@ -292,7 +279,7 @@ def random_forest_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DE
         model = stored_forest(d, model_store(spark))
     except NoTrainingRows:
         return empty(spark, POINT_FORECAST)
-    scored = model.transform(d.validation())
+    scored = model.transform(vectors(d).where("split = 'validation'"))
     return scored.select(spec.key, spec.time, F.col(spec.value).alias("load_kw"),
                          F.greatest(F.col("_rf") * F.col(LEVEL), F.lit(0.0)).alias("forecast_kw"))
 
@@ -302,53 +289,36 @@ def boosted_mean_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEF
     """Boosted trees on squared loss, stopped early on dev; unclipped validation forecasts."""
     d = Design(spark, root, spec, relative=True)
     try:
-        model = stored_boosted(d, model_store(spark), None, settings)
+        model = stored_boosted(d, model_store(spark), [None], settings)[None]
     except NoTrainingRows:
         return empty(spark, POINT_FORECAST)
-    return model.predict(d.validation(), out="_f").select(
-        spec.key, spec.time, F.col(spec.value).alias("load_kw"), (F.col("_f") * F.col(LEVEL)).alias("forecast_kw"))
-
-
-def _quantile_rows(d: Design, store: ModelStore, taus, settings: BoostSettings) -> DataFrame:
-    spec = d.spec
-    parts = []
-    models = _fitted(stored_boosted_many(d, store, taus, settings))
-    for tau in taus:
-        model = models[tau]
-        parts.append(model.predict(d.validation(), out="_f").select(
-            spec.key, spec.time, F.lit(float(tau)).alias("tau"), F.col(spec.value).alias("load_kw"),
-            (F.col("_f") * F.col(LEVEL)).alias("forecast_kw")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return d.forecasts(d.validation(), {"forecast_kw": model}, [spec.key, spec.time, spec.value])
 
 
 def boosted_quantile_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
                               settings: BoostSettings = BoostSettings()) -> DataFrame:
     """Boosted trees on pinball loss at each cost-optimal level of the tariff table (2/3 and 0.75)."""
     d = Design(spark, root, spec, relative=True)
+    taus = cost_optimal_taus(spark, root)
     try:
-        return _quantile_rows(d, model_store(spark), cost_optimal_taus(spark, root), settings)
+        models = stored_boosted(d, model_store(spark), taus, settings)
     except NoTrainingRows:
         return empty(spark, QUANTILE_FORECAST)
+    keep = [spec.key, spec.time, spec.value]
+    wide = d.forecasts(d.validation(), {f"f{i}": models[tau] for i, tau in enumerate(taus)}, keep)
+    each = F.explode(F.array(*(F.struct(F.lit(tau).alias("tau"), F.col(f"f{i}").alias("forecast_kw")) for i, tau in enumerate(taus))))
+    return wide.select(*keep, each.alias("f")).select(spec.key, spec.time, "f.tau", F.col(spec.value).alias("load_kw"), "f.forecast_kw")
 
 
 def interval_forecasts(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
                        settings: BoostSettings = BoostSettings()) -> DataFrame:
     """Independent quantile models at 0.1, 0.5 and 0.9: a P10 to P90 band (crossings kept)."""
     d = Design(spark, root, spec, relative=True)
-    store = model_store(spark)
     try:
-        fitted = _fitted(stored_boosted_many(d, store, INTERVAL_TAUS, settings))
-        models = [fitted[tau] for tau in INTERVAL_TAUS]
+        models = stored_boosted(d, model_store(spark), INTERVAL_TAUS, settings)
     except NoTrainingRows:
         return empty(spark, BAND_FORECAST)
-    rows = d.validation()
-    for name, model in zip(("p10", "p50", "p90"), models):
-        rows = model.predict(rows, out=name)
-    return rows.select(spec.key, spec.time, F.col(spec.value).alias("load_kw"),
-                       *((F.col(p) * F.col(LEVEL)).alias(p) for p in ("p10", "p50", "p90")))
+    return d.forecasts(d.validation(), dict(zip(("p10", "p50", "p90"), models.values(), strict=True)), [spec.key, spec.time, spec.value])
 
 
 def feature_group(name):
@@ -363,51 +333,34 @@ def feature_group(name):
     return out
 
 
-def split_counts(spark: SparkSession, model_path: str, features: list[str]) -> DataFrame:
-    """Splits and summed gain per feature over the stored trees of a boosted model.
-
-    The trees' node tables are read back as Parquet and aggregated by Spark, so
-    the count scales with the number of trees, not with driver calls per node.
-    """
-    nodes = spark.read.parquet(os.path.join(model_path, "tree_*", "data"))
-    names = F.array(*[F.lit(f) for f in features])
-    return (nodes.filter(F.col("leftChild") >= 0)
-            .groupBy(F.col("split.featureIndex").alias("idx"))
-            .agg(F.count(F.lit(1)).alias("n_splits"), F.sum("gain").alias("total_gain"))
-            .select(F.element_at(names, F.col("idx") + 1).alias("feature"), "n_splits", "total_gain"))
-
-
 def feature_importance_top20(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
                              settings: BoostSettings = BoostSettings(), top: int = 20) -> DataFrame:
     """The features most often split on by the boosted 2/3-quantile model, with gain and group."""
     d = Design(spark, root, spec, relative=True)
-    store = model_store(spark)
     tau = MODEL_TAUS["q667"]
     try:
-        model = stored_boosted(d, store, tau, settings)
+        model = stored_boosted(d, model_store(spark), [tau], settings)[tau]
     except NoTrainingRows:
         return empty(spark, IMPORTANCE)
-    if model.best_round == 0:
-        return empty(spark, IMPORTANCE)
-    counts = split_counts(spark, store.path(*boosted_entry(d, tau, settings)), model.features)
+    counts = spark.createDataFrame(model.importance(), "feature string, n_splits long, total_gain double")
     rank = F.row_number().over(Window.orderBy(F.col("n_splits").desc(), F.col("feature")))
     return (counts.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= top)
-            .select("rank", "feature", F.col("n_splits").cast("long"), F.col("total_gain").cast("double"),
-                    feature_group(F.col("feature")).alias("group")))
+            .select("rank", "feature", "n_splits", "total_gain", feature_group(F.col("feature")).alias("group")))
+
+
+def _statistical_forecast(spark: SparkSession, root: str, spec: SeriesSpec, method: str, history_rows: int, clip: bool) -> DataFrame:
+    cuts = stored_bounds(spark, root, spec).select(spec.key, F.col("validation_start").alias("cut"))
+    return forecast_per_series(stored_clean(spark, root, spec), method, history_rows, cuts, STATISTICAL_HORIZON, clip, spec=spec)
 
 
 def holt_winters_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per series: damped additive Holt-Winters on the last 90 days before the validation start."""
-    clean = Inputs(spark, root, spec).clean
-    return forecast_per_series(clean, "holt_winters", HOLT_WINTERS_HISTORY_ROWS, spec.validation_start,
-                               STATISTICAL_HORIZON, clip=True, spec=spec)
+    """Per series: damped additive Holt-Winters on the last 90 days before the first validation slot."""
+    return _statistical_forecast(spark, root, spec, "holt_winters", HOLT_WINTERS_HISTORY_ROWS, clip=True)
 
 
 def sarima_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Per series: seasonal ARIMA (1,0,1)(1,0,1) with a daily season on the last 30 days."""
-    clean = Inputs(spark, root, spec).clean
-    return forecast_per_series(clean, "sarima", SARIMA_HISTORY_ROWS, spec.validation_start,
-                               STATISTICAL_HORIZON, clip=False, spec=spec)
+    return _statistical_forecast(spark, root, spec, "sarima", SARIMA_HISTORY_ROWS, clip=False)
 
 
 def model_store_job(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
@@ -419,29 +372,20 @@ def model_store_job(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_S
     'no_training_rows' when the train split is empty.
     """
     d, plain = Design(spark, root, spec, relative=True), Design(spark, root, spec)
-    store = model_store(spark)
-    plan = [("ridge", {"alpha": RIDGE_ALPHA}, lambda: stored_ridge(plain, store)),
-            ("random_forest", FOREST_SETTINGS, lambda: stored_forest(d, store)),
-            ("boosted_mse", {"tau": None, **asdict(settings)}, lambda: stored_boosted(d, store, None, settings))]
-    for tau in sorted(set(cost_optimal_taus(spark, root)) | set(INTERVAL_TAUS)):
-        plan.append((f"boosted_{quantile_name(tau)}", {"tau": tau, **asdict(settings)},
-                     lambda tau=tau: stored_boosted(d, store, tau, settings)))
-    keys = {name: (plain if name == "ridge" else d).key(name, conf) for name, conf, _ in plan}
-    before = {name: store.holds(f"{d.split_by}-{name}", key) for name, key in keys.items()}
-    # Fit the boosted models together first; the loop below then finds them stored.
-    stored_boosted_many(d, store, [None] + sorted(set(cost_optimal_taus(spark, root)) | set(INTERVAL_TAUS)), settings)
-    rows = []
-    for name, conf, get in plan:
-        key = keys[name]
-        try:
-            get()
-            status = "reused" if before[name] else "fitted"
-        except NoTrainingRows:
-            status = "no_training_rows"
-        rows.append((name, status, key, store.path(f"{d.split_by}-{name}", key), len(d.features),
-                     json.dumps(conf, sort_keys=True, default=str)))
-    schema = "model string, status string, settings_key string, path string, n_features int, settings string"
-    return spark.createDataFrame(rows, schema)
+    models = model_store(spark)
+    taus = [None, *sorted(set(cost_optimal_taus(spark, root)) | set(INTERVAL_TAUS))]
+    plan = [("rows-ridge", plain.key("ridge", {"alpha": RIDGE_ALPHA}), {"alpha": RIDGE_ALPHA}),
+            ("rows-random_forest", d.key("random_forest", FOREST_SETTINGS), FOREST_SETTINGS),
+            *((*boosted_entry(d, tau, settings), {"tau": tau, **asdict(settings)}) for tau in taus)]
+    status = {name: "reused" if models.holds(name, key) else "fitted" for name, key, _ in plan}
+    try:
+        stored_ridge(plain, models)
+        stored_forest(d, models)
+        stored_boosted(d, models, taus, settings)
+    except NoTrainingRows:
+        status = dict.fromkeys(status, "no_training_rows")
+    rows = [(name.removeprefix("rows-"), status[name], key, models.path(name, key), len(d.features), json.dumps(conf, sort_keys=True)) for name, key, conf in plan]
+    return spark.createDataFrame(rows, "model string, status string, settings_key string, path string, n_features int, settings string")
 
 
 def model_comparison_run(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
@@ -455,10 +399,9 @@ def model_comparison_run(spark: SparkSession, root: str, spec: SeriesSpec = DEFA
     by one aggregate.
     """
     k, t = spec.key, spec.time
-    inp = Inputs(spark, root, spec)
-    clean = inp.clean
-    start = ntz(spec.validation_start)
-    parts = [series.seasonal_naive(clean, spec).filter(F.col(t) >= start)
+    clean = stored_clean(spark, root, spec)
+    actual = series.tag_row_split(clean, stored_bounds(spark, root, spec), spec).where("split = 'validation'").select(k, t, spec.value)
+    parts = [series.seasonal_naive(clean, spec).join(actual.select(k, t), [k, t], "left_semi")
              .select(k, t, F.lit("naive").alias("model"), "forecast_kw")]
     for name, job in (("ridge", ridge_forecast), ("random_forest", random_forest_forecast)):
         parts.append(job(spark, root, spec).select(k, t, F.lit(name).alias("model"), "forecast_kw"))
@@ -478,25 +421,15 @@ def model_comparison_run(spark: SparkSession, root: str, spec: SeriesSpec = DEFA
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    head = series.head_rows(clean, spec.validation_start, spec.eval_head_rows, spec).select(k, t)
+    head = actual.withColumn("row_no", F.row_number().over(series.by_series(spec))).where(F.col("row_no") <= spec.eval_head_rows).select(k, t)
     # Forecasts that stop early (the per-series fits cover 14 days) are padded with their last value.
-    paired = scoring.align_to_actuals(clean.filter(F.col(t) >= start), stacked, spec)
+    paired = scoring.align_to_actuals(actual, stacked, spec)
     head_paired = paired.join(head, [k, t], "left_semi").withColumn("window", F.lit("first_14_days"))
     both = paired.withColumn("window", F.lit("validation")).unionByName(head_paired)
     return both.groupBy(k, "window", "model").agg(*scoring.score_columns(spec),
                                                   F.count_if("padded").alias("n_padded"))
 
 
-def dispatch_models(d: Design, store: ModelStore, settings: BoostSettings) -> dict[str, BoostedModel]:
-    """The schedule's quantile models; a band model that cannot be fitted is left out (and filled later)."""
-    names = ("q667", "q75", "p10", "p90")
-    fitted = stored_boosted_many(d, store, [MODEL_TAUS[n] for n in names], settings, prefix="dispatch")
-    base = fitted[MODEL_TAUS["q667"]]
-    if isinstance(base, NoTrainingRows):
-        raise base
-    return {n: fitted[MODEL_TAUS[n]] for n in names if not isinstance(fitted[MODEL_TAUS[n]], NoTrainingRows)}
-
-
 def dispatch_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
                       settings: BoostSettings = SCHEDULE_SETTINGS) -> DataFrame:
     """Per-slot q667, q75, p10 and p90 forecasts for the next two days of every series.
@@ -506,19 +439,14 @@ def dispatch_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT
     """
     k, t = spec.key, spec.time
     d = Design(spark, root, spec, split_by="recent", relative=True)
-    inp = Inputs(spark, root, spec)
-    clean, weather = inp.clean, inp.weather
+    inp, clean = Inputs(spark, root, spec), stored_clean(spark, root, spec)
+    weather = store(inp.weather, "weather")
     history = feature_ops.load_weather_join(clean, inp.meters, weather, spec)
     future = future_features(clean, history, feature_ops.station_heat_index_present(weather), inp.meters,
                              inp.holidays, spec)
-    rows = design.assemble(design.relative_to_level(future, spec), d.features, d.fill, spec, with_label=False)
-    models = dispatch_models(d, model_store(spark), settings)
-    for name, model in models.items():
-        rows = model.predict(rows, out=name).withColumn(name, F.col(name) * F.col(LEVEL))
-    for name in ("q75", "p10", "p90"):
-        if name not in models:
-            rows = rows.withColumn(name, F.lit(None).cast("double"))
-    return strategy.floor_and_fallback(rows.select(k, t, "q667", "q75", "p10", "p90"), spec)
+    models = stored_boosted(d, model_store(spark), [MODEL_TAUS[name] for name in SCHEDULE_MODELS], settings, prefix="dispatch")
+    named = dict(zip(SCHEDULE_MODELS, models.values(), strict=True))
+    return strategy.floor_and_fallback(d.forecasts(design.relative_to_level(future, spec), named, [k, t]), spec)
 
 
 def dispatch_schedule(spark: SparkSession, root: str, out_dir: str | None = None, spec: SeriesSpec = DEFAULT_SPEC,

@@ -130,6 +130,20 @@ def band_exceedances(spark: SparkSession, root: str) -> DataFrame:
     return strategy.band_exceedances(strategy.band_rows(b.clean, b.wide))
 
 
+def band_recalibration(spark: SparkSession, root: str) -> DataFrame:
+    """The issued P10 to P90 band, widened where recent load kept leaving it."""
+    b = Backtest(spark, root)
+    return strategy.recalibrated_bands(strategy.band_rows(b.clean, b.wide))
+
+
+def zone_forecast_rollup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Issued forecasts scored on the summed load of their grid zones; the sums per slot are stored."""
+    b = Backtest(spark, root)
+    out = out_dir or run_folder(spark, "zone-forecasts")
+    scoring.zone_slots(readings.clean_readings(b.tables.load_readings, b.spec), b.latest, b.spec).write.mode("overwrite").parquet(out)
+    return scoring.zone_scorecard(spark.read.parquet(out), b.spec)
+
+
 def quantile_crossing_check(spark: SparkSession, root: str) -> DataFrame:
     return strategy.quantile_crossing(Backtest(spark, root).wide)
 
@@ -431,3 +445,26 @@ UNION ALL
 SELECT t.series_id, t.ts, 0.75 AS tau, CASE WHEN r.r2 IS NOT NULL THEN greatest(t.f + r.r2, 0) END AS forecast_kw
 FROM rows t LEFT JOIN r USING (series_id, band) WHERE NOT t.in_window
 """
+
+ZONE_FORECAST_ROLLUP_SQL = f"""WITH {_BASE},
+p AS (SELECT c.zone_code, l.model, l.ts, c.load_kw AS y, l.forecast_kw AS f FROM latest l JOIN clean c USING (series_id, ts)),
+z AS (SELECT zone_code, ts, sum(load_kw) AS zone_kw FROM clean GROUP BY 1, 2),
+s AS (SELECT p.zone_code, model, p.ts, sum(y) AS y, sum(f) AS f, sum({_PEN}) AS series_penalty, any_value(zone_kw) AS zone_kw,
+             CAST(hour(p.ts) BETWEEN 18 AND 21 AS INT) AS is_peak_hour
+      FROM p JOIN z ON z.zone_code IS NOT DISTINCT FROM p.zone_code AND z.ts = p.ts GROUP BY 1, 2, 3)
+SELECT zone_code, model, count(*) AS n_slots, sum({_PEN}) AS total_penalty,
+  sum(CASE WHEN is_peak_hour = 1 THEN {_PEN} ELSE 0 END) AS peak_penalty, sum(CASE WHEN is_peak_hour = 0 THEN {_PEN} ELSE 0 END) AS offpeak_penalty,
+  sum(series_penalty) AS series_penalty, CASE WHEN avg(y) <> 0 THEN (avg(f) - avg(y)) / avg(y) END * 100 AS bias_pct,
+  sqrt(avg((y - f) * (y - f))) AS rmse, CASE WHEN sum(zone_kw) <> 0 THEN sum(y) / sum(zone_kw) END AS covered_share
+FROM s GROUP BY 1, 2
+"""
+
+BAND_RECALIBRATION_SQL = f"""WITH {_BASE},
+r AS (SELECT c.series_id, c.ts, c.load_kw, w.p10, w.p90, greatest(w.p10 - c.load_kw, c.load_kw - w.p90) AS miss
+      FROM clean c JOIN wide w USING (series_id, ts) WHERE w.p10 IS NOT NULL AND w.p90 IS NOT NULL),
+q AS (SELECT *, greatest(coalesce(quantile_cont(miss, 0.8) OVER (
+        PARTITION BY series_id ORDER BY ts RANGE BETWEEN INTERVAL 12945 MINUTE PRECEDING AND INTERVAL 2880 MINUTE PRECEDING), 0), 0) AS widen_kw FROM r)
+SELECT series_id, ts, load_kw, widen_kw, p10 - widen_kw AS p10_adj, p90 + widen_kw AS p90_adj,
+       load_kw BETWEEN p10 AND p90 AS was_inside, load_kw BETWEEN p10 - widen_kw AND p90 + widen_kw AS is_inside
+FROM q
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattcast.config import DEFAULT_SPEC, SeriesSpec
+from wattcast.functions.time import ntz
 from wattcast.operators import series
 from wattcast.sources import readings
 from wattcast.sources.readings import CLEAN_READINGS_SQL, VALIDATED_READINGS_SQL
@@ -47,6 +48,20 @@ def seasonal_naive_forecast(spark: SparkSession, root: str) -> DataFrame:
     return series.seasonal_naive(clean_from(spark, root))
 
 
+def naive_sample_window(spark: SparkSession, root: str, start: str = "2020-09-07 00:00:00", end: str = "2020-09-20 00:00:00",
+                        spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Actual against naive forecast in a window, or per series without rows there in its first two weeks of validation dates."""
+    rows = series.seasonal_naive(clean_from(spark, root), spec).where(F.col(spec.time) >= ntz(spec.validation_start))
+    chosen = series.window_or_head(rows, start, end, spec.eval_head_rows, min_rows=1, spec=spec)
+    return chosen.select("series_id", "ts", "load_kw", "forecast_kw", (F.col("load_kw") - F.col("forecast_kw")).alias("deviation_kw"),
+                         (~F.col("in_range")).alias("used_fallback"))
+
+
+def stale_meter_report(spark: SparkSession, root: str) -> DataFrame:
+    """Series that went silent too early, with their last reading and the length of the gap."""
+    return series.stale_series(clean_from(spark, root), Tables(spark, root).meters)
+
+
 def eval_head_window(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     return series.head_rows(clean_from(spark, root), spec.validation_start, spec.eval_head_rows, spec)
 
@@ -173,3 +188,21 @@ SELECT series_id, count(*) AS n_valid, count(*) FILTER (WHERE delay_h > 24) AS n
        max(delay_h) AS max_delay_hours, quantile_cont(delay_h, 0.5) AS median_delay_hours
 FROM v GROUP BY 1
 """
+
+NAIVE_SAMPLE_WINDOW_SQL = f"""WITH n AS (SELECT * FROM ({SEASONAL_NAIVE_FORECAST_SQL}) WHERE ts >= TIMESTAMP '2020-01-01'),
+r AS (SELECT *, ts BETWEEN TIMESTAMP '2020-09-07' AND TIMESTAMP '2020-09-20' AS inside,
+             row_number() OVER (PARTITION BY series_id ORDER BY ts) AS row_no FROM n),
+s AS (SELECT series_id, bool_or(inside) AS has FROM r GROUP BY 1)
+SELECT series_id, ts, load_kw, forecast_kw, load_kw - forecast_kw AS deviation_kw, NOT has AS used_fallback
+FROM r JOIN s USING (series_id) WHERE CASE WHEN has THEN inside ELSE row_no <= 1344 END
+"""
+
+STALE_METER_REPORT_SQL = f"""{_CLEAN},
+e AS (SELECT max(ts) + INTERVAL 15 MINUTE AS export_end FROM clean),
+l AS (SELECT series_id, max(ts) AS last_ts, arg_max(load_kw, ts) AS last_load_kw FROM clean GROUP BY 1),
+m AS (SELECT series_id, max(in_service) AS in_service, max(out_of_service) AS out_of_service FROM meters GROUP BY 1),
+a AS (SELECT series_id, last_ts, last_load_kw, in_service, least(CAST(out_of_service AS TIMESTAMP), export_end) AS expected_until
+      FROM l FULL JOIN m USING (series_id), e WHERE export_end IS NOT NULL)
+SELECT series_id, last_ts, last_load_kw, expected_until, CAST(date_diff('minute', last_ts, expected_until) / 15 - 1 AS BIGINT) AS gap_slots
+FROM a WHERE CASE WHEN last_ts IS NULL THEN in_service IS NULL OR in_service < expected_until ELSE last_ts + INTERVAL 15 MINUTE < expected_until END
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI-safe arithmetic is written explicitly, times
 # are wall clock, and AQE re-plans joins and coalesces small shuffles.
@@ -56,3 +57,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared checkpoint location for intermediate tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder in the shared checkpoint location and read it back, which cuts its lineage."""
+    path = scratch_dir(df.sparkSession, f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

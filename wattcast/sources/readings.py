@@ -51,15 +51,6 @@ def rejected_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFr
             .select("reading_id", "series_id", "stamp", "reason"))
 
 
-def latest_receipt(valid: DataFrame) -> DataFrame:
-    """One row per (series_id, ts): the latest received_at, ties to the larger reading_id."""
-    winner = F.max(F.struct("received_at", "reading_id", "load_kw", "quality", "zone_code"))
-    return (valid.groupBy("series_id", "ts").agg(winner.alias("w"))
-            .select("series_id", "ts", F.col("w.load_kw").alias("load_kw"),
-                    F.col("w.quality").alias("quality"), clean_zone(F.col("w.zone_code")).alias("zone_code"),
-                    F.col("w.received_at").alias("received_at"), F.col("w.reading_id").alias("reading_id")))
-
-
 def clean_readings(raw: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Parse, validate and deduplicate raw readings into the clean series.
 

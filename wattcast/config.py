@@ -129,3 +129,14 @@ class BoostSettings:
     # The share of the stopping loss that must go within `patience` rounds for training to go on.
     least_gain: float = 0.001
     max_bins: int = 64
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """Random forest settings of the comparison model; every split considers all features."""
+
+    trees: int = 200
+    max_depth: int = 15
+    min_rows_per_leaf: int = 50
+    seed: int = 42
+    max_bins: int = 32

@@ -25,16 +25,15 @@ from collections.abc import Callable
 from dataclasses import asdict
 from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattcast.config import DEFAULT_SPEC, MODEL_TAUS, WEATHER_MEASURES, BoostSettings, SeriesSpec
+from wattcast.config import DEFAULT_SPEC, MODEL_TAUS, WEATHER_MEASURES, BoostSettings, ForestSettings, SeriesSpec
 from wattcast.models import design
 from wattcast.models.boosting import BoostedModel, fit_boosted, read_text, score, write_text
 from wattcast.models.design import LABEL, LEVEL, NoTrainingRows
+from wattcast.models.forest import ForestModel, fit_forest
 from wattcast.models.linear import fit_ridge, ridge_from_json, ridge_to_json
 from wattcast.models.per_series import forecast_per_series
 from wattcast.models.store import ModelStore, input_fingerprint, settings_key
@@ -53,15 +52,6 @@ MODEL_STORE_SETTING = "wattcast.model.store"
 # Levels of the band models.
 INTERVAL_TAUS = (0.1, 0.5, 0.9)
 
-# Random forest settings of the comparison model.
-FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 15, "minInstancesPerNode": 50, "featureSubsetStrategy": "all",
-                   "bootstrap": True, "seed": 42, "subsamplingRate": 1.0, "maxBins": 32}
-
-# Rows are drawn for each tree by partition, so the fitted forest depends on how they are
-# dealt out: by series and time, so many to a partition, on any cluster.
-FOREST_PARTITION_ROWS = 10_000
-VECTOR = "features"
-
 SCHEDULE_MODELS = ("q667", "q75", "p10", "p90")
 # A schedule covers two days from models relative to each series' level, so a few quick rounds suffice.
 SCHEDULE_SETTINGS = BoostSettings(max_rounds=60, learning_rate=0.2, max_depth=6, patience=10)
@@ -228,27 +218,10 @@ def stored_ridge(d: Design, models: ModelStore, alpha: float = RIDGE_ALPHA):
     return model
 
 
-def vectors(d: Design) -> DataFrame:
-    return VectorAssembler(inputCols=d.features, outputCol=VECTOR).transform(d.filled)
-
-
-def stored_forest(d: Design, models: ModelStore, settings: dict = FOREST_SETTINGS) -> RandomForestRegressionModel:
-    def fit():
-        train = vectors(d).filter(F.col("split") == "train")
-        count = train.count()
-        if not count:
-            raise NoTrainingRows("no rows in the fitting split")
-        order = [d.spec.key, d.spec.time]
-        train = train.repartition(-(-count // FOREST_PARTITION_ROWS), *order).sortWithinPartitions(*order)
-        learner = RandomForestRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol="_rf",
-                                        cacheNodeIds=True, maxMemoryInMB=1024, **settings)
-        return learner.fit(train)
-
-    model, _ = models.get_or_fit(
-        f"{d.split_by}-random_forest", d.key("random_forest", settings), fit=fit,
-        save=lambda m, path: m.write().overwrite().save(os.path.join(path, "forest")),
-        load=lambda path: RandomForestRegressionModel.load(os.path.join(path, "forest")))
-    return model
+def stored_forest(d: Design, models: ModelStore, settings: ForestSettings = ForestSettings()) -> ForestModel:
+    return models.get_or_fit(
+        f"{d.split_by}-random_forest", d.key("random_forest", asdict(settings)), fit=lambda: fit_forest(d.rows, d.features, settings),
+        save=lambda m, path: m.save(d.spark, path), load=lambda path: ForestModel.load(d.spark, path))[0]
 
 
 def cost_optimal_taus(spark: SparkSession, root: str) -> list[float]:
@@ -279,9 +252,8 @@ def random_forest_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DE
         model = stored_forest(d, model_store(spark))
     except NoTrainingRows:
         return empty(spark, POINT_FORECAST)
-    scored = model.transform(vectors(d).where("split = 'validation'"))
-    return scored.select(spec.key, spec.time, F.col(spec.value).alias("load_kw"),
-                         F.greatest(F.col("_rf") * F.col(LEVEL), F.lit(0.0)).alias("forecast_kw"))
+    keep = [spec.key, spec.time, spec.value]
+    return d.forecasts(d.validation(), {"forecast_kw": model}, keep).withColumn("forecast_kw", F.greatest("forecast_kw", F.lit(0.0)))
 
 
 def boosted_mean_forecast(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC,
@@ -375,7 +347,7 @@ def model_store_job(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_S
     models = model_store(spark)
     taus = [None, *sorted(set(cost_optimal_taus(spark, root)) | set(INTERVAL_TAUS))]
     plan = [("rows-ridge", plain.key("ridge", {"alpha": RIDGE_ALPHA}), {"alpha": RIDGE_ALPHA}),
-            ("rows-random_forest", d.key("random_forest", FOREST_SETTINGS), FOREST_SETTINGS),
+            ("rows-random_forest", d.key("random_forest", asdict(ForestSettings())), asdict(ForestSettings())),
             *((*boosted_entry(d, tau, settings), {"tau": tau, **asdict(settings)}) for tau in taus)]
     status = {name: "reused" if models.holds(name, key) else "fitted" for name, key, _ in plan}
     try:

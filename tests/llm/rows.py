@@ -21,7 +21,7 @@ def documents(spark, texts, langs=None, sources=None):
 
 
 def with_clashes(docs):
-    names = ["score", "kept", "secrets", "block", "row", "hash", "size", "root", "words", "epoch", "ids"]
+    names = ["score", "kept", "secrets", "block", "row", "hash", "size", "root", "words", "epoch", "epochs", "last_epoch", "until", "ids"]
     return docs.withColumns({name: F.lit("other") for name in names})
 
 

@@ -46,7 +46,7 @@ def test_mixture_keeps_every_document_and_limits_repeats(spark):
     words = Counter()
     for r in found:
         words[r.source] += r.words
-    assert 2.9 < words["blank"] / sum(len((t or "").split()) for t in ODD_TEXTS) < 3.6 or max(copies.values()) <= 4
+    assert max(copies.values()) <= 4
     assert words["small"] < 3.3 * 20 * 50
     slots = defaultdict(list)
     for r in found:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, WORD, documents, empty, prose
+from wattcast.llm import near_duplicates as near_duplicates_module
 from wattcast.llm import word_hashes
 from wattcast.llm.components import components
 from wattcast.llm.edit_fingerprints import edit_trial, fingerprints, similar_texts
@@ -57,6 +58,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(found) == len(texts)
 
 
+def test_short_texts_of_one_template_are_compared_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", 50)
+    texts = [f"the page you asked for is gone n{i}" for i in range(400)] + ["the page you asked for is gone n7 n8"]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == {**{i: i for i in range(400)}, 400: 7 if len(shingles(texts[7]) & shingles(texts[400])) * 4 >= 3 * len(shingles(texts[400])) else 400}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, ["a b c d e f g", "a b c d e f g", "something else entirely here", None])
     repeated = docs.union(docs)

@@ -36,8 +36,9 @@ WORDS_PER_SHINGLE = 5
 SIMILARITY_PERCENT = 75
 SKETCH_SIZE = 64
 MISS_PROBABILITY = 1e-9
-# Shingles in one block of documents that are compared with another block.
+# Shingles and documents in one block that is compared with another block.
 BLOCK_SHINGLES = 200_000
+BLOCK_DOCUMENTS = 2_000
 # Columns of the 0/1 matrices whose product counts common shingles.
 MATRIX_COLUMNS = 4096
 
@@ -141,12 +142,15 @@ def _links_between_components(spokes: DataFrame, roots: DataFrame, sets: DataFra
 
     placed = spokes.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
     mixed = placed.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("hub")
-    so_far = F.sum("size").over(Window.partitionBy("hub").orderBy("root", "doc").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Short texts count as longer ones, which bounds their number in a block.
+    so_far = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))).over(Window.partitionBy("hub").orderBy("root", "doc").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = store(placed.join(mixed, "hub", "left_semi").join(sets.select("doc", F.size("shingles").alias("size")), "doc")
-                   .select("hub", "doc", "root", (so_far / BLOCK_SHINGLES).cast("long").alias("block")), "placed")
-    blocks = placed.groupBy("hub", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                   .select("hub", "doc", "root", "size", (so_far / BLOCK_SHINGLES).cast("long").alias("block")), "placed")
+    blocks = placed.groupBy("hub", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("least"), F.max("size").alias("most"))
     pairs = (blocks.alias("x").join(blocks.alias("y"), "hub")
              .where("x.block <= y.block and not (x.low = x.high and y.low = y.high and x.low = y.low)")
+             # Sets of too different sizes cannot be similar.
+             .where(F.least(F.col("x.most") / F.col("y.least"), F.col("y.most") / F.col("x.least")) * 100 >= percent)
              .select("hub", F.col("x.block").alias("i"), F.col("y.block").alias("j")))
     sides = pairs.select("hub", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
     return (sides.join(placed, ["hub", "block"]).join(sets, "doc")

@@ -55,6 +55,10 @@ _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHI
 # few digits and capitals, though joined names have some, so the figure is high where an alphabet has them.
 _ALPHABETS = [(_DIGITS, 0.1), (_DIGITS + "abcdef", 4.8), (_DIGITS + "ABCDEF", 4.8), (_LOWER, 0.7), (_UPPER + "234567", 1.1),
               (_DIGITS + _LOWER, 1.0), (_UPPER + _LOWER, 1.4), (_DIGITS + _UPPER + _LOWER, 1.9), (_DIGITS + _UPPER + _LOWER + "+/-_=", 2.1)]
+# No pattern and no token reaches over these: a character that none contains, or one space between two words.
+_BREAK = r"""[^A-Za-z0-9+/_.=:"'\x20-]|[A-Za-z0-9+/_.-]\x20(?=[A-Za-z0-9])"""
+# Texts are searched in pieces of about 2,000 characters, so that time grows with their length alone.
+_PIECE = f"(?s).{{1,2000}}(?:.*?(?:{_BREAK})|.*)"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -76,12 +80,16 @@ def _located(text: Column, pattern: str, kind: int, keep: Column | None = None)
     return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, empty, step, lambda x: x["spans"])).otherwise(F.array().cast(_SPANS))
 
 
-def base_spans(text: Column) -> Column:
+def _base_spans(text: Column) -> Column:
     """Spans of the three plain patterns, sorted by start and kind."""
     long_enough = F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda value: F.length(value) >= LEAST_ASSIGNED)
     return F.array_sort(F.concat(_located(text, ASSIGN, 0, long_enough), _located(text, ACCESS, 1), _located(text, HEX, 2)))
 
 
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
+
+
 @dataclass(frozen=True)
 class RandomTest:
     """Pair weights of all alphabets one after another, and per length class the least p-step that counts."""
@@ -206,7 +214,8 @@ def fit_random_test(texts: DataFrame, false_discoveries: float = FALSE_DISCOVERI
     """Weights from the ordinary words of `texts` (text), limits by the Benjamini-Hochberg rule over their distinct tokens."""
     weights = pair_weights(texts)
     # A name that thousands of documents repeat is one chance event, not thousands.
-    rest = texts.where(F.regexp_like("text", F.lit(TOKEN))).select("text", base_spans(F.col("text")).alias("base")).select(_without(F.col("text"), F.col("base")).alias("text"))
+    pieces = texts.where(F.regexp_like("text", F.lit(TOKEN))).select(F.explode(_pieces(F.col("text"))).alias("text")).where(F.regexp_like("text", F.lit(TOKEN)))
+    rest = pieces.select("text", _base_spans(F.col("text")).alias("base")).select(_without(F.col("text"), F.col("base")).alias("text"))
     tokens = rest.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token")).distinct()
     steps = tokens.groupBy(_length_class(F.col("token")).alias("length"), F.coalesce(_p_step(F.col("token"), weights), F.lit(0)).alias("step")).count()
     own = Window.partitionBy("length")
@@ -226,6 +235,21 @@ def _random_spans(text: Column, test: RandomTest) -> Column:
     return _located(text, TOKEN, 3, passing)
 
 
+def _piece_spans(piece: Column, test: RandomTest) -> Column:
+    """All spans of a piece of text, sorted by start and kind."""
+    # An array of one element names the plain patterns' spans, so that they are searched once.
+    both = F.transform(F.array(_base_spans(piece)), lambda base: F.when(F.regexp_like(piece, F.lit(TOKEN)), F.array_sort(
+        F.concat(base, _random_spans(_without(piece, base), test)))).otherwise(base))
+    return both[0]
+
+
+def _with_pieces(docs: DataFrame, false_discoveries: float) -> DataFrame:
+    """`docs` with a column __pieces: text and spans of each piece of the text."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    test = fit_random_test(docs.select(text.alias("text")), false_discoveries)
+    return docs.withColumn("__pieces", F.transform(_pieces(text), lambda piece: F.struct(piece.alias("text"), _piece_spans(piece, test).alias("spans"))))
+
+
 def find_secrets(docs: DataFrame, column: str = "secrets", false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
     """`docs` with a further column: spans of start, kind and end, sorted by start and kind.
 
@@ -233,11 +257,11 @@ def find_secrets(docs: DataFrame, column: str = "secrets", false_discoveries: fl
     A null text has no spans. Repeated rows are scanned each. An existing column of that
     name is replaced; all others are kept.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    test = fit_random_test(docs.select(text.alias("text")), false_discoveries)
-    return (docs.withColumn(column, base_spans(text))
-            .withColumn("__rest", F.when(F.regexp_like(text, F.lit(TOKEN)), _without(text, F.col(column))).otherwise(""))
-            .withColumn(column, F.array_sort(F.concat(column, _random_spans(F.col("__rest"), test)))).drop("__rest"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    starts = F.aggregate("__pieces", start, lambda s, piece: F.struct((s["at"] + F.length(piece["text"])).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts")), lambda s: s["starts"])
+    moved = F.zip_with("__pieces", starts, lambda piece, at: F.transform(piece["spans"], lambda s: F.struct(
+        (s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end"))))
+    return _with_pieces(docs, false_discoveries).withColumn(column, F.flatten(moved)).drop("__pieces")
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
@@ -247,13 +271,17 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     """
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
-    def step(so_far: Column, span: Column) -> Column:
-        before = F.substring("text", so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < so_far["at"], so_far["done"]).otherwise(F.concat(so_far["done"], before, F.lit(mask))).alias("done"))
+    def masked(piece: Column) -> Column:
+        def step(so_far: Column, span: Column) -> Column:
+            before = F.substring(piece["text"], so_far["at"] + 1, span["start"] - so_far["at"])
+            return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"),
+                            F.when(span["start"] < so_far["at"], so_far["done"]).otherwise(F.concat(so_far["done"], before, F.lit(mask))).alias("done"))
+
+        return F.when(F.size(piece["spans"]) == 0, piece["text"]).otherwise(F.aggregate(
+            piece["spans"], start, step, lambda s: F.concat(s["done"], F.substring(piece["text"], s["at"] + 1, F.length(piece["text"])))))
 
-    masked = F.aggregate("__spans", start, step, lambda s: F.concat(s["done"], F.substring("text", s["at"] + 1, F.length("text"))))
-    found = find_secrets(docs, "__spans").withColumn("__masked", F.when(F.size("__spans") > 0, masked))
+    found = _with_pieces(docs, FALSE_DISCOVERIES).withColumn("__masked", F.when(
+        F.exists("__pieces", lambda piece: F.size(piece["spans"]) > 0), F.array_join(F.transform("__pieces", masked), "")))
     changed = {"text": F.coalesce("__masked", "text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.coalesce(F.length("__masked"), "n_chars").cast(docs.schema["n_chars"].dataType)

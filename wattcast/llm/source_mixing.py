@@ -127,7 +127,7 @@ def repeat_by_source(docs: DataFrame, most_repeats: float | None = MOST_REPEATS,
     ends = store(mixed.groupBy("source", "epoch").agg(F.max("draw").alias("until")).withColumn("epochs", F.max("epoch").over(last) + 1)
                  .where("epoch = epochs - 1").select(F.col("source").alias("mixed_source"), "until", F.col("epochs").cast("int").alias("epochs")), "ends")
     columns = [F.col(f"doc.`{name}`") for name in docs.columns]
-    taken = F.col("epochs") - F.when(_draw("doc.doc_id", "last_epoch") > F.col("until"), 1).otherwise(0)
+    taken = F.col("end.epochs") - F.when(_draw("doc.doc_id", "end.last_epoch") > F.col("end.until"), 1).otherwise(0)
     return (docs.alias("doc").join(ends.withColumn("last_epoch", F.col("epochs") - 1).alias("end"), F.col("doc.source").eqNullSafe(F.col("end.mixed_source")))
             .select(*columns, F.explode(F.sequence(F.lit(1), taken)).alias("__copy")).drop("__copy"))
 

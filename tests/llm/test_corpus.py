@@ -39,15 +39,16 @@ def test_mixture_keeps_every_document_and_limits_repeats(spark):
     sources = ["big"] * 300 + ["mid"] * 60 + ["small"] * 20 + [None] * 20 + ["blank"] * len(ODD_TEXTS)
     texts = [prose(i, 50) for i in range(400)] + ODD_TEXTS
     docs = documents(spark, texts, sources=sources)
-    found = mix_sources(docs, most_repeats=3.0, block_words=5000).collect()
+    found = mix_sources(docs, most_repeats=3.0, block_tokens=5000).collect()
     copies = Counter(r.doc_id for r in found)
     assert set(copies) == set(range(len(texts)))
     assert all(copies[i] == 1 for i in range(300))
-    words = Counter()
-    for r in found:
-        words[r.source] += r.words
     assert max(copies.values()) <= 4
-    assert words["small"] < 3.3 * 20 * 50
+    once, mixed = Counter(), Counter()
+    for r in found:
+        once[r.source] += r.tokens if r.epoch == 0 else 0
+        mixed[r.source] += r.tokens
+    assert 1.5 < mixed["small"] / once["small"] < 3.3
     slots = defaultdict(list)
     for r in found:
         slots[r.block].append(r.slot)
@@ -60,13 +61,18 @@ def test_mixture_keeps_every_document_and_limits_repeats(spark):
 def test_a_target_entropy_evens_sources_out(spark):
     sources = ["big"] * 90 + ["small"] * 10
     docs = documents(spark, ["word " * 50] * 100, sources=sources)
-    words = Counter()
+    tokens = Counter()
     for r in mix_sources(docs, most_repeats=None, entropy=0.6).collect():
-        words[r.source] += r.words
-    share = words["small"] / sum(words.values())
+        tokens[r.source] += r.tokens
+    share = tokens["small"] / sum(tokens.values())
     assert share == pytest.approx(0.292, abs=0.02)  # the share whose entropy is 0.6 nats
 
 
+def test_texts_without_spaces_count_as_long_as_they_are(spark):
+    docs = documents(spark, ["河水流过古老的石头房子" * 20] * 30 + ["a river runs past old houses " * 20] * 30, sources=["zh"] * 30 + ["en"] * 30)
+    assert max(Counter(r.doc_id for r in mix_sources(docs, most_repeats=10.0).collect()).values()) <= 6
+
+
 @pytest.mark.parametrize("operator", [assign_shards, mix_sources, repeat_by_source])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(empty(spark)).count() == 0

@@ -78,6 +78,16 @@ def _encode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), ids], [*keep, "ids"])
 
 
+def _counted(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
+    """Replace the column text by the number of its tokens; a text longer than a chunk is counted chunk by chunk."""
+    tokenizer = encoding(ranks.value)
+    for batch in bounded(batches):
+        texts = (text.decode() for text in utf8(batch, "text"))
+        counts = [sum(len(tokenizer.encode_ordinary(text[i:i + CHUNK_CHARS])) for i in range(0, len(text), CHUNK_CHARS)) for text in texts]
+        keep = [name for name in batch.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.array(counts, pa.int64())], [*keep, "tokens"])
+
+
 def _decode(batches: Iterable[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     """Replace the column ids by the tokens' bytes."""
     tokenizer = encoding(ranks.value)
@@ -130,6 +140,13 @@ def _boundaries(batches: Iterable[pa.RecordBatch], chunk: int, overlap: int) ->
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(heads, kind), pa.array(tails, kind)], [*batch.schema.names, "heads", "tails"])
 
 
+def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """`docs` with the column tokens in place of text. A null text has none; each 100,000 characters of a long one are counted apart."""
+    kept = [f for f in docs.schema.fields if f.name != "text"]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "tokens long"])
+    return docs.mapInArrow(partial(_counted, ranks=shared_ranks(docs.sparkSession, vocabulary or vocabulary_path())), schema)
+
+
 def _long_texts(rows: DataFrame, ranks, chunk: int, overlap: int) -> DataFrame:
     """(row, ids) of texts longer than a chunk."""
     parts = store(rows.select("row", "text").mapInArrow(partial(_chunks, chunk=chunk, overlap=overlap), "row long, part long, text string"), "chunks")

@@ -149,7 +149,7 @@ def test_feature_importance_ranks_by_splits(spark, export):
 
 
 def test_model_store_reuses_models_fitted_by_earlier_jobs(spark, export):
-    # Every model below was fitted with the same settings and rows by the tests above.
+    model_jobs.model_store_job(spark, export, settings=FAST)
     statuses = {r["model"]: r["status"] for r in model_jobs.model_store_job(spark, export, settings=FAST).collect()}
     assert {"ridge", "random_forest", "boosted_mse", "boosted_q667", "boosted_q75", "boosted_p10", "boosted_p90"} <= set(statuses)
     assert set(statuses.values()) == {"reused"}

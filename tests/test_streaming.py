@@ -6,12 +6,13 @@ import shutil
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
 from wattcast.plans.feature_jobs import build_feature_table
-from wattcast.sources import readings
+from wattcast.sources import forecasts, readings
 from wattcast.sources.tables import Tables
-from wattcast.streaming import feature_refresh, readings_merge, settlement, upsert
+from wattcast.streaming import feature_refresh, load_watch, readings_merge, revisions, settlement, upsert
 
 
 def _same_rows(a, b):
@@ -103,6 +104,34 @@ def test_settlement_stream_matches_sql_after_all_arrivals(spark, odd, tmp_path):
     assert_matches(got, odd, settlement.STREAMING_SETTLEMENT_SQL, rtol=1e-9, atol=1e-6)
 
 
+def test_load_watch_matches_sql_after_stops_and_replays(spark, odd, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    files = _land(os.path.join(odd, "load_readings.parquet"), str(tmp_path / "all"), 3)
+    os.makedirs(landing)
+    for batch in (files[2:], files[:2]):  # the oldest readings arrive last
+        for path in batch:
+            os.link(path, os.path.join(landing, os.path.basename(path)))
+        got = load_watch.extreme_load_watch(spark, odd, out_dir=out, source=landing)
+    assert got.count() > 0
+    assert_matches(got, odd, load_watch.EXTREME_LOAD_WATCH_SQL, rtol=1e-9, atol=1e-6)
+
+
+def test_revisions_match_sql_and_later_readings_leave_earlier_ones(spark, odd, tmp_path):
+    raw, table = Tables(spark, odd).load_readings, str(tmp_path / "revisions")
+    latest = forecasts.latest_forecasts(Tables(spark, odd).issued_forecasts)
+    whole = revisions.settlement_revisions(spark, odd)
+    assert_matches(whole, odd, revisions.SETTLEMENT_REVISIONS_SQL, rtol=1e-9, atol=1e-6)
+    days = sorted(r[0] for r in whole.select("received_on").distinct().collect())
+    cut = days[len(days) // 2]
+    noon = F.lit(f"{cut} 12:00:00").cast("timestamp_ntz")
+    revisions.update_revisions(spark, raw.where(F.col("received_at") < noon), latest, table)
+    earlier = revisions.stored_revisions(spark, table).where(F.col("received_on") < F.lit(cut))
+    before = sorted(earlier.collect())
+    revisions.update_revisions(spark, raw, latest, table)
+    assert before and sorted(revisions.stored_revisions(spark, table).where(F.col("received_on") < F.lit(cut)).collect()) == before
+    assert_matches(revisions.stored_revisions(spark, table), odd, revisions.SETTLEMENT_REVISIONS_SQL, rtol=1e-9, atol=1e-6)
+
+
 @pytest.mark.parametrize("share", [0.1, 0.5])
 def test_incremental_refresh_equals_full_rebuild(spark, odd, tmp_path, share):
     got = feature_refresh.incremental_feature_refresh(spark, odd, out_dir=str(tmp_path / "out"), late_share=share)

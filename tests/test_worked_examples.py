@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattcast.config import SeriesSpec
 from wattcast.functions.money import flat_penalty
-from wattcast.operators import features, scoring, series, schedule, strategy
+from wattcast.operators import features, regimes, scoring, series, schedule, strategy
 from wattcast.sources import readings
 
 
@@ -104,3 +104,37 @@ def test_residual_quantile_forecast_is_null_without_residuals(spark):
     windows = spark.createDataFrame([(1, _ts(i), i < 2) for i in (0, 1, 2, 72)], "series_id long, ts timestamp_ntz, in_window boolean")
     got = {(r.ts, r.tau): r.forecast_kw for r in strategy.residual_quantile_forecast(clean, latest, windows).collect()}
     assert got == {(_ts(2), 2 / 3): 110.0, (_ts(2), 0.75): 110.0, (_ts(72), 2 / 3): None, (_ts(72), 0.75): None}
+
+
+def test_missing_slots_are_estimated_from_readings_only(spark):
+    week = 672
+    rows = [(1, _ts(i), float(v)) for i, v in {0: 10, 4: 50, week + 1: 100, 2 * week + 1: 0, 2 * week + 2: 7}.items()]
+    clean = spark.createDataFrame(rows + [(2, _ts(1), 999.0)], "series_id long, ts timestamp_ntz, load_kw double")
+    got = {r.ts: (r.load_kw, r.is_estimated) for r in series.complete_series(clean).where("series_id = 1").collect()}
+    assert len(got) == 2 * week + 3 and got[_ts(0)] == (10.0, False) and got[_ts(2 * week + 1)] == (0.0, False)
+    assert got[_ts(1)] == (100.0, True)  # only the week after has a reading
+    assert got[_ts(2)] == (30.0, True)  # on the line from 10 to 50
+    assert got[_ts(week)] == (10.0, True) and got[_ts(week + 2)] == (7.0, True)
+    assert series.complete_series(clean).where("series_id = 2").count() == 1
+
+
+def test_regimes_begin_at_the_largest_jump_whatever_the_unit(spark):
+    start = dt.date(2024, 1, 1)
+    levels = [100.0] * 40 + [150.0] * 40 + [140.0] * 40  # the second step is below ten percent
+    rows = [(unit, start + dt.timedelta(days=i), level * scale) for unit, scale in enumerate((1.0, 0.37, 1e4)) for i, level in enumerate(levels)]
+    daily = spark.createDataFrame(rows, "series_id long, date date, mean_load double")
+    got = regimes.regime_summary(regimes.daily_regimes(daily)).orderBy("series_id", "regime_no").collect()
+    assert [(r.series_id, r.regime_no, (r.start_date - start).days, (r.end_date - start).days) for r in got] == [
+        (s, *regime) for s in range(3) for regime in ((1, 0, 39), (2, 40, 119))]
+    assert got[0].change_pct is None and math.isclose(got[1].change_pct, 50.0) and math.isclose(got[1].mean_kw, 145.0)
+
+
+def test_rolling_choice_knows_nothing_of_the_last_day(spark):
+    def choice(load_on_day_before):
+        days = [dt.datetime(2024, 1, d, 19) for d in range(1, 6)]
+        clean = spark.createDataFrame([(1, ts, 130.0 if i < 3 else load_on_day_before) for i, ts in enumerate(days)], "series_id long, ts timestamp_ntz, load_kw double")
+        wide = spark.createDataFrame([(1, ts, 100.0, None if i == 4 else 120.0, 90.0) for i, ts in enumerate(days)], "series_id long, ts timestamp_ntz, q667 double, q75 double, mse double")
+        tariffs = spark.createDataFrame([("peak", 1, 6.0, 2.0), ("peak", 0, 4.0, 2.0)], "tariff string, is_peak_hour int, c_under double, c_over double")
+        return [(r.chosen_model, r.forecast_kw) for r in strategy.rolling_choice(clean, wide, tariffs).orderBy("ts").collect()]
+    # Two days without history, then q75, which has no value for the last day.
+    assert choice(130.0) == choice(0.0) == [("q667", 100.0)] * 2 + [("q75", 120.0)] * 2 + [("q75", 100.0)]

@@ -127,3 +127,34 @@ def era_overlay(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
             .withColumn("gap_during", F.col("during_mean") - F.col("pre_mean"))
             .withColumn("gap_post", F.col("post_mean") - F.col("pre_mean")))
 
+
+def daily_regimes(daily: DataFrame, days: int = 28, min_days: int = 21, min_change: float = 0.1,
+                  spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Number the regimes of each series: stretches of dates between lasting jumps of its mean load.
+
+    A date is a candidate if the mean over the `days` dates from it on differs from that over the `days` before
+    by at least `min_change`, with `min_days` of readings on both sides. Of candidates less than `days` apart
+    only the largest change is a break, the earliest among equal ones. Changes are compared to nine decimals,
+    so that the unit of the loads decides nothing. `change` is set on breaks only.
+    """
+    k = spec.key
+    by_date = Window.partitionBy(k).orderBy("day_no")
+    before, after = by_date.rangeBetween(-days, -1), by_date.rangeBetween(0, days - 1)
+    levels = (daily.withColumn("day_no", F.unix_date("date"))
+              .withColumn("before", F.avg("mean_load").over(before)).withColumn("n_before", F.count("mean_load").over(before))
+              .withColumn("after", F.avg("mean_load").over(after)).withColumn("n_after", F.count("mean_load").over(after))
+              .withColumn("change", F.when(F.col("before") > 0, F.col("after") / F.col("before") - 1)))
+    size = F.round(F.abs("change"), 9)
+    enough = F.least("n_before", "n_after") >= min_days
+    near = by_date.rangeBetween(1 - days, days - 1)
+    ranked = levels.withColumn("rank", F.when(enough & (size >= min_change), F.struct(size.alias("size"), (-F.col("day_no")).alias("earliest"))))
+    breaks = ranked.withColumn("is_break", F.coalesce(F.col("rank") == F.max("rank").over(near), F.lit(False)))
+    number = F.count_if("is_break").over(by_date.rangeBetween(Window.unboundedPreceding, 0)) + 1
+    return breaks.select(k, "date", "mean_load", number.cast("int").alias("regime_no"), F.when(F.col("is_break"), F.col("change")).alias("change"))
+
+
+def regime_summary(numbered: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per regime of `daily_regimes`: its dates, mean load and the jump that began it in percent."""
+    return numbered.groupBy(spec.key, "regime_no").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.avg("mean_load").alias("mean_kw"),
+        (100 * F.max("change")).alias("change_pct"))

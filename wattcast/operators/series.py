@@ -49,6 +49,26 @@ def dense_grid(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
             .select(k, t, v, F.col(v).isNull().alias("is_missing")))
 
 
+def complete_series(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """The dense grid with every missing slot estimated from clean readings.
+
+    An estimate is the mean of the readings one week before and after the slot, or the one
+    that exists. Without either it lies on the straight line between the readings around the gap.
+    Each reading unfolds into itself and the gap behind it, so the grid needs no join.
+    """
+    k, t, v = spec.key, spec.time, spec.value
+    step = F.col("slot_no") - F.col("_from")
+    unfolded = (clean.select(k, t, v).withColumn("_from", slot_number(F.col(t), spec))
+                .withColumn("_next_no", F.lead("_from").over(by_series(spec))).withColumn("_next_kw", F.lead(v).over(by_series(spec)))
+                .withColumn("slot_no", F.explode(F.sequence("_from", F.coalesce(F.col("_next_no") - 1, F.col("_from")))))
+                .withColumn("_line", F.col(v) + (F.col("_next_kw") - F.col(v)) * step / (F.col("_next_no") - F.col("_from")))
+                .withColumn(t, F.col(t) + slot_interval(step.cast("int"), spec)).withColumn(v, F.when(step == 0, F.col(v))))
+    week = 7 * spec.slots_per_day
+    rows = unfolded.withColumn("_before", value_slots_back(week, spec)).withColumn("_after", value_slots_back(-week, spec))
+    estimate = F.coalesce((F.col("_before") + F.col("_after")) / 2, "_before", "_after", "_line")
+    return rows.select(k, t, F.coalesce(v, estimate).alias(v), F.col(v).isNull().alias("is_estimated"))
+
+
 def gap_runs(clean: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Maximal runs of missing slots inside each series, found from consecutive clean stamps."""
     k, t = spec.key, spec.time

@@ -35,6 +35,41 @@ def peak_hybrid(wide: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
                     fallback.alias("used_fallback")))
 
 
+def tariff_prices(tariffs: DataFrame) -> DataFrame:
+    """Both bands of every tariff; a band without a price costs nothing."""
+    bands = tariffs.select("tariff").distinct().withColumn("is_peak_hour", F.explode(F.array(F.lit(0), F.lit(1))))
+    return bands.join(tariffs, ["tariff", "is_peak_hour"], "left").fillna(0.0, ["c_under", "c_over"])
+
+
+def rolling_choice(clean: DataFrame, wide: DataFrame, tariffs: DataFrame, candidates=("q667", "q75", "mse"), first_day: int = 8,
+                   last_day: int = 2, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per tariff, series, date and band the candidate that cost least from `first_day` to `last_day` days before.
+
+    Only slots with a reading and all candidates count; ties, and dates without such slots, go to the earlier
+    candidate. Energies are summed per date before they meet the tariffs. Every slot with a value of the first
+    candidate is returned with its chosen forecast, its reading (null if absent) and its prices.
+    """
+    k, t, v = spec.key, spec.time, spec.value
+    day = [k, "day_no", "is_peak_hour"]
+    slots = (wide.where(F.col(candidates[0]).isNotNull()).select(k, t, *candidates).join(clean.select(k, t, v), [k, t], "left")
+             .withColumn("is_peak_hour", is_peak_hour(F.col(t), spec)).withColumn("day_no", F.unix_date(F.to_date(t))))
+    y, complete = F.col(v), F.col(v).isNotNull()
+    for name in candidates:
+        complete &= F.col(name).isNotNull()
+    energies = [F.sum(F.when(complete, energy(y, F.col(name), spec))).alias(f"{side}_{name}")
+                for name in candidates for side, energy in (("under", under_kwh), ("over", over_kwh))]
+    recent = Window.partitionBy(k, "is_peak_hour").orderBy("day_no").rangeBetween(-first_day, -last_day)
+    daily = slots.groupBy(*day).agg(*energies)
+    sums = daily.select(*day, *(F.coalesce(F.sum(name).over(recent), F.lit(0.0)).alias(name) for name in daily.columns[3:]))
+    costs = [F.struct((F.col("c_under") * F.col(f"under_{name}") + F.col("c_over") * F.col(f"over_{name}")).alias("cost"),
+                      F.lit(i).alias("rank"), F.lit(name).alias("model")) for i, name in enumerate(candidates)]
+    # A tariff has one row per band.
+    choices = sums.join(F.broadcast(tariff_prices(tariffs)), "is_peak_hour").select(
+        *day, "tariff", "c_under", "c_over", F.array_min(F.array(*costs))["model"].alias("chosen_model"))
+    chosen = F.coalesce(*(F.when(F.col("chosen_model") == name, F.col(name)) for name in candidates), candidates[0])
+    return slots.join(choices, day).withColumn("forecast_kw", chosen).drop("day_no")
+
+
 def floor_and_fallback(wide: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Complete non-negative q667, q75, p10 and p90 per slot; missing models are scaled q667."""
     k, t = spec.key, spec.time

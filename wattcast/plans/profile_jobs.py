@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattcast.operators import profiles, regimes
 from wattcast.plans.feature_jobs import Inputs
+from wattcast.plans.ingest import run_folder
+from wattcast.session import store
 from wattcast.sources import readings
 from wattcast.sources.calendar import HOLIDAY_DATES_SQL
 from wattcast.sources.readings import CLEAN_READINGS_SQL
@@ -82,6 +85,15 @@ def era_overlay(spark: SparkSession, root: str) -> DataFrame:
     return regimes.era_overlay(Inputs(spark, root).clean)
 
 
+def regime_detection(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Lasting jumps in each series' load level, found from the data; the regime of every clean slot is stored as a feature."""
+    clean = store(Inputs(spark, root).clean, "regime-readings")
+    numbered = store(regimes.daily_regimes(profiles.daily_mean(clean)), "daily-regimes")
+    slots = clean.withColumn("date", F.to_date("ts")).join(numbered, ["series_id", "date"]).select("series_id", "ts", "regime_no")
+    slots.write.mode("overwrite").parquet(out_dir or run_folder(spark, "slot-regimes"))
+    return regimes.regime_summary(numbered)
+
+
 # Reference SQL (DuckDB).
 _CLEAN = f"clean AS ({CLEAN_READINGS_SQL})"
 _SPLIT = """CASE WHEN date <= DATE '2019-09-30' THEN 'train' WHEN date <= DATE '2019-12-31' THEN 'dev'
@@ -248,3 +260,21 @@ SELECT series_id, day_no, pre_mean, during_mean, post_mean, during_mean - pre_me
        post_mean - pre_mean AS gap_post
 FROM w WHERE k = 3
 """
+
+REGIME_DETECTION_SQL = f"""WITH d AS ({DAILY_MEAN_LOAD_SQL}),
+l AS (SELECT series_id, date, mean_load, after / before - 1 AS change,
+             before > 0 AND n_before >= 21 AND n_after >= 21 AND round(abs(after / before - 1), 9) >= 0.1 AS candidate
+      FROM (SELECT *, avg(mean_load) OVER b AS before, count(mean_load) OVER b AS n_before,
+                   avg(mean_load) OVER a AS after, count(mean_load) OVER a AS n_after
+            FROM d WINDOW b AS (PARTITION BY series_id ORDER BY date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING),
+                          a AS (PARTITION BY series_id ORDER BY date RANGE BETWEEN CURRENT ROW AND INTERVAL 27 DAY FOLLOWING))),
+c AS (SELECT series_id, date, change, round(abs(change), 9) AS size FROM l WHERE candidate),
+breaks AS (SELECT * FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM c o WHERE o.series_id = c.series_id AND o.date <> c.date AND abs(date_diff('day', o.date, c.date)) < 28
+                      AND (o.size > c.size OR o.size = c.size AND o.date < c.date))),
+r AS (SELECT l.series_id, l.date, l.mean_load, b.change,
+             CAST(1 + count(b.date) OVER (PARTITION BY l.series_id ORDER BY l.date) AS INT) AS regime_no
+      FROM l LEFT JOIN breaks b ON b.series_id = l.series_id AND b.date = l.date)
+SELECT series_id, regime_no, min(date) AS start_date, max(date) AS end_date, avg(mean_load) AS mean_kw, 100 * max(change) AS change_pct
+FROM r GROUP BY 1, 2
+"""

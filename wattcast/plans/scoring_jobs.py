@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcast.config import DEFAULT_SPEC, SeriesSpec
+from wattcast.functions.money import over_kwh, under_kwh
 from wattcast.operators import residuals, scoring, series, strategy
 from wattcast.plans.ingest import run_folder
+from wattcast.session import store
 from wattcast.sources import forecasts, readings
 from wattcast.sources.forecasts import LATEST_FORECASTS_SQL
 from wattcast.sources.readings import CLEAN_READINGS_SQL
@@ -112,6 +114,23 @@ def _peak_rows(b: Backtest) -> DataFrame:
     return strategy.peak_rows(b.clean, wide, strategy.peak_hybrid(wide, b.spec), b.spec)
 
 
+def rolling_model_choice(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per tariff the forecast that cost least lately; its penalty per series is stored beside that of the peak hybrid."""
+    b = Backtest(spark, root)
+    wide = store(b.wide, "wide-forecasts")
+    slots = store(strategy.rolling_choice(b.clean, wide, b.tables.tariff_bands, spec=b.spec), "rolling-choice")
+    scored = slots.where("load_kw is not null").join(b.hybrid(wide).select("series_id", "ts", "hybrid_kw"), ["series_id", "ts"])
+
+    def penalty(forecast: str) -> Column:
+        y, f = F.col("load_kw"), F.col(forecast)
+        return F.sum(F.col("c_under") * under_kwh(y, f, b.spec) + F.col("c_over") * over_kwh(y, f, b.spec))
+
+    costs = scored.groupBy("tariff", "series_id").agg(F.count("*").alias("n_slots"), penalty("forecast_kw").alias("penalty"),
+                                                      penalty("hybrid_kw").alias("hybrid_penalty"))
+    costs.write.mode("overwrite").parquet(out_dir or run_folder(spark, "rolling-choice-costs"))
+    return slots.select("tariff", "series_id", "ts", "is_peak_hour", "chosen_model", "forecast_kw", "load_kw")
+
+
 def peak_strategy_saving(spark: SparkSession, root: str) -> DataFrame:
     return strategy.peak_strategy_saving(_peak_rows(Backtest(spark, root)))
 
@@ -468,3 +487,25 @@ SELECT series_id, ts, load_kw, widen_kw, p10 - widen_kw AS p10_adj, p90 + widen_
        load_kw BETWEEN p10 AND p90 AS was_inside, load_kw BETWEEN p10 - widen_kw AND p90 + widen_kw AS is_inside
 FROM q
 """
+
+ROLLING_MODEL_CHOICE_SQL = f"""WITH {_BASE},
+s AS (SELECT w.series_id, w.ts, CAST(w.ts AS DATE) AS date, CAST(hour(w.ts) BETWEEN 18 AND 21 AS INT) AS is_peak_hour,
+             w.q667, w.q75, w.mse, c.load_kw
+      FROM wide w LEFT JOIN clean c USING (series_id, ts) WHERE w.q667 IS NOT NULL),
+m AS (SELECT series_id, date, is_peak_hour, load_kw AS y, unnest([q667, q75, mse]) AS f, unnest(['q667', 'q75', 'mse']) AS model,
+             unnest([1, 2, 3]) AS rank
+      FROM s WHERE load_kw IS NOT NULL AND q75 IS NOT NULL AND mse IS NOT NULL),
+e AS (SELECT series_id, date, is_peak_hour, model, rank, sum(greatest(y - f, 0) * 0.25) AS u, sum(greatest(f - y, 0) * 0.25) AS o
+      FROM m GROUP BY ALL),
+p AS (SELECT t.tariff, d.series_id, d.date, d.is_peak_hour, e.model, e.rank, sum(t.c_under * e.u + t.c_over * e.o) AS cost
+      FROM (SELECT DISTINCT series_id, date, is_peak_hour FROM s) d
+      JOIN e ON e.series_id = d.series_id AND e.is_peak_hour = d.is_peak_hour AND date_diff('day', e.date, d.date) BETWEEN 2 AND 8
+      JOIN tariff_bands t ON t.is_peak_hour = d.is_peak_hour GROUP BY ALL),
+b AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY tariff, series_id, date, is_peak_hour ORDER BY cost, rank) = 1),
+r AS (SELECT t.tariff, s.series_id, s.ts, s.is_peak_hour, coalesce(b.model, 'q667') AS chosen_model, s.q667, s.q75, s.mse, s.load_kw
+      FROM s CROSS JOIN (SELECT DISTINCT tariff FROM tariff_bands) t
+      LEFT JOIN b ON b.tariff = t.tariff AND b.series_id = s.series_id AND b.date = s.date AND b.is_peak_hour = s.is_peak_hour)
+SELECT tariff, series_id, ts, is_peak_hour, chosen_model,
+       coalesce(CASE chosen_model WHEN 'q75' THEN q75 WHEN 'mse' THEN mse END, q667) AS forecast_kw, load_kw
+FROM r
+"""

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wattcast.config import DEFAULT_SPEC, SeriesSpec
 from wattcast.functions.time import ntz
 from wattcast.operators import series
+from wattcast.plans.ingest import run_folder
 from wattcast.sources import readings
 from wattcast.sources.readings import CLEAN_READINGS_SQL, VALIDATED_READINGS_SQL
 from wattcast.sources.tables import Tables
+from wattcast.streaming.upsert import write_partitioned
 
 
 def clean_from(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
@@ -21,6 +23,14 @@ def dense_series_grid(spark: SparkSession, root: str) -> DataFrame:
     return series.dense_grid(clean_from(spark, root))
 
 
+def completed_load_series(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every slot of each series with its reading or an estimate, stored by year, so that totals don't dip at gaps."""
+    out = out_dir or run_folder(spark, "completed-series")
+    completed = series.complete_series(clean_from(spark, root))
+    write_partitioned(completed.withColumn("year", F.year("ts")), out, "year")
+    return spark.read.parquet(out).select(*completed.columns)
+
+
 def gap_report(spark: SparkSession, root: str) -> DataFrame:
     return series.gap_runs(clean_from(spark, root))
 
@@ -111,6 +121,23 @@ SELECT g.series_id, g.ts, c.load_kw, c.load_kw IS NULL AS is_missing
 FROM g LEFT JOIN clean c USING (series_id, ts)
 """
 
+COMPLETED_LOAD_SERIES_SQL = f"""WITH g AS ({DENSE_SERIES_GRID_SQL}),
+n AS (SELECT *, last_value(CASE WHEN NOT is_missing THEN ts END IGNORE NULLS) OVER past AS t0,
+             last_value(load_kw IGNORE NULLS) OVER past AS y0,
+             first_value(CASE WHEN NOT is_missing THEN ts END IGNORE NULLS) OVER later AS t1,
+             first_value(load_kw IGNORE NULLS) OVER later AS y1
+      FROM g WINDOW past AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    later AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT n.series_id, n.ts,
+       CASE WHEN NOT n.is_missing THEN n.load_kw
+            WHEN b.load_kw IS NOT NULL OR a.load_kw IS NOT NULL
+            THEN (coalesce(b.load_kw, a.load_kw) + coalesce(a.load_kw, b.load_kw)) / 2
+            ELSE y0 + (y1 - y0) * epoch(n.ts - t0) / epoch(t1 - t0) END AS load_kw,
+       n.is_missing AS is_estimated
+FROM n LEFT JOIN g b ON b.series_id = n.series_id AND b.ts = n.ts - INTERVAL 7 DAY
+LEFT JOIN g a ON a.series_id = n.series_id AND a.ts = n.ts + INTERVAL 7 DAY
+"""
+
 GAP_REPORT_SQL = f"""{_CLEAN},
 s AS (SELECT series_id, ts, lag(ts) OVER (PARTITION BY series_id ORDER BY ts) AS prev FROM clean)
 SELECT series_id, prev + INTERVAL 15 MINUTE AS gap_start, ts - INTERVAL 15 MINUTE AS gap_end,

@@ -22,7 +22,7 @@ from wattcast.streaming.upsert import upsert_partitions
 QUARANTINE_COLUMNS = ("reading_id", "series_id", "stamp", "reason", "received_at")
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def latest_receipts(rows: DataFrame) -> DataFrame:
     """One row per (series_id, ts): the greatest (received_at, reading_id)."""
     winner = F.max(F.struct("received_at", "reading_id", "load_kw", "quality", "zone_code"))
     return (rows.groupBy("series_id", "ts").agg(winner.alias("w"))
@@ -41,7 +41,7 @@ def merge_raw_batch(spark: SparkSession, batch: DataFrame, clean_table: str, qua
     batch = batch.persist()
     try:
         candidates = readings.clean_readings(batch, spec).withColumn("date", F.to_date("ts"))
-        upsert_partitions(spark, clean_table, candidates, "date", _latest)
+        upsert_partitions(spark, clean_table, candidates, "date", latest_receipts)
         rejects = (readings.with_validation(batch, spec).filter(F.col("reason").isNotNull())
                    .select(*QUARANTINE_COLUMNS).withColumn("arrival_date", F.to_date("received_at")))
         upsert_partitions(spark, quarantine_table, rejects, "arrival_date", _first_reject)

@@ -151,6 +151,20 @@ def test_similar_texts_of_one_template_meet_as_among_all_pairs(spark, block_memb
     assert {r.doc_id: r.root for r in similar_texts(marks, block_members=block_members).collect()} == {i: x for i, x in enumerate(root) if i != x}
 
 
+def test_most_similar_pairs_are_found_though_only_banded_ones_are_compared(spark):
+    texts = []
+    for i in range(150):
+        own = prose(1000 + i, 200)
+        cut = len(own) * (i % 30) // 100  # up to 29 percent of the end is replaced
+        texts += [own, own[:len(own) - cut] + prose(5000 + i, 200)[:cut]]
+    marks = fingerprints(documents(spark, texts)).cache()
+    data = np.array([np.frombuffer(bytes.fromhex(r.fingerprint), dtype=np.uint8) for r in sorted(marks.collect())])
+    alike = [(i, j) for i in range(len(data)) for j in i + 1 + np.flatnonzero((data[i + 1:] == data[i]).mean(axis=1) >= 0.75)]
+    root = {r.doc_id: r.root for r in similar_texts(marks).collect()}
+    found = [root.get(i, i) == root.get(j, j) for i, j in alike]
+    assert len(alike) > 80 and np.mean(found) >= 0.9
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (101, 100), (7, 7), (None, 3)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()

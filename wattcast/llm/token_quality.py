@@ -1,26 +1,30 @@
-"""Quality rules: plain counts, then how well a public vocabulary fits the text.
+"""Quality rules: plain counts, then how well public vocabularies fit the text.
 
 Prose of one language takes a steady number of characters per token, seldom falls back
 to tokens that are parts of characters, and spreads over many tokens. Symbols, shouting,
 garbled bytes and lists of one word do not. For each language the job takes quartiles of
 these three measures over all documents and rejects what lies many interquartile ranges
-outside. Documents without a language are judged among those of their script.
+outside under any vocabulary. Documents without a language are judged among those of their script.
 """
 
 from __future__ import annotations
 
+import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.byte_tokens import encoding, shared_ranks, vocabulary_path
+from wattcast.llm.byte_tokens import encoding, shared_ranks
 from wattcast.llm.tables import bounded, lookup_table, store, utf8
 from wattcast.llm.word_hashes import hash_many, hash_windows
 
+# Rank files: one made from many languages, one from English.
+VOCABULARIES = ("byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken")
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -92,15 +96,22 @@ def _is_whole(token: bytes) -> bool:
     return True
 
 
-def quality_measures(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """One row per row of `docs` (doc_id, text, lang): the counts, the three measures and the band's name."""
-    ranks = shared_ranks(docs.sparkSession, vocabulary or vocabulary_path())
+def _fragments(tokenizer: tiktoken.Encoding) -> np.ndarray:
+    """For every id whether its token holds part of a character."""
+    fragments = np.ones(tokenizer.n_vocab, dtype=bool)
+    for token in tokenizer.token_byte_values():
+        fragments[tokenizer.encode_single_token(token)] = not _is_whole(token)
+    return fragments
+
+
+def quality_measures(docs: DataFrame, vocabularies: Sequence[str] | None = None) -> DataFrame:
+    """One row per row of `docs` (doc_id, text, lang): the counts, the band's name and three measures, each a list by vocabulary."""
+    paths = vocabularies or [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in VOCABULARIES]
+    ranks = [shared_ranks(docs.sparkSession, path) for path in paths]
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoding(ranks.value)
-        fragments = np.ones(tokenizer.n_vocab, dtype=bool)
-        for token in tokenizer.token_byte_values():
-            fragments[tokenizer.encode_single_token(token)] = not _is_whole(token)
+        tokenizers = [encoding(shared.value) for shared in ranks]
+        fragments = [_fragments(tokenizer) for tokenizer in tokenizers]
         for batch in bounded(batches):
             texts, rows = utf8(batch, "text"), []
             langs = batch.column("lang").to_pylist()
@@ -110,40 +121,41 @@ def quality_measures(docs: DataFrame, vocabulary: str | None = None) -> DataFram
                     text = data.decode()
                     by_byte = np.bincount(np.frombuffer(data, dtype=np.uint8), minlength=256)
                     own = words[bounds[i]:bounds[i + 1]]
-                    ids = np.array(tokenizer.encode_ordinary(text), dtype=np.int64)
+                    fits = [_fertility(text, np.array(tokenizer.encode_ordinary(text), dtype=np.int64), partial)
+                            for tokenizer, partial in zip(tokenizers, fragments, strict=True)]
                     rows.append((len(own), by_byte[_STARTS].sum(), by_byte[list(SYMBOLS)].sum(), _repeated_lines(data), _repeated_words(own),
-                                 *_fertility(text, ids, fragments), langs[first + i] or _script(text)))
+                                 *zip(*fits, strict=True), langs[first + i] or _script(text)))
             columns = list(zip(*rows, strict=True)) or [[]] * 9
-            kinds = [pa.int64()] * 5 + [pa.float64()] * 3 + [pa.string()]
+            kinds = [pa.int64()] * 5 + [pa.list_(pa.float64())] * 3 + [pa.string()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True))],
                                              ["doc_id", *_COUNTS, *_MEASURES, "band"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    return docs.mapInArrow(measure, ", ".join(["doc_id long", *(f"{c} long" for c in _COUNTS), *(f"{m} double" for m in _MEASURES), "band string"]))
+    return docs.mapInArrow(measure, ", ".join(["doc_id long", *(f"{c} long" for c in _COUNTS), *(f"{m} array<double>" for m in _MEASURES), "band string"]))
 
 
-def judge_quality(docs: DataFrame, vocabulary: str | None = None, ranges: float = BAND_RANGES) -> DataFrame:
+def judge_quality(docs: DataFrame, vocabularies: Sequence[str] | None = None, ranges: float = BAND_RANGES) -> DataFrame:
     """One row per row of `docs` (doc_id, text, lang): counts, measures, base_failed, kept.
 
     base_failed: under 20 words, or over 30 percent of the words lie in windows of 8
     words that the text repeats. kept: not base_failed and inside all three bands of its
-    language. Only documents that pass the base rules shape the bands.
+    language under each vocabulary. Only documents that pass the base rules shape the bands.
+    `vocabularies` are paths of rank files; the default ones lie in the folder TOKENIZER_DIR.
 
     A null or empty text has no words and fails. A missing language is replaced by the
     script of the text's first letter. Repeated rows are judged alike; null ids are
     kept as they are. Other columns are ignored.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    measured = store(quality_measures(docs, vocabulary).withColumn("base_failed", failed), "quality")
+    measured = store(quality_measures(docs, vocabularies).withColumn("base_failed", failed), "quality")
+    each = [(m, i) for m in _MEASURES for i in range(len(vocabularies or VOCABULARIES))]
     quartiles = (measured.where("not base_failed").groupBy("band")
-                 .agg(*(F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"{m}_quartiles") for m in _MEASURES)))
-
-    def inside(measure: str) -> F.Column:
-        low, high = F.col(f"{measure}_quartiles")[0], F.col(f"{measure}_quartiles")[1]
-        slack = ranges * F.greatest(high - low, F.lit(LEAST_RANGE[measure]))
-        return F.col(measure).between(low - slack, high + slack)
-
-    within = inside("chars_per_token") & inside("fragment_share") & inside("entropy_share")
+                 .agg(*(F.percentile_approx(F.col(m)[i], [0.25, 0.75], 10_000).alias(f"{m}_{i}") for m, i in each)))
+    within = F.lit(True)
+    for m, i in each:
+        low, high = F.col(f"{m}_{i}")[0], F.col(f"{m}_{i}")[1]
+        slack = ranges * F.greatest(high - low, F.lit(LEAST_RANGE[m]))
+        within &= F.col(m)[i].between(low - slack, high + slack)
     return (measured.join(lookup_table(quartiles, "bands", MOST_BROADCAST_BANDS), "band", "left")
             .select("doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"), *_MEASURES, "band"))
 

@@ -190,7 +190,7 @@ def residual_quantile_forecast(spark: SparkSession, root: str) -> DataFrame:
 def tariff_what_if(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Score the seven strategies under both tariffs; write the scorecard and per-slot forecasts as CSV."""
     b = Backtest(spark, root)
-    strategies = b.strategies()
+    strategies = store(b.strategies(), "strategies")
     card = strategy.tariff_what_if(strategies, b.tables.tariff_bands)
     out = out_dir or run_folder(spark, "tariff-what-if")
     card.write.mode("overwrite").option("header", True).csv(os.path.join(out, "strategy_scorecard"))

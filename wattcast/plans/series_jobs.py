@@ -81,11 +81,12 @@ def duplicate_restatement_report(spark: SparkSession, root: str, spec: SeriesSpe
 
     The kept row of each slot is found with a window over (series_id, ts), so
     raw rows are shuffled once and then reduced per series with partial aggregation.
+    Rows without a readable stamp belong to no slot and are spread by their reading_id.
     """
     v = readings.with_validation(Tables(spark, root).load_readings, spec)
     valid = F.col("reason").isNull()
     kept = F.max(F.when(valid, F.struct("received_at", "reading_id", "load_kw"))).over(
-        Window.partitionBy("series_id", "ts"))
+        Window.partitionBy("series_id", "ts", F.when(F.col("ts").isNull(), F.col("reading_id"))))
     rows = v.withColumn("kept", kept)
     is_kept = valid & (F.col("reading_id") == F.col("kept.reading_id"))
     extra = valid & ~is_kept

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.tables import bounded, store, utf8
+from wattcast.llm.tables import MOST_BROADCAST_IDS, bounded, lookup_table, store, utf8
 
 DIMENSIONS = 4096
 CENTROIDS = 4
@@ -98,6 +98,15 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, DIMENSIONS)), pa.array(np.append(texts, total))], ["dimension", "n"])
 
 
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-gram counts of each text, which take the same space however long it is."""
+    for batch in bounded(batches):
+        lowered = _lower(batch)
+        for first in range(0, len(lowered), _TEXTS_AT_ONCE):
+            counts = ngram_counts(lowered[first:first + _TEXTS_AT_ONCE])
+            yield pa.RecordBatch.from_arrays([batch.column("lang").slice(first, len(counts)), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
+
+
 def _fit_centroids(vectors: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means, started from texts far from one another."""
     chosen = [vectors.mean(axis=0)]
@@ -141,11 +150,11 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centro
 
     shares = labelled.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
     drawn = (F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-    sampled = store(labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(drawn | (F.col("share") >= 1)).select("lang", "text"), "labelled")
+    sampled = labelled.select("doc_id", "text", "lang").join(lookup_table(shares, "languages", MOST_BROADCAST_IDS), "lang").where(drawn | (F.col("share") >= 1))
+    counted = store(sampled.select("lang", "text").mapInArrow(_counted, "lang string, counts binary"), "labelled")
 
     def fit(group: pa.Table) -> pa.Table:
-        texts = [t.decode().lower().encode() for t in group.column("text").cast(pa.large_binary()).to_pylist()]
-        counts = np.concatenate([ngram_counts([t]) for t in texts])
+        counts = np.stack([np.frombuffer(c, dtype=np.float32) for c in group.column("counts").to_pylist()])
         vectors = _vectors(counts, idf)
         found = _fit_centroids(vectors, centroids)
         classes, cosines = _length_class(counts), (vectors @ found.T).max(axis=1)
@@ -154,7 +163,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, centro
         return pa.table({"lang": [group.column("lang")[0].as_py()] * len(rows), "class": pa.array([r[0] for r in rows], pa.int64()),
                          "numbers": pa.array([r[1] for r in rows], pa.list_(pa.float32()))})
 
-    rows = sorted(sampled.groupBy("lang").applyInArrow(fit, "lang string, class long, numbers array<float>").collect(), key=lambda r: (r["lang"], r["class"]))
+    rows = sorted(counted.groupBy("lang").applyInArrow(fit, "lang string, class long, numbers array<float>").collect(), key=lambda r: (r["lang"], r["class"]))
     own = [r for r in rows if r["class"] == -1]
     reached = {length: np.concatenate([r["numbers"] for r in rows if r["class"] == length]) for length in {r["class"] for r in rows} - {-1}}
     return LanguageModel([r["lang"] for r in own], np.array([r["numbers"] for r in own], dtype=np.float32), idf, _limits(reached))

@@ -1,5 +1,6 @@
 """Shards, source mixtures and the whole pipeline."""
 
+import os
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,6 +10,8 @@ import corpus_pipeline
 from tests.llm.rows import ODD_TEXTS, documents, empty, prose
 from wattcast.llm.sharding import assign_shards, write_shards
 from wattcast.llm.source_mixing import mix_sources, repeat_by_source
+from wattcast.llm.tables import stored_tables
+from wattcast.session import ensure_checkpoint_dir
 
 
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
@@ -33,6 +36,11 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
     read = spark.read.parquet(str(tmp_path / "shards"))
     assert read.select("shard").distinct().count() == 4
     assert sorted(map(str, read.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    named = docs.withColumnRenamed("source", "shard")
+    write_shards(named, str(tmp_path / "named"), shards=4)
+    read = spark.read.parquet(str(tmp_path / "named"))
+    assert read.select("document_shard").distinct().count() == 4
+    assert sorted(map(str, read.select(named.columns).collect())) == sorted(map(str, named.collect()))
 
 
 def test_mixture_keeps_every_document_and_limits_repeats(spark):
@@ -96,6 +104,17 @@ def test_every_stage_keeps_clean_documents_and_their_columns(spark):
     assert tokens.count() == docs.count() and tokens.where("n_tokens = 0").count() == 0
 
 
+def test_a_run_leaves_only_what_its_result_reads(spark, tmp_path):
+    documents(spark, [prose(i, 60) for i in range(30)]).write.parquet(str(tmp_path / "documents.parquet"))
+    scratch = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(scratch))
+    with stored_tables() as last_step:
+        tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert tokens.count() == 30
+    left = set(os.listdir(scratch)) - before - {os.path.basename(path) for path in last_step}
+    assert [name.split("-")[0] for name in left] == ["mixing"]
+
+
 def test_stages_take_empty_tables(spark):
     docs = empty(spark)
     for _, stage in corpus_pipeline.STAGES:

@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.rows import ODD_TEXTS, WORD, documents, empty, prose
 from wattcast.llm import near_duplicates as near_duplicates_module
-from wattcast.llm import word_hashes
+from wattcast.llm import repeated_passages, word_hashes
 from wattcast.llm.components import components
 from wattcast.llm.edit_fingerprints import edit_trial, fingerprints, similar_texts
 from wattcast.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -79,8 +79,12 @@ def test_rows_without_id_are_kept(spark):
     assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in found) == [("1", "1", True), ("None", "None", True), ("None", "None", True)]
 
 
-def test_passages_match_a_scan_in_order(spark):
-    texts = corpus()
+@pytest.mark.parametrize("rows_per_task", [repeated_passages.ROWS_PER_TASK, 3])
+def test_passages_match_a_scan_in_order(spark, monkeypatch, rows_per_task):
+    if rows_per_task == 3:  # frequent hashes then spread over several tasks
+        monkeypatch.setattr(repeated_passages, "ROWS_PER_TASK", 3)
+        monkeypatch.setattr(repeated_passages, "SAMPLED_OF", 1)
+    texts = corpus() + [prose(77, 60) + f" end {i}" for i in range(20)]
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         words = WORD.findall(text or "")
@@ -115,6 +119,14 @@ def test_edited_texts_follow_the_next_document(spark):
     assert np.mean([found[i].near_edited for i in long]) > 0.7
 
 
+def test_a_very_long_text_has_a_fingerprint_of_its_whole(spark):
+    long = prose(1, 50_000)
+    texts = [long, long, long[:-1000] + prose(2, 150), prose(3, 50)]
+    found = {r.doc_id: r for r in edit_trial(documents(spark, texts)).collect()}
+    assert found[0].n_chars == len(long) > 200_000 and found[0].fingerprint == found[1].fingerprint
+    assert found[0].near_next == 1 and 0.9 < found[1].near_next and found[2].near_next < 0.3
+
+
 @pytest.mark.parametrize("length", [12, 20, 50, 200])
 def test_short_unrelated_texts_are_not_alike(spark, length):
     rng = random.Random(length)

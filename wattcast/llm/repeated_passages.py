@@ -10,12 +10,13 @@ occurs. So two equal windows of 20 words, wherever they start, hold equal anchor
 3. removes the words that such windows cover, and those of windows repeated within the text.
 
 Steps 1 and 2 sort narrow rows of hash and document id and read each run of equal
-hashes as a stream, so a passage that a third of all documents share needs no memory.
+hashes as a stream, so a passage that many documents share needs no memory. Rows of a hash
+that is too frequent for one task are dealt to several, each with the earliest document's row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,12 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcast.llm.tables import bounded, store, utf8
+from wattcast.llm.tables import MOST_BROADCAST_IDS, bounded, lookup_table, store, utf8
 from wattcast.llm.word_hashes import hash_many, hash_windows
 
 WINDOW_WORDS = 20
 # Every difference modulo 13 is a difference of two of these residues.
 PERIOD, COVER = 13, (0, 1, 3, 9)
+# Rows of one hash that a task reads. One document in SAMPLED_OF tells which hashes have more.
+ROWS_PER_TASK = 1_000_000
+SAMPLED_OF = 1024
 
 _PAIR = "hash long, doc_id long"
 
@@ -102,9 +106,25 @@ def _shared(batches: Iterable[pa.RecordBatch], with_first: bool) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(hashes[out]), pa.array(docs[out])], ["hash", "doc_id"])
 
 
-def _per_document(rows: DataFrame, with_first: bool) -> DataFrame:
-    """(doc_id, hashes): the shared hashes of each document that has any."""
-    return (rows.repartition("hash").sortWithinPartitions("hash", "doc_id")
+def _frequent(docs: DataFrame, hashed: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """(hash, first, parts) of hashes with too many rows for one task: the smallest doc_id and the tasks needed."""
+    sampled = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("frequent")), F.lit(SAMPLED_OF)) == 0)
+    likely = hashed(sampled).groupBy("hash").count().where(F.col("count") > ROWS_PER_TASK // SAMPLED_OF).select("hash")
+    likely = lookup_table(likely, "likely", MOST_BROADCAST_IDS)
+    if likely.isEmpty():
+        return None
+    counted = hashed(docs).join(likely, "hash").groupBy("hash").agg(F.min("doc_id").alias("first"), F.ceil(F.count("*") / ROWS_PER_TASK).alias("parts"))
+    return lookup_table(counted, "frequent", MOST_BROADCAST_IDS)
+
+
+def _per_document(docs: DataFrame, hashed: Callable[[DataFrame], DataFrame], with_first: bool) -> DataFrame:
+    """(doc_id, hashes): the shared hashes of each document that has any. `hashed` gives the rows of some documents."""
+    rows, keys, frequent = hashed(docs), ["hash"], _frequent(docs, hashed)
+    if frequent is not None:
+        part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+        firsts = frequent.select("hash", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        rows, keys = rows.join(frequent, "hash", "left").select("hash", "doc_id", part.alias("part")).union(firsts), ["hash", "part"]
+    return (rows.repartition(*keys).sortWithinPartitions("hash", "doc_id").select("hash", "doc_id")
             .mapInArrow(partial(_shared, with_first=with_first), _PAIR)
             .groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")))
 
@@ -150,9 +170,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         raise ValueError(f"window must be at least {PERIOD} words")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where("doc_id is not null and text is not null")
-    anchors = store(_per_document(known.mapInArrow(partial(_anchors, window=window), _PAIR), True), "anchors")
-    around = known.join(anchors, "doc_id").mapInArrow(partial(_windows, window=window), _PAIR)
-    windows = store(_per_document(around, False), "windows")
+    anchors = store(_per_document(known, lambda some: some.mapInArrow(partial(_anchors, window=window), _PAIR), True), "anchors")
+    windows = store(_per_document(known.join(anchors, "doc_id"), lambda some: some.mapInArrow(partial(_windows, window=window), _PAIR), False), "windows")
     return docs.join(windows, "doc_id", "left").mapInArrow(
         partial(_kept, window=window), "doc_id long, n_words long, n_removed long, kept_text string")
 

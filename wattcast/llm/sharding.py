@@ -122,7 +122,11 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write all columns of `docs` to `path`, one folder shard=N per shard. One shuffle moves the texts."""
+    """Write all columns of `docs` to `path`, one folder shard=N per shard. One shuffle moves the texts.
+
+    If `docs` has a column shard of its own, the folders are named document_shard=N.
+    """
+    folder = "document_shard" if "shard" in map(str.lower, docs.columns) else "shard"
     keyed = docs.withColumns({"__size": _size(), "__place": _place()})
     plan = plan_shards(store(keyed.select(F.col("__size").alias("size"), F.col("__place").alias("place")), "places"), shards)
 
@@ -130,8 +134,8 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
     def home(number: pd.Series) -> pd.Series:
         return pd.Series(plan.shards[number].astype(np.int32))
 
-    (keyed.withColumn("__range", _range(plan.bounds, "__place")).repartition("__range").withColumn("shard", home("__range"))
-     .sortWithinPartitions("shard", "__place").drop("__size", "__place", "__range").write.partitionBy("shard").parquet(path))
+    (keyed.withColumn("__range", _range(plan.bounds, "__place")).repartition("__range").withColumn(folder, home("__range"))
+     .sortWithinPartitions(folder, "__place").drop("__size", "__place", "__range").write.partitionBy(folder).parquet(path))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ MOST_BROADCAST_IDS = 1_000_000
 # Texts that a task holds as Python objects at once.
 SLICE_BYTES = 1_000_000
 
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
 
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
@@ -44,9 +47,29 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(spark, f"{name}-{uuid.uuid4().hex}")
     with _setting(spark, _FREE_SHUFFLES, "true"):
         df.write.parquet(path)
+    if (made := _stored.get()) is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_tables() -> Iterator[list[str]]:
+    """The folders that `store` makes in the meantime, in order."""
+    made: list[str] = []
+    token = _stored.set(made)
+    try:
+        yield made
+    finally:
+        _stored.reset(token)
+
+
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders that `stored_tables` named, once nothing reads them any more."""
+    for path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def lookup_table(rows: DataFrame, name: str, most: int) -> DataFrame:
     """`rows`, stored, to join large rows with: sent to every executor if they are at most `most`.
 

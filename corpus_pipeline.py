@@ -2,7 +2,8 @@
 
 Each step takes the documents that the one before it kept, and all but the last return
 the same columns. Results are written as Parquet and read again between steps, so a
-lost executor never costs more than the step at hand.
+lost executor never costs more than the step at hand. What a finished step read and stored
+on its way is deleted, so shared storage holds about two versions of the corpus at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from wattcast.llm.language import keep_known_languages
 from wattcast.llm.near_duplicates import drop_near_duplicates
 from wattcast.llm.secrets import mask_secrets
 from wattcast.llm.source_mixing import repeat_by_source
-from wattcast.llm.tables import store
+from wattcast.llm.tables import discard, store, stored_tables
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +55,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table `documents` in `sf_dir`."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before: list[str] = []
     for name, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with stored_tables() as made:
+            docs = store(stage(spark, docs, sf_dir), name)
+        discard(spark, before + made[:-1])
+        before = made[-1:]
     return STAGES[-1][1](spark, docs, sf_dir)

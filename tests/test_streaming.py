@@ -82,25 +82,32 @@ def test_stream_restarts_and_replays_without_changing_the_result(spark, odd, tmp
     for path in files[:2]:
         os.link(path, os.path.join(landing, os.path.basename(path)))
     clean, quarantine, checkpoint = (str(tmp_path / n) for n in ("clean", "quarantine", "checkpoint"))
-    readings_merge.run_clean_stream(spark, landing, clean, quarantine, checkpoint)
+    readings_merge.run_clean_stream(spark, landing, clean, quarantine, checkpoint, max_files_per_trigger=1)
     os.link(files[2], os.path.join(landing, os.path.basename(files[2])))
-    readings_merge.run_clean_stream(spark, landing, clean, quarantine, checkpoint)
+    readings_merge.run_clean_stream(spark, landing, clean, quarantine, checkpoint, max_files_per_trigger=1)
     # Simulate a stop after the last micro-batch was applied but before it was committed.
     commits = os.path.join(checkpoint, "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    readings_merge.run_clean_stream(spark, landing, clean, quarantine, checkpoint)
+    readings_merge.run_clean_stream(spark, landing, clean, quarantine, checkpoint, max_files_per_trigger=1)
     raw = Tables(spark, odd).load_readings
     _same_rows(readings_merge.stored_clean(spark, clean), readings.clean_readings(raw))
     assert spark.read.parquet(quarantine).count() == readings.rejected_readings(raw).count()
 
 
+def test_a_backlog_of_small_files_is_merged_at_once(spark, odd, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(os.path.join(odd, "load_readings.parquet"), landing, 6)
+    _same_rows(readings_merge.streaming_clean_ingest(spark, odd, out_dir=out, source=landing), readings.clean_readings(Tables(spark, odd).load_readings))
+    assert [name for name in os.listdir(os.path.join(out, "checkpoint", "commits")) if name.isdigit()] == ["0"]
+
+
 def test_settlement_stream_matches_sql_after_all_arrivals(spark, odd, tmp_path):
     landing = str(tmp_path / "landing")
     _land(os.path.join(odd, "load_readings.parquet"), landing, 3)
-    got = settlement.streaming_settlement(spark, odd, out_dir=str(tmp_path / "out"), source=landing)
+    got = settlement.streaming_settlement(spark, odd, out_dir=str(tmp_path / "out"), source=landing, max_files_per_trigger=1)
     assert_matches(got, odd, settlement.STREAMING_SETTLEMENT_SQL, rtol=1e-9, atol=1e-6)
 
 
@@ -111,7 +118,7 @@ def test_load_watch_matches_sql_after_stops_and_replays(spark, odd, tmp_path):
     for batch in (files[2:], files[:2]):  # the oldest readings arrive last
         for path in batch:
             os.link(path, os.path.join(landing, os.path.basename(path)))
-        got = load_watch.extreme_load_watch(spark, odd, out_dir=out, source=landing)
+        got = load_watch.extreme_load_watch(spark, odd, out_dir=out, source=landing, max_files_per_trigger=1)
     assert got.count() > 0
     assert_matches(got, odd, load_watch.EXTREME_LOAD_WATCH_SQL, rtol=1e-9, atol=1e-6)
 

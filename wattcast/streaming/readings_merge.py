@@ -19,6 +19,10 @@ from wattcast.sources import readings
 from wattcast.sources.tables import LOAD_READINGS, Tables, stream_path, table_path
 from wattcast.streaming.upsert import upsert_partitions
 
+# Parquet bytes that a micro-batch takes at most. Each one rewrites the dates that it touches, so a backlog of
+# many small files must not become as many rewrites of the whole table.
+MICRO_BATCH_BYTES = 4 * 1024**3
+
 QUARANTINE_COLUMNS = ("reading_id", "series_id", "stamp", "reason", "received_at")
 
 
@@ -88,14 +92,14 @@ def clean_readings_merge(spark: SparkSession, root: str, out_dir: str | None = N
     return stored_clean(spark, clean_table)
 
 
-def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw readings as a stream of arriving files, oldest file first."""
-    return (spark.readStream.schema(LOAD_READINGS).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
+def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw readings as a stream of arriving files, oldest file first, in micro-batches of that many files or else of MICRO_BATCH_BYTES."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    return spark.readStream.schema(LOAD_READINGS).option(*limit).parquet(source)
 
 
 def run_clean_stream(spark: SparkSession, source: str, clean_table: str, quarantine_table: str, checkpoint: str,
-                     spec: SeriesSpec = DEFAULT_SPEC, max_files_per_trigger: int = 1):
+                     spec: SeriesSpec = DEFAULT_SPEC, max_files_per_trigger: int | None = None):
     """Upsert every micro-batch of arriving readings into the clean table until the source is drained.
 
     Progress is kept in `checkpoint`; a restarted run resumes from the last
@@ -112,11 +116,11 @@ def run_clean_stream(spark: SparkSession, source: str, clean_table: str, quarant
 
 
 def streaming_clean_ingest(spark: SparkSession, root: str, out_dir: str | None = None, source: str | None = None,
-                           spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+                           spec: SeriesSpec = DEFAULT_SPEC, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the readings ingest as a stream over the arriving files and return the clean table it keeps."""
     from wattcast.plans.ingest import run_folder
     out = out_dir or run_folder(spark, "clean-stream")
     src = source or stream_path(spark, table_path(root, "load_readings"))
     run_clean_stream(spark, src, os.path.join(out, "clean"), os.path.join(out, "quarantine"),
-                     os.path.join(out, "checkpoint"), spec)
+                     os.path.join(out, "checkpoint"), spec, max_files_per_trigger)
     return stored_clean(spark, os.path.join(out, "clean"))

@@ -59,7 +59,7 @@ def settle_touched_days(spark: SparkSession, batch: DataFrame, clean_table: str,
 
 
 def run_settlement_stream(spark: SparkSession, source: str, root: str, out: str, spec: SeriesSpec = DEFAULT_SPEC,
-                          max_files_per_trigger: int = 1):
+                          max_files_per_trigger: int | None = None):
     """Settle continuously over arriving readings until the source is drained; tables live under `out`."""
     clean_table, quarantine = os.path.join(out, "clean"), os.path.join(out, "quarantine")
     settlement_table = os.path.join(out, "settlement")
@@ -80,12 +80,12 @@ def run_settlement_stream(spark: SparkSession, source: str, root: str, out: str,
 
 
 def streaming_settlement(spark: SparkSession, root: str, out_dir: str | None = None, source: str | None = None,
-                         spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+                         spec: SeriesSpec = DEFAULT_SPEC, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run live settlement over the readings stream and return the settlement table."""
     from wattcast.plans.ingest import run_folder
     out = out_dir or run_folder(spark, "settlement-stream")
     src = source or stream_path(spark, table_path(root, "load_readings"))
-    run_settlement_stream(spark, src, root, out, spec)
+    run_settlement_stream(spark, src, root, out, spec, max_files_per_trigger)
     return spark.read.parquet(os.path.join(out, "settlement")).select(*SETTLEMENT_COLUMNS)
 
 

@@ -48,10 +48,12 @@ def high_load_episodes(clean: DataFrame, upper: DataFrame, meters: DataFrame, ob
 
 
 def run_watch_stream(spark: SparkSession, source: str, upper: DataFrame, table: str, checkpoint: str, spec: SeriesSpec = DEFAULT_SPEC,
-                     max_files_per_trigger: int = 1) -> None:
+                     max_files_per_trigger: int | None = None) -> None:
     """Merge arriving readings of slots in `upper` into `table` until the source is drained; a restart resumes from `checkpoint`."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        watched = readings.clean_readings(batch, spec).join(upper, [spec.key, spec.time], "left_semi")
+        # Most slots have no forecast, so readings are looked up before the latest receipt of each slot is chosen.
+        watched = (readings.valid_readings(batch, spec).join(upper, [spec.key, spec.time], "left_semi")
+                   .withColumn("zone_code", readings.clean_zone(F.col("zone_code"))).select(*readings.CLEAN_COLUMNS))
         upsert_partitions(spark, table, watched.withColumn("date", F.to_date(spec.time)), "date", latest_receipts)
 
     query = (read_raw_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply)
@@ -60,13 +62,13 @@ def run_watch_stream(spark: SparkSession, source: str, upper: DataFrame, table:
 
 
 def extreme_load_watch(spark: SparkSession, root: str, out_dir: str | None = None, source: str | None = None,
-                       spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+                       spec: SeriesSpec = DEFAULT_SPEC, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the watch over the readings stream and list the episodes above the P90 forecast for review."""
     tables, out = Tables(spark, root), out_dir or run_folder(spark, "load-watch")
     latest = forecasts.latest_forecasts(tables.issued_forecasts).where("model = 'p90'")
     upper = store(latest.select("series_id", "ts", F.col("forecast_kw").alias("upper_kw")), "upper-forecasts")
     watched = os.path.join(out, "watched")
-    run_watch_stream(spark, source or stream_path(spark, table_path(root, "load_readings")), upper, watched, os.path.join(out, "checkpoint"), spec)
+    run_watch_stream(spark, source or stream_path(spark, table_path(root, "load_readings")), upper, watched, os.path.join(out, "checkpoint"), spec, max_files_per_trigger)
     if not table_exists(spark, watched):
         return spark.createDataFrame([], EPISODE_SCHEMA)
     finish_swap(spark, watched, "date")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wattcast.config import DEFAULT_SPEC, FEATURES, SeriesSpec
 from wattcast.operators import features
+from wattcast.session import discard, store
 from wattcast.sources import calendar, readings, weather
 from wattcast.sources.tables import Tables
 from wattcast.streaming.readings_merge import arrival_cuts, merge_raw_batch, stored_clean
@@ -52,6 +53,7 @@ def refresh_features(spark: SparkSession, feature_path: str, clean: DataFrame, s
                      weather_rows: DataFrame, holidays: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> None:
     """Recompute features of each series in `starts` from its first changed slot and store them in place."""
     k, t, v = spec.key, spec.time, spec.value
+    starts = F.broadcast(starts)  # one row a series
     rows = clean.select(k, t, v).join(starts, k)
     back = F.row_number().over(Window.partitionBy(k).orderBy(F.col(t).desc()))
     context = (rows.filter(F.col(t) < F.col("first_changed")).withColumn("_back", back)
@@ -59,6 +61,9 @@ def refresh_features(spark: SparkSession, feature_path: str, clean: DataFrame, s
     subset = context.unionByName(rows.filter(F.col(t) >= F.col("first_changed")).select(k, t, v))
     fresh = (features.feature_table(subset, meters, weather_rows, holidays, spec).join(starts, k)
              .filter(F.col(t) >= F.col("first_changed")).drop("first_changed"))
+    # Their years are looked up before the rows are written, which would compute all features twice.
+    made: list[str] = []
+    fresh = store(fresh, "fresh-features", made)
     finish_swap(spark, feature_path, "year")
     old = spark.read.parquet(feature_path)
     stale_years = old.join(starts, k).filter(F.col(t) >= F.col("first_changed")).select("year")
@@ -66,6 +71,7 @@ def refresh_features(spark: SparkSession, feature_path: str, clean: DataFrame, s
     kept = (old.join(F.broadcast(years), "year", "left_semi").join(starts, k, "left")
             .filter(F.col("first_changed").isNull() | (F.col(t) < F.col("first_changed"))).drop("first_changed"))
     replace_partitions(spark, feature_path, kept.unionByName(fresh), "year")
+    discard(spark, made)
 
 
 def incremental_feature_refresh(spark: SparkSession, root: str, out_dir: str | None = None, late_share: float = 0.1,

@@ -8,6 +8,7 @@ from wattcast.config import DEFAULT_SPEC, SeriesSpec
 from wattcast.operators import features, schedule, strategy
 from wattcast.plans.feature_jobs import Inputs
 from wattcast.plans.ingest import run_folder
+from wattcast.session import store
 from wattcast.sources import forecasts
 from wattcast.sources.forecasts import LATEST_FORECASTS_SQL
 from wattcast.sources.readings import CLEAN_READINGS_SQL
@@ -37,7 +38,8 @@ def weather_climatology(spark: SparkSession, root: str) -> DataFrame:
 
 def future_feature_table(spark: SparkSession, root: str, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     inp = Inputs(spark, root, spec)
-    clean, weather = inp.clean, inp.weather
+    # The features name both tables several times; from storage, raw stamps are parsed only once.
+    clean, weather = store(inp.clean, "clean"), store(inp.weather, "weather")
     history = features.load_weather_join(clean, inp.meters, weather, spec)
     return schedule.future_features(clean, history, features.station_heat_index_present(weather), inp.meters,
                                     inp.holidays, spec)

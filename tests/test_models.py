@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import shutil
+import time
 
 import numpy as np
 import pandas as pd
@@ -294,6 +295,25 @@ def test_scoring_in_one_pass_equals_a_walk_down_every_tree(spark):
         assert (r["mean"], r["median"]) == pytest.approx((walk(mean, r[:3]), walk(median, r[:3])))
 
 
+def test_a_fit_leaves_no_shuffle_files_behind(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> dict[str, int]:
+        files = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(manager.getAllFiles())
+        return {f.getName(): f.length() for f in files if f.getName().endswith(".data")}
+
+    before = shuffled()
+    table = spark.range(40_000).selectExpr("double(id % 97) a", f"double(id % 97 + id % 5) {LABEL}", "if(id % 5 = 0, 'dev', 'train') split")
+    fit_boosted(table, ["a"], [None], BoostSettings(max_rounds=2, max_depth=2))
+    # The sums and quantiles before it leave small files; those of the rows go, if a moment later.
+    size = lambda: sum(length for name, length in shuffled().items() if name not in before)
+    for _ in range(50):
+        if size() < 100_000:
+            break
+        time.sleep(0.2)
+    assert size() < 100_000
+
+
 def _with_loads(source: str, target: str, start: dt.datetime, factor: float) -> str:
     """A copy of an export with the loads from `start` on multiplied."""
     shutil.copytree(source, target)

@@ -23,6 +23,7 @@ from wattcast.operators import series
 from wattcast.operators.schedule import write_schedules
 from wattcast.plans import backtest_jobs, model_jobs
 from wattcast.plans.feature_jobs import Inputs
+from wattcast.session import store
 
 # Small boosting settings: enough rounds to learn the made-up pattern, few enough for a test.
 FAST = BoostSettings(max_rounds=40, learning_rate=0.2, max_depth=5, min_rows_per_leaf=50, patience=5)
@@ -295,7 +296,7 @@ def test_scoring_in_one_pass_equals_a_walk_down_every_tree(spark):
         assert (r["mean"], r["median"]) == pytest.approx((walk(mean, r[:3]), walk(median, r[:3])))
 
 
-def test_a_fit_leaves_no_shuffle_files_behind(spark):
+def test_a_stored_table_leaves_no_shuffle_files_behind(spark):
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
     def shuffled() -> dict[str, int]:
@@ -303,9 +304,8 @@ def test_a_fit_leaves_no_shuffle_files_behind(spark):
         return {f.getName(): f.length() for f in files if f.getName().endswith(".data")}
 
     before = shuffled()
-    table = spark.range(40_000).selectExpr("double(id % 97) a", f"double(id % 97 + id % 5) {LABEL}", "if(id % 5 = 0, 'dev', 'train') split")
-    fit_boosted(table, ["a"], [None], BoostSettings(max_rounds=2, max_depth=2))
-    # The sums and quantiles before it leave small files; those of the rows go, if a moment later.
+    assert store(spark.range(100_000).select(F.rand(7).alias("x")).repartition(4), "numbers").count() == 100_000
+    # Files are deleted a moment later.
     size = lambda: sum(length for name, length in shuffled().items() if name not in before)
     for _ in range(50):
         if size() < 100_000:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.synthetic import END, NEWCOMER, write_export
 from wattcast.config import BoostSettings
+from wattcast.models import boosting
 from wattcast.models.boosting import fit_boosted, read_text, score, write_text
 from wattcast.models.design import LABEL
 from wattcast.models.per_series import forecast_per_series, holt_winters_fit, sarima_fit
@@ -362,3 +363,50 @@ def test_schedule_files_are_named_for_series_and_dates(spark, tmp_path):
     write_schedules(spark.createDataFrame(rows, "series_id long, Date string, SlotNo int, Forecast_kW double"), str(tmp_path / "out"))
     assert sorted(os.listdir(tmp_path / "out")) == ["7_2020-01-01_to_2020-01-02.csv", "8_2020-01-01_to_2020-01-01.csv"]
     assert (tmp_path / "out" / "7_2020-01-01_to_2020-01-02.csv").read_text().splitlines()[1:] == ["7,2020-01-01,96,1.5", "7,2020-01-02,1,2.5"]
+
+
+def _made_up_block(rows=2_000, fits=1_500):
+    rng = np.random.default_rng(3)
+    bins = np.asfortranarray(rng.integers(0, 16, (rows, 4), dtype=np.uint8))
+    return boosting._Block(0, fits, bins, bins[:, 1] / 4.0 + rng.normal(0, 0.1, rows), np.zeros((1, rows)), [None])
+
+
+def test_a_boosting_round_looks_up_the_leaves_of_a_tree_once(monkeypatch):
+    looked_up = []
+    leaves = boosting.Tree.leaves
+    monkeypatch.setattr(boosting.Tree, "leaves", lambda tree, bins: looked_up.append(tree) or leaves(tree, bins))
+    state, trees, losses = [_made_up_block()], [], []
+    now = boosting._Round([None], 0.5, 3, 50, [None], [None], [0], [1.0])
+    for _ in range(6):
+        *blocks, found = state = list(boosting._after_round(state, now))
+        losses.append(found.sums[0, boosting._LOSS, 0])
+        if now.now[0] is not None:
+            gradient, weight = found.sums[0, :8].T
+            now.now[0].value = now.values[0] = gradient / np.maximum(weight, 1)
+            trees.append(now.now[0])
+        now.now[0] = found.grown[0]
+    assert [id(tree) for tree in looked_up] == [id(tree) for tree in trees]
+    assert len(trees) == 5 and losses[-1] < losses[0] / 10
+    # The block's forecasts are those of all trees but the last, whose leaves it holds.
+    expected = sum(0.5 * tree.value[leaves(tree, blocks[0].bins)] for tree in trees[:-1])
+    np.testing.assert_allclose(blocks[0].forecasts[0], expected)
+
+
+def test_splits_of_a_boosted_tree_are_the_best_of_each_node():
+    block = _made_up_block()
+    weight = np.random.default_rng(4).uniform(0.5, 2, len(block.labels))
+    tree = boosting.grow_tree(block.bins, block.labels, weight, 3, 50)
+    nodes = {0: np.arange(len(block.labels))}
+    for node in range(7):
+        own = nodes[node]
+        best = 0.0
+        for feature in range(4):
+            for cut in range(16):
+                right = block.bins[own, feature] > cut
+                if min(right.sum(), (~right).sum()) >= 50:
+                    parts = [own, own[right], own[~right]]
+                    all_gain, *gains = (block.labels[part].sum() ** 2 / weight[part].sum() for part in parts)
+                    best = max(best, sum(gains) - all_gain)
+        assert tree.gain[node] == pytest.approx(best)
+        right = block.bins[own, tree.feature[node]] > tree.cut[node]
+        nodes |= {2 * node + 1: own[~right], 2 * node + 2: own[right]}

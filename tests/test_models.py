@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 import time
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -410,3 +411,12 @@ def test_splits_of_a_boosted_tree_are_the_best_of_each_node():
         assert tree.gain[node] == pytest.approx(best)
         right = block.bins[own, tree.feature[node]] > tree.cut[node]
         nodes |= {2 * node + 1: own[~right], 2 * node + 2: own[right]}
+
+
+def test_stored_tables_take_less_disk_than_by_default(spark, tmp_path):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, 15 * int(id)) AS ts", "id % 977 / 8 AS load_kw")
+    rows.write.parquet(str(tmp_path / "default"), compression="snappy")
+    stored = store(rows, "compact", made := [])
+    size = lambda folder: sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).glob("*.parquet"))
+    assert size(made[0]) < 0.8 * size(str(tmp_path / "default"))
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 100_000

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 import time
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -393,6 +394,18 @@ def test_a_boosting_round_looks_up_the_leaves_of_a_tree_once(monkeypatch):
     np.testing.assert_allclose(blocks[0].forecasts[0], expected)
 
 
+def test_a_boosting_round_that_tasks_repeat_counts_once(spark):
+    found = spark.sparkContext.accumulator({}, boosting._Found())
+    now = boosting._Round([None], 0.5, 3, 50, [None], [None], [0], [1.0])
+    after = spark.sparkContext.parallelize([_made_up_block(), _made_up_block()], 2).mapPartitions(partial(boosting._reported_round, now=now, number=5, found=found))
+    # Without a cache the round runs anew for each count. Only blocks stay in the state.
+    assert after.count() == after.count() == 2
+    *_, alone = boosting._after_round([_made_up_block()], now)
+    assert sorted(found.value) == [(5, 0), (5, 1)]
+    for own in found.value.values():
+        np.testing.assert_array_equal(own.sums, alone.sums)
+
+
 def test_splits_of_a_boosted_tree_are_the_best_of_each_node():
     block = _made_up_block()
     weight = np.random.default_rng(4).uniform(0.5, 2, len(block.labels))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 import time
+import tracemalloc
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tests.synthetic import END, NEWCOMER, write_export
 from wattcast.config import BoostSettings
-from wattcast.models import boosting
+from wattcast.models import boosting, forest
 from wattcast.models.boosting import fit_boosted, read_text, score, write_text
 from wattcast.models.design import LABEL
 from wattcast.models.per_series import forecast_per_series, holt_winters_fit, sarima_fit
@@ -426,6 +427,23 @@ def test_splits_of_a_boosted_tree_are_the_best_of_each_node():
         nodes |= {2 * node + 1: own[~right], 2 * node + 2: own[right]}
 
 
+def test_a_forest_tree_splits_its_rows_and_needs_little_memory():
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 32, (100_000, 30), dtype=np.uint8)
+    labels = np.where(bins[:, 3] > 11, np.where(bins[:, 7] > 20, 5.0, 3.0), 1.0)
+    tracemalloc.start()
+    feature, cut, child, value = forest.grow(bins, labels, np.ones(len(bins), dtype=np.int64), 15, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Rows with equal labels are not split further.
+    assert (feature.tolist(), cut.tolist(), child.tolist()) == ([3, 0, 7, 0, 0], [11, 0, 20, 0, 0], [1, 1, 3, 3, 4])
+    np.testing.assert_allclose(value[[1, 3, 4]], [1, 3, 5])
+    # Eight bytes for each row and feature would take 24 MB.
+    assert peak < 24e6
+    # Too few rows to split at all.
+    assert forest.grow(bins[:60], labels[:60], np.ones(60, dtype=np.int64), 15, 50)[2].tolist() == [0]
+
+
 def test_stored_tables_take_less_disk_than_by_default(spark, tmp_path):
     rows = spark.range(0, 100_000, 1, 1).selectExpr("timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, 15 * int(id)) AS ts", "id % 977 / 8 AS load_kw")
     rows.write.parquet(str(tmp_path / "default"), compression="snappy")

@@ -2,12 +2,15 @@
 
 import os
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.synthetic import write_export
 from wattcast.config import BoostSettings
+from wattcast.models import boosting
 from wattcast.models.boosting import fit_boosted
 from wattcast.models.design import LABEL
 from wattcast.operators import series
@@ -44,3 +47,21 @@ def test_boosting_leaves_no_blocks_behind(spark):
     model, = fit_boosted(rows, ["a"], [None], BoostSettings(max_rounds=85, learning_rate=0.05, max_depth=3, patience=85))
     assert model.best_round > 80 and model.dev_losses[-1] < 0.01 * model.dev_losses[0]
     assert stored() == before
+
+
+def test_fits_at_the_same_time_deal_their_rows_in_turn(spark, monkeypatch):
+    spans, store = [], boosting.store
+
+    def timed(*args):
+        begin = time.monotonic()
+        stored = store(*args)
+        spans.append((begin, time.monotonic()))
+        return stored
+
+    monkeypatch.setattr(boosting, "store", timed)
+    rows = spark.range(3000).select((F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 7 * 2.0).alias(LABEL), F.lit("train").alias("split"))
+    with ThreadPoolExecutor(3) as pool:
+        models = list(pool.map(lambda tau: fit_boosted(rows, ["a"], [tau], BoostSettings(max_rounds=2, max_depth=2)), [None, 0.5, 0.9]))
+    assert all(model.best_round for model, in models)
+    spans.sort()
+    assert len(spans) == 3 and all(end <= begin for (_, end), (begin, _) in zip(spans, spans[1:]))
